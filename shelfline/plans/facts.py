@@ -28,6 +28,7 @@ from shelfline.functions.dates import d7_to_date
 from shelfline.operators.asof import date_to_d7_value, offer_in_force
 from shelfline.operators.assortment import assortment_store
 from shelfline.operators.stores import at_known_location, virtual_location
+from shelfline.plans import sql_rules as S
 
 MONEY = "decimal(18,4)"
 SALES_COLUMNS = (
@@ -226,3 +227,38 @@ def till_sales_reconciliation(receipts: DataFrame, receipt_lines: DataFrame,
         (till_v - agg_v).cast(MONEY).alias("difference"),
         F.coalesce(F.col("orphan_lines"), F.lit(0)).cast("long").alias("orphan_lines"),
     )
+
+
+# What the stock and sales feeds return, stated in SQL over the raw tables.
+
+SALES_DAILY_SQL = S.publish_sales(
+    S.daily_measures(S.D - dt.timedelta(days=31), S.D - dt.timedelta(days=2)))
+
+SALES_POS_SQL = S.publish_sales(S.till_measures(S.D - dt.timedelta(days=1)))
+
+STOCK_CURRENT_SQL = f"""
+SELECT {S.lit_date(S.D - dt.timedelta(days=1))} AS stock_date,
+       CAST({S.v84('a.filial', 'a.dep')} AS VARCHAR) AS location_id, CAST({S.full('a.prod')} AS VARCHAR) AS item_id,
+       CAST(a.estqqtd AS DECIMAL(18,4)) AS quantity, CAST(round(a.estqqtd * a.cm, 4) AS DECIMAL(18,4)) AS stock_value
+FROM ({S.assorted_positions()}) a JOIN parties n ON n.codigo = a.filial // 10 AND n.tipofilial IN ('L', 'D')
+WHERE a.filial NOT BETWEEN 6000 AND 6999
+"""
+
+TILL_SALES_RECONCILIATION_SQL = """
+WITH days AS (SELECT DISTINCT cap_data AS d FROM receipts),
+t AS (SELECT l.det_filial AS s, l.det_data AS d, sum(coalesce(l.det_total, 0)) AS v
+      FROM receipt_lines l JOIN receipts h ON h.cap_filial = l.det_filial AND h.cap_data = l.det_data
+       AND h.cap_nr_pdv = l.det_nr_pdv AND h.cap_nr_cupom = l.det_nr_cupom
+      WHERE h.cap_cancelado <> 'S' AND h.cap_tipo_transacao IN ('1', '5') GROUP BY 1, 2),
+a AS (SELECT filial AS s, dia AS d, sum(coalesce(vda_vlr, 0)) AS v FROM (SELECT DISTINCT * FROM daily_sales)
+      WHERE dia IN (SELECT d FROM days) GROUP BY 1, 2),
+o AS (SELECT det_filial AS s, det_data AS d, count(*) AS n FROM receipt_lines l
+      WHERE det_data IN (SELECT d FROM days) AND NOT EXISTS (SELECT 1 FROM receipts h WHERE h.cap_filial = l.det_filial
+       AND h.cap_data = l.det_data AND h.cap_nr_pdv = l.det_nr_pdv AND h.cap_nr_cupom = l.det_nr_cupom) GROUP BY 1, 2),
+k AS (SELECT cap_filial AS s, cap_data AS d FROM receipts UNION SELECT s, d FROM a
+      UNION SELECT det_filial, det_data FROM receipt_lines WHERE det_data IN (SELECT d FROM days))
+SELECT k.s AS store, CAST(strptime(CAST(k.d + 19000000 AS VARCHAR), '%Y%m%d') AS DATE) AS sale_date,
+       CAST(coalesce(t.v, 0) AS DECIMAL(18,4)) AS till_value, CAST(coalesce(a.v, 0) AS DECIMAL(18,4)) AS aggregate_value,
+       CAST(coalesce(t.v, 0) - coalesce(a.v, 0) AS DECIMAL(18,4)) AS difference, CAST(coalesce(o.n, 0) AS BIGINT) AS orphan_lines
+FROM k LEFT JOIN t ON t.s = k.s AND t.d = k.d LEFT JOIN a ON a.s = k.s AND a.d = k.d LEFT JOIN o ON o.s = k.s AND o.d = k.d
+"""

@@ -20,6 +20,7 @@ from shelfline.functions.dates import d6_to_date
 from shelfline.functions.text import trim_blank
 from shelfline.operators.asof import price_in_force_on
 from shelfline.operators.assortment import ALL_TESTS, assortment_chain, assortment_store
+from shelfline.plans import sql_rules as S
 from shelfline.operators.stores import (
     at_known_location, store_exclusion, virtual_location, with_store_nature,
 )
@@ -104,7 +105,7 @@ def item_feed(products: DataFrame, positions: DataFrame, day: dt.date | None = N
     return items.select(
         full_id(F.col("prod")).cast("string").alias("item_id"),
         hierarchy_path([F.col("dep"), F.col("sec"), F.col("grp"), F.col("sgrp")]).alias("path"),
-        trim_blank(F.substring(F.col("dprod"), 10, 1 << 20)).substr(1, 120).alias("description"),
+        F.substring(F.trim(F.substring(F.col("dprod"), 10, 1 << 20)), 1, 120).alias("description"),
         trim_blank(F.col("marca")).alias("brand"),
         F.col("forn").cast("string").alias("supplier_id"),
         F.col("cod_saz").cast("string").alias("season"),
@@ -144,7 +145,7 @@ def item_store_feed(positions: DataFrame, products: DataFrame, parties: DataFram
         F.col("pre_cod_item").alias("_ci"), F.col("value").alias("_ceiling")
     )
     pos = pos.join(ceiling, F.col("prod") == F.col("_ci"), "left")
-    return pos.select(
+    rows = pos.select(
         virtual_location("filial", "dep", "vlv", F.col("_natureza"), cfg=cfg).cast("string")
         .alias("location_id"),
         full_id(F.col("prod")).cast("string").alias("item_id"),
@@ -152,7 +153,14 @@ def item_store_feed(positions: DataFrame, products: DataFrame, parties: DataFram
         F.coalesce(F.col("_ceiling"), F.lit(0)).cast(MONEY).alias("ceiling_price"),
         F.when(F.col("sailin") != 0, F.lit("Y")).otherwise(F.lit("N")).alias("delisted"),
         F.when(F.col("tp") == 3, F.lit("Y")).otherwise(F.lit("N")).alias("markdown"),
-    ).distinct()
+    )
+    # Two positions can publish at one location (a store's moved pharmacy
+    # items and the virtual store itself); the key keeps one row, blocked
+    # ('N') winning over open.
+    return rows.groupBy("location_id", "item_id").agg(
+        F.min("open_to_buy").alias("open_to_buy"), F.max("ceiling_price").alias("ceiling_price"),
+        F.max("delisted").alias("delisted"), F.max("markdown").alias("markdown"),
+    )
 
 
 def merch_hierarchy_feed(products: DataFrame, positions: DataFrame, day: dt.date | None = None,
@@ -306,3 +314,63 @@ def seasons_feed(seasons: DataFrame) -> DataFrame:
         F.max("dt_ini_saz").alias("start_date"),
         F.max("dt_fim_saz").alias("end_date"),
     ).select(F.col("cod_saz").cast("string").alias("season_id"), "description", "start_date", "end_date")
+
+
+# What the master-data feeds return, stated in SQL over the raw tables.
+
+LOCATIONS_FEED_SQL = """
+SELECT CAST(codigo * 10 + digito AS VARCHAR) AS location_id,
+       nullif(substr(trim(nome_fantasia), 1, 60), '') AS name, dtinivenda AS opened,
+       CASE WHEN tipofilial = 'L' THEN 'S' ELSE 'W' END AS location_type,
+       CASE WHEN regiao BETWEEN 1 AND 8 THEN CAST(regiao AS VARCHAR) END AS region_id
+FROM parties WHERE tipofilial IN ('L', 'D')
+"""
+
+SUPPLIERS_FEED_SQL = """
+SELECT CAST(codigo * 10 + digito AS VARCHAR) AS supplier_id, nullif(trim(nome_fantasia), '') AS name
+FROM parties WHERE tipofilial NOT IN ('L', 'D')
+"""
+
+BRANDS_FEED_SQL = f"""
+SELECT trim(marca) AS brand, CASE WHEN max(marcaprop) = 'M' THEN 'Y' ELSE 'N' END AS own_label
+FROM ({S.assorted_items()}) WHERE trim(marca) <> '' GROUP BY trim(marca)
+"""
+
+ITEM_FEED_SQL = f"""
+SELECT CAST({S.full('prod')} AS VARCHAR) AS item_id,
+       CASE WHEN sgrp <> 0 THEN '1.' || lpad(CAST(dep AS VARCHAR), 3, '0') || '.' || lpad(CAST(sec AS VARCHAR), 3, '0')
+                 || '.' || lpad(CAST(grp AS VARCHAR), 3, '0') || '.' || lpad(CAST(sgrp AS VARCHAR), 3, '0')
+            WHEN grp <> 0 THEN '1.' || lpad(CAST(dep AS VARCHAR), 3, '0') || '.' || lpad(CAST(sec AS VARCHAR), 3, '0')
+                 || '.' || lpad(CAST(grp AS VARCHAR), 3, '0')
+            WHEN sec <> 0 THEN '1.' || lpad(CAST(dep AS VARCHAR), 3, '0') || '.' || lpad(CAST(sec AS VARCHAR), 3, '0')
+            WHEN dep <> 0 THEN '1.' || lpad(CAST(dep AS VARCHAR), 3, '0')
+            ELSE '1' END AS path,
+       substr(trim(substr(dprod, 10)), 1, 120) AS description,
+       nullif(trim(marca), '') AS brand, CAST(forn AS VARCHAR) AS supplier_id,
+       CAST(cod_saz AS VARCHAR) AS season, CASE WHEN perec = 'S' THEN 'Y' ELSE 'N' END AS perishable,
+       CAST(compr AS BIGINT) AS buyer, {S.d6_date('sailin')} AS delisted
+FROM ({S.assorted_items()})
+"""
+
+ITEM_BARCODES_FEED_SQL = f"""
+SELECT CAST(ean AS VARCHAR) AS barcode, CAST({S.full('prod')} AS VARCHAR) AS item_id
+FROM ({S.assorted_items()}) WHERE ean IS NOT NULL
+"""
+
+ITEM_STORE_FEED_SQL = f"""
+WITH c AS ({S.price_winner('M', S.D, store_filter='pre_loja = 1')}),
+rows AS (
+  SELECT CAST({S.vlv('a.filial', 'a.dep', 'n.natureza')} AS VARCHAR) AS location_id,
+         CAST({S.full('a.prod')} AS VARCHAR) AS item_id,
+         CASE WHEN a.bloqueio IN (3, 4) THEN 'N' ELSE 'Y' END AS open_to_buy,
+         CAST(coalesce(c.value, 0) AS DECIMAL(18,4)) AS ceiling_price,
+         CASE WHEN a.sailin <> 0 THEN 'Y' ELSE 'N' END AS delisted,
+         CASE WHEN a.tp = 3 THEN 'Y' ELSE 'N' END AS markdown
+  FROM ({S.assorted_positions()}) a
+  JOIN parties n ON n.codigo = a.filial // 10 AND n.tipofilial IN ('L', 'D')
+  LEFT JOIN c ON c.pre_cod_item = a.prod
+  WHERE a.filial NOT BETWEEN 4000 AND 4999 AND a.filial NOT BETWEEN 6000 AND 6999)
+SELECT location_id, item_id, min(open_to_buy) AS open_to_buy, max(ceiling_price) AS ceiling_price,
+       max(delisted) AS delisted, max(markdown) AS markdown
+FROM rows GROUP BY location_id, item_id
+"""

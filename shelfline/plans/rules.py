@@ -17,6 +17,7 @@ from shelfline.functions.dates import d6_is_bad, d6_to_date, d7_to_date
 from shelfline.operators.asof import offer_in_force, price_in_force_on
 from shelfline.operators.assortment import assortment_chain, assortment_store
 from shelfline.operators.stores import physical_store, store_exclusion, virtual_location
+from shelfline.plans import sql_rules as S
 
 MONEY = "decimal(18,4)"
 
@@ -136,3 +137,71 @@ def assortment_store_view(products: DataFrame, positions: DataFrame, day: dt.dat
     """Positions passing the assortment test on their own stock and last sale."""
     kept = assortment_store(products, positions, day or cfg.business_day, cfg)
     return kept.select("prod", "filial", "estqqtd", "dt_ult_fat")
+
+
+# What the rule jobs return, stated in SQL over the raw tables.
+
+NORMALIZE_KEYS_SQL = f"""
+SELECT 'parties' AS source, CAST(codigo AS BIGINT) AS base, digito AS stored_digit,
+       {S.check_digit('codigo')} AS check_digit, {S.full('codigo')} AS full_id,
+       coalesce(digito = {S.check_digit('codigo')}, false) AS digit_ok
+FROM parties
+UNION ALL
+SELECT 'products', CAST(prod AS BIGINT), digito, {S.check_digit('prod')}, {S.full('prod')},
+       coalesce(digito = {S.check_digit('prod')}, false)
+FROM products
+"""
+
+NORMALIZE_DATES_SQL = f"""
+SELECT prod, {S.d6_date('sailin')} AS sailin_date, {S.d6_bad('sailin')} AS sailin_bad,
+       {S.d6_date('ultent')} AS ultent_date, {S.d6_bad('ultent')} AS ultent_bad
+FROM products
+"""
+
+ASSORTMENT_CHAIN_SQL = f"""
+SELECT prod, CAST(stock AS DECIMAL(18,4)) AS stock, last_sale FROM ({S.assorted_items()})
+"""
+
+ASSORTMENT_STORE_SQL = f"""
+SELECT prod, filial, estqqtd, dt_ult_fat FROM ({S.assorted_positions()})
+"""
+
+STORE_EXCLUSION_SQL = """
+SELECT * FROM positions
+WHERE filial NOT BETWEEN 6000 AND 6999 AND filial NOT BETWEEN 4000 AND 4999
+"""
+
+VIRTUAL_STORE_REMAP_SQL = f"""
+SELECT p.prod, p.filial, i.dep, {S.v84('p.filial', 'i.dep')} AS location_v84,
+       {S.vlv('p.filial', 'i.dep', 'n.natureza')} AS location_vlv
+FROM positions p JOIN products i ON p.prod = i.prod
+LEFT JOIN parties n ON n.codigo = p.filial // 10
+"""
+
+PHYSICAL_STORE_REMAP_SQL = f"""
+SELECT loc_id,
+       CASE WHEN n BETWEEN 6000 AND 6999 THEN n // 10 - 600 ELSE n // 10 END AS physical_6999,
+       CASE WHEN n BETWEEN 6000 AND 6900 THEN n // 10 - 600 ELSE n // 10 END AS physical_6900
+FROM (SELECT DISTINCT loc_id, {S.int_id('loc_id')} AS n FROM approved_prices)
+"""
+
+PRICE_ASOF_SQL = f"""
+SELECT p.prod, p.filial, CAST(r.value AS DECIMAL(18,4)) AS regular_price,
+       {S.d7_date('r.pre_dat_inicio')} AS regular_start, CAST(c.value AS DECIMAL(18,4)) AS ceiling_price
+FROM positions p
+LEFT JOIN ({S.price_winner('N', S.D)}) r ON r.pre_loja = p.filial // 10 AND r.pre_cod_item = p.prod
+LEFT JOIN ({S.price_winner('M', S.D, store_filter='pre_loja = 1')}) c ON c.pre_cod_item = p.prod
+"""
+
+ACTIVE_OFFER_ASOF_SQL = f"""
+WITH k AS (SELECT DISTINCT dia, filial, produto FROM daily_sales),
+m AS (
+  SELECT k.dia, k.filial, k.produto, o.pre_cod_oferta,
+         row_number() OVER (PARTITION BY k.dia, k.filial, k.produto
+                            ORDER BY o.pre_dat_inicio DESC, o.pre_prioridade DESC, o.pre_cod_oferta DESC) AS rn
+  FROM k JOIN prices o ON o.pre_loja = k.filial AND o.pre_cod_item = k.produto AND o.pre_tipo = 'O'
+   AND o.pre_cod_oferta > 0 AND o.pre_dat_inicio <= k.dia AND (o.pre_dat_fim = 0 OR o.pre_dat_fim >= k.dia))
+SELECT {S.d7_date('k.dia')} AS sale_date, k.filial AS store, k.produto AS item,
+       CAST(coalesce(m.pre_cod_oferta, 0) AS BIGINT) AS offer_id
+FROM k LEFT JOIN m ON m.dia = k.dia AND m.filial = k.filial AND m.produto = k.produto AND m.rn = 1
+"""
