@@ -10,10 +10,12 @@ fresh folder under the session's `spark.checkpoint.dir`.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.config import DEFAULT_CONFIG as CFG
-from shelfline.plans import facts, master, rules
+from shelfline.plans import facts, master, prices, rules
 from shelfline.sources.tables import Tables
 
 
@@ -135,3 +137,26 @@ def stock_current(spark: SparkSession, folder: str) -> DataFrame:
 def till_sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return facts.till_sales_reconciliation(t.receipts, t.receipt_lines, t.daily_sales)
+
+
+# Price feeds.
+
+def fixed_prices_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return prices.fixed_prices_snapshot(t.products, t.positions, t.prices, CFG.business_day)
+
+
+def fixed_price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return prices.fixed_price_changes(t.products, t.positions, t.prices, CFG.business_day)
+
+
+def fixed_price_state(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return prices.fixed_price_state(t.products, t.positions, t.prices,
+                                    dt.date(2024, 6, 1), CFG.business_day)
+
+
+def retail_prices_feed(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return prices.retail_prices_feed(t.prices, t.positions, t.products, CFG.business_day)
