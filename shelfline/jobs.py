@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.config import DEFAULT_CONFIG as CFG
-from shelfline.plans import facts, master, prices, rules
+from shelfline.plans import facts, master, prices, promotions, rules, state
 from shelfline.sources.tables import Tables
 
 
@@ -160,3 +160,64 @@ def fixed_price_state(spark: SparkSession, folder: str) -> DataFrame:
 def retail_prices_feed(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return prices.retail_prices_feed(t.prices, t.positions, t.products, CFG.business_day)
+
+
+# Inbound batches and promotions.
+
+def read_batches(spark: SparkSession, folder: str) -> DataFrame:
+    return promotions.read_batches(_t(spark, folder).approved_prices, CFG.business_day, "all")
+
+
+def load_approved_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a week of approved-price batches into a fresh history table."""
+    t = _t(spark, folder)
+    return state.load_approved_prices(spark, state.fresh_root(spark, "approved-prices"),
+                                      t.approved_prices, dt.date(2024, 6, 24), CFG.business_day)
+
+
+def load_offers(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return state.load_offers(spark, state.fresh_root(spark, "offers"), t.offers, CFG.business_day)
+
+
+def load_offer_rebates(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return state.load_offer_rebates(spark, state.fresh_root(spark, "offer-rebates"),
+                                    t.offer_products, CFG.business_day)
+
+
+def offer_price_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    day = CFG.business_day - dt.timedelta(days=1)
+    return promotions.offer_price_calendar(t.approved_prices, t.offers, t.products, t.positions,
+                                           t.prices, day)
+
+
+def offer_price_calendar_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return promotions.offer_price_calendar(t.approved_prices, t.offers, t.products, t.positions,
+                                           t.prices, dt.date(2024, 6, 23), dt.date(2024, 6, 30))
+
+
+def promo_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return promotions.promo_sales(_t(spark, folder).discount_log, CFG.business_day)
+
+
+def sellout_settlement(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    day = CFG.business_day
+    cal = promotions.offer_price_calendar(t.approved_prices, t.offers, t.products, t.positions,
+                                          t.prices, day - dt.timedelta(days=8),
+                                          day - dt.timedelta(days=1))
+    sales = promotions.promo_sales(t.discount_log, day)
+    return promotions.sellout_settlement(cal, sales, t.offer_products, t.products, t.parties, day)
+
+
+def promo_settlement(spark: SparkSession, folder: str) -> DataFrame:
+    """The settlement chain for D, writing its three tables under a fresh folder."""
+    return state.promo_settlement(spark, state.fresh_root(spark, "settlement"), _t(spark, folder),
+                                  CFG.business_day)
+
+
+def supplier_rebate_statement(spark: SparkSession, folder: str) -> DataFrame:
+    return promotions.supplier_rebate_statement(sellout_settlement(spark, folder))

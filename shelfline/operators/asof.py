@@ -96,3 +96,38 @@ def offer_in_force(
         F.col("_day").alias(day_col), F.col("_store").alias(store_col), F.col("_item").alias(item_col),
         F.coalesce(F.col("w.pre_cod_oferta"), F.lit(0)).cast("long").alias("offer_number"),
     )
+
+
+def price_in_force_per_probe(
+    probes: DataFrame, prices: DataFrame, day_col: str, store_col: str, item_col: str,
+    kind: str = "N", level: int = 1, value_col: str = "pre_preco",
+) -> DataFrame:
+    """Winning `kind` price per distinct (day, store, item) of `probes`, null if none.
+
+    The day-varying form of `price_in_force_on`: probes are reduced to
+    distinct keys, equi-joined on (store, item) with the validity interval as
+    a residual, and the winner (latest start, highest priority, highest
+    value) kept with one `max(struct)` aggregate.  Returns the probe columns
+    and `price`.
+    """
+    keys = probes.select(
+        F.col(day_col).alias("_day"), F.col(store_col).alias("_store"), F.col(item_col).alias("_item")
+    ).distinct()
+    rows = prices.filter((F.col("pre_tipo") == kind) & (F.col("pre_nivel") == level)).select(
+        "pre_loja", "pre_cod_item", "pre_dat_inicio", "pre_dat_fim", "pre_prioridade",
+        F.col(value_col).alias("_v"),
+    )
+    joined = keys.join(
+        rows,
+        (F.col("_store") == F.col("pre_loja")) & (F.col("_item") == F.col("pre_cod_item"))
+        & in_force(date_to_d7(F.col("_day"))),
+        "left",
+    )
+    best = joined.groupBy("_day", "_store", "_item").agg(
+        F.max(F.when(F.col("pre_loja").isNotNull(),
+                     F.struct("pre_dat_inicio", "pre_prioridade", "_v"))).alias("w")
+    )
+    return best.select(
+        F.col("_day").alias(day_col), F.col("_store").alias(store_col), F.col("_item").alias(item_col),
+        F.col("w._v").alias("price"),
+    )
