@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.config import DEFAULT_CONFIG as CFG
-from shelfline.plans import facts, master, prices, promotions, rules, state
+from shelfline.plans import facts, master, prices, promotions, replenishment, rules, state
 from shelfline.sources.tables import Tables
 
 
@@ -221,3 +221,68 @@ def promo_settlement(spark: SparkSession, folder: str) -> DataFrame:
 
 def supplier_rebate_statement(spark: SparkSession, folder: str) -> DataFrame:
     return promotions.supplier_rebate_statement(sellout_settlement(spark, folder))
+
+
+# Replenishment documents from the next order-quantity batch.
+
+def _intake(t: Tables, cfg=CFG) -> DataFrame:
+    return replenishment.load_order_quantities(t.order_quantities, t.products, cfg.business_day,
+                                               0, cfg)
+
+
+def _transfer_lines(t: Tables) -> DataFrame:
+    intake = _intake(t)
+    numbers, _ = replenishment.allocate_numbers(
+        replenishment.transfer_groups(intake, t.products), ["warehouse", "store"], 1)
+    return replenishment.transfer_order_lines(intake, t.products, t.parties, t.positions, numbers)
+
+
+def load_order_quantities(spark: SparkSession, folder: str) -> DataFrame:
+    """Take in the next order-quantity batch of D into a fresh intake table."""
+    t = _t(spark, folder)
+    return state.take_next_order_batch(spark, state.fresh_root(spark, "intake"), t.order_quantities,
+                                       t.products, CFG.business_day)
+
+
+def allocate_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    numbers, _ = replenishment.allocate_numbers(
+        replenishment.transfer_groups(_intake(t), t.products), ["warehouse", "store"], 1)
+    return numbers
+
+
+def transfer_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return _transfer_lines(_t(spark, folder))
+
+
+def transfer_order_headers(spark: SparkSession, folder: str) -> DataFrame:
+    return replenishment.transfer_order_headers(_transfer_lines(_t(spark, folder)), CFG.business_day)
+
+
+def transfer_picking(spark: SparkSession, folder: str) -> DataFrame:
+    return replenishment.transfer_picking(_transfer_lines(_t(spark, folder)), CFG.business_day)
+
+
+def mark_processed(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return replenishment.mark_processed(_intake(t), t.products, CFG.business_day)
+
+
+def crossdock_proposals(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-dock proposal lines of the next batch, taking in cross-dock supply modes."""
+    t = _t(spark, folder)
+    cfg = CFG.replace(admitted_supply_modes=(10, 11))
+    return replenishment.proposal_lines(_intake(t, cfg), t.products, "warehouse", cfg)
+
+
+def direct_purchase_proposals(spark: SparkSession, folder: str) -> DataFrame:
+    """Direct-delivery proposal lines of the next batch, taking in the direct supply mode."""
+    t = _t(spark, folder)
+    cfg = CFG.replace(admitted_supply_modes=(20,))
+    return replenishment.proposal_lines(_intake(t, cfg), t.products, "store", cfg)
+
+
+def replenishment_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole replenishment run for D into a fresh folder; one row per document."""
+    return state.replenishment_orders(spark, state.fresh_root(spark, "replenishment"),
+                                      _t(spark, folder), CFG.business_day)

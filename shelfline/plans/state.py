@@ -123,3 +123,83 @@ def promo_settlement(spark: SparkSession, root: str, t, day: dt.date,
                             P.SETTLEMENT_KEY)
     return settlement.merge(P.sellout_settlement(cal, sales, t.offer_products, t.products,
                                                  t.parties, day, cfg))
+
+
+# Replenishment run.
+
+INTAKE_STATUS_SCHEMA = _struct(("batch_date", D), ("seq", I), ("row_count", L), ("status", STR))
+
+
+def last_accepted_seq(spark: SparkSession, root: str, day: dt.date) -> int:
+    """Sequence number of the last accepted order-quantity batch of `day` (0 when none)."""
+    table = KeyedTable(spark, root, "intake_status", INTAKE_STATUS_SCHEMA, ["batch_date", "seq"])
+    row = table.read().filter((F.col("batch_date") == F.lit(day)) & (F.col("status") == "accepted")
+                              ).agg(F.max("seq").alias("seq")).first()
+    return int(row["seq"] or 0)
+
+
+def take_next_order_batch(spark: SparkSession, root: str, order_quantities: DataFrame,
+                          products: DataFrame, day: dt.date, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Read the batch after the last accepted one, record it as accepted and
+    return its intake rows as written (so the next call reads the batch after)."""
+    from shelfline.plans import replenishment as R
+
+    seq = last_accepted_seq(spark, root, day) + 1
+    intake = R.load_order_quantities(order_quantities, products, day, seq - 1, cfg)
+    written = KeyedTable(spark, root, f"intake/{day.isoformat()}-{seq:03d}", R.INTAKE_SCHEMA
+                         ).replace_all(intake)
+    status = written.groupBy().agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(day).alias("batch_date"), F.lit(seq).alias("seq"), "row_count",
+        F.lit("accepted").alias("status"))
+    KeyedTable(spark, root, "intake_status", INTAKE_STATUS_SCHEMA, ["batch_date", "seq"]).merge(status)
+    return written
+
+
+def replenishment_orders(spark: SparkSession, root: str, t, day: dt.date, next_number: int = 1,
+                         cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Process the next order-quantity batch end to end and return one row per document.
+
+    Writes, under `root`: the intake, transfer order lines, headers and
+    picking rows, cross-dock and direct proposal lines and headers, the
+    cross-dock store grid and the intake with its processed flags.  The
+    intake admits warehouse, cross-dock and direct supply modes; each
+    document takes the rows of its own mode.
+    """
+    from shelfline.plans import replenishment as R
+
+    modes = tuple(sorted(set(cfg.admitted_supply_modes) | {1, 10, 11, 20}))
+    run_cfg = cfg.replace(admitted_supply_modes=modes)
+    intake = take_next_order_batch(spark, root, t.order_quantities, t.products, day, run_cfg)
+    items = t.products.select("prod", "sa")
+    by_mode = intake.join(items, R.idiv(F.col("item"), 10) == F.col("prod"))
+
+    def mode(*m):
+        return by_mode.filter(F.col("sa").isin(list(m))).select(*intake.columns)
+
+    warehouse_rows, crossdock_rows, direct_rows = mode(1), mode(10, 11), mode(20)
+    numbers, _ = R.allocate_numbers(R.transfer_groups(warehouse_rows, t.products),
+                                    ["warehouse", "store"], next_number, cfg.counter_low,
+                                    cfg.counter_high)
+    lines = KeyedTable(spark, root, "transfer_lines", R.TRANSFER_LINE_SCHEMA).replace_all(
+        R.transfer_order_lines(warehouse_rows, t.products, t.parties, t.positions, numbers))
+    headers = KeyedTable(spark, root, "transfer_headers", R.TRANSFER_HEADER_SCHEMA,
+                         ["store", "order_number"]).merge(R.transfer_order_headers(lines, day, cfg))
+    KeyedTable(spark, root, "transfer_picking", R.PICKING_SCHEMA).replace_all(
+        R.transfer_picking(lines, day, cfg))
+    cd = KeyedTable(spark, root, "crossdock_lines", R.PROPOSAL_LINE_SCHEMA).replace_all(
+        R.proposal_lines(crossdock_rows, t.products, "warehouse", cfg))
+    KeyedTable(spark, root, "crossdock_grid", R.GRID_SCHEMA).replace_all(
+        R.crossdock_grid(crossdock_rows, t.products))
+    dp = KeyedTable(spark, root, "direct_lines", R.PROPOSAL_LINE_SCHEMA).replace_all(
+        R.proposal_lines(direct_rows, t.products, "store", cfg))
+    cd_h = R.proposal_headers(cd, day).withColumn("document", F.lit("crossdock_proposal"))
+    dp_h = R.proposal_headers(dp, day).withColumn("document", F.lit("direct_proposal"))
+    KeyedTable(spark, root, "processed", R.PROCESSED_SCHEMA).replace_all(
+        R.mark_processed(intake, t.products, day, cfg))
+    tr = headers.select(F.lit("transfer_order").alias("document"),
+                        F.col("order_number").alias("number"), F.col("warehouse").alias("origin"),
+                        F.col("store").alias("destination"), F.col("gross").cast("decimal(18,2)").alias("value"))
+    props = cd_h.unionByName(dp_h).select(
+        "document", F.col("control_number").alias("number"), F.col("supplier").alias("origin"),
+        "destination", "value")
+    return tr.unionByName(props)
