@@ -203,6 +203,12 @@ def promo_sales(spark: SparkSession, folder: str) -> DataFrame:
     return promotions.promo_sales(_t(spark, folder).discount_log, CFG.business_day)
 
 
+def promo_sales_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The promotional-sales table as daily runs from D-29 to D would have left it."""
+    return promotions.promo_sales_replay(_t(spark, folder).discount_log,
+                                         CFG.business_day - dt.timedelta(days=29), CFG.business_day)
+
+
 def sellout_settlement(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     day = CFG.business_day

@@ -290,6 +290,35 @@ def promo_sales(discount_log: DataFrame, day: dt.date, cfg: Config = DEFAULT_CON
     return _conform(agg, PROMO_SALES_SCHEMA)
 
 
+def promo_sales_replay(discount_log: DataFrame, first: dt.date, last: dt.date,
+                       cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """The promotional-sales table after merging promo_sales for every run day
+    from `first` to `last`, each run seeing only rows loaded before its 00:00.
+
+    A key's values come from the last run that produced it.  A run R
+    produces key (store, s, item) when it sees one of its rows and s >= R - 7,
+    so the last such run is min(s + 7, last) whenever that is at least
+    `first` and a row was loaded before it; the key then holds the totals of
+    the rows loaded before that run.  This gives the whole replay in one
+    aggregation instead of one merge per day, and shows which late rows the
+    look-back never picked up (they are simply absent).
+    """
+    rows = discount_log.distinct()
+    last_run = F.least(F.date_add(F.to_date("data_log"), cfg.settlement_days), F.lit(last))
+    rows = rows.filter((last_run >= F.lit(first))
+                       & (F.col("loaded_at") < F.to_timestamp(last_run)))
+    agg = rows.groupBy(
+        F.col("loja_log").alias("store"), F.to_date("data_log").alias("sale_date"),
+        F.col("cod_item").alias("item"),
+    ).agg(
+        F.max(F.trim("nom_prd")).alias("name"),
+        F.sum("qtd_log").alias("units"),
+        F.sum("preco_log").alias("price_total"),
+        F.sum("vlr_desc").alias("discount"),
+    )
+    return _conform(agg, PROMO_SALES_SCHEMA)
+
+
 def item_rebates(offer_products: DataFrame, day: dt.date) -> DataFrame:
     """Greatest rebate per unit per (offer, item) over all locations, batches up to `day`."""
     return offer_products.filter(
@@ -444,6 +473,18 @@ GROUP BY 1, 2, 3
 """
 
 
+def promo_sales_replay_sql(first: dt.date, last: dt.date) -> str:
+    last_run = f"least(CAST(data_log AS DATE) + {DEFAULT_CONFIG.settlement_days}, {S.lit_date(last)})"
+    return f"""
+SELECT loja_log AS store, CAST(data_log AS DATE) AS sale_date, cod_item AS item, max(trim(nom_prd)) AS name,
+       CAST(sum(qtd_log) AS DECIMAL(18,4)) AS units, CAST(sum(preco_log) AS DECIMAL(18,4)) AS price_total,
+       CAST(sum(vlr_desc) AS DECIMAL(18,4)) AS discount
+FROM (SELECT DISTINCT * FROM discount_log)
+WHERE {last_run} >= {S.lit_date(first)} AND loaded_at < CAST({last_run} AS TIMESTAMP)
+GROUP BY 1, 2, 3
+"""
+
+
 def settlement_sql(day: dt.date) -> str:
     since = S.lit_date(day - dt.timedelta(days=DEFAULT_CONFIG.settlement_days))
     cal = calendar_range_sql(day - dt.timedelta(days=8), day - dt.timedelta(days=1))
@@ -492,6 +533,8 @@ OFFER_PRICE_CALENDAR_BACKFILL_SQL = calendar_range_sql(dt.date(2024, 6, 23), dt.
 
 PROMO_SALES_SQL = promo_sales_sql(S.D)
 
+PROMO_SALES_REPLAY_SQL = promo_sales_replay_sql(dt.date(2024, 6, 2), S.D)
+
 SELLOUT_SETTLEMENT_SQL = settlement_sql(S.D)
 
 SUPPLIER_REBATE_STATEMENT_SQL = f"""
