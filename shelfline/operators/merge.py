@@ -29,14 +29,20 @@ def _fs(spark: SparkSession, path: str):
 
 
 def list_versions(spark: SparkSession, folder: str) -> list[int]:
-    """Version numbers present under `folder` (empty when it does not exist)."""
+    """Committed version numbers under `folder` (empty when it does not exist).
+
+    A version counts once its write has committed (its `_SUCCESS` marker is
+    there); a folder left by a write that failed half-way is ignored.
+    """
     fs, p = _fs(spark, folder)
     if not fs.exists(p):
         return []
+    jvm = spark.sparkContext._jvm
     out = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v") and name[1:].isdigit():
+        if (st.isDirectory() and name.startswith("v") and name[1:].isdigit()
+                and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))):
             out.append(int(name[1:]))
     return sorted(out)
 
@@ -119,9 +125,19 @@ class KeyedTable:
 
     def write(self, df: DataFrame) -> DataFrame:
         """Write `df` as the next version and return the table as read back."""
-        nxt = self.version() + 1
+        return self.write_as(df, self.version() + 1)
+
+    def has_version(self, version: int) -> bool:
+        return version in list_versions(self.spark, self.folder)
+
+    def write_as(self, df: DataFrame, version: int) -> DataFrame:
+        """Write `df` as version `version` (above the current one) and return
+        the table as read back.  A folder of that number left by a failed
+        write is overwritten; a committed one is an error."""
+        if version <= self.version():
+            raise ValueError(f"version {version} is not above {self.version()} in {self.folder}")
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
-        df.select(*cols).write.mode("errorifexists").parquet(f"{self.folder}/v{nxt:06d}")
+        df.select(*cols).write.mode("overwrite").parquet(f"{self.folder}/v{version:06d}")
         return self.read()
 
     def merge(self, source: DataFrame, update_cols: Sequence[str] | None = None,

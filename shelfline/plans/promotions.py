@@ -145,14 +145,33 @@ def offer_history(offers: DataFrame, last_day: dt.date,
     if as_of is not None:
         o = o.join(F.broadcast(as_of), F.col("batch_date") <= F.col("run_day"))
         key = ["run_day"] + key
-    payload = ["offer_desc", "origin_id", "offer_type_id", "offer_start_date", "offer_end_date",
-               "offer_attr_02_date"]
+    return project_offer_ends(offer_ends(o, key), key, as_of is not None)
+
+
+OFFER_PAYLOAD = ["offer_desc", "origin_id", "offer_type_id", "offer_start_date", "offer_end_date",
+                 "offer_attr_02_date"]
+
+
+def offer_ends(o: DataFrame, key: list[str]) -> DataFrame:
+    """Per offer key, the first and the last batch version of the offer.
+
+    Each is a struct (batch_date, seq, r) where r is the batch's row for the
+    key (the one with the latest effective end).  Taking min and max of
+    these structs is associative, commutative and idempotent, so batches
+    can be folded in any order and a batch folded twice changes nothing.
+    """
     per_batch = o.groupBy(*key, "batch_date", "seq").agg(
-        F.max(F.struct("offer_attr_02_date", *[c for c in payload if c != "offer_attr_02_date"]))
+        F.max(F.struct("offer_attr_02_date", *[c for c in OFFER_PAYLOAD if c != "offer_attr_02_date"]))
         .alias("r")
     )
     row = F.struct("batch_date", "seq", "r")
-    per_key = per_batch.groupBy(*key).agg(F.min(row).alias("first"), F.max(row).alias("last"))
+    return per_batch.groupBy(*key).agg(F.min(row).alias("first"), F.max(row).alias("last"))
+
+
+def project_offer_ends(per_key: DataFrame, key: list[str] = OFFER_KEY,
+                       with_run_day: bool = False) -> DataFrame:
+    """The offer history rows of `offer_ends`: origin and type from the last
+    batch, everything else from the first."""
     out = per_key.select(
         *key,
         F.col("first.r.offer_desc").alias("offer_desc"),
@@ -163,7 +182,7 @@ def offer_history(offers: DataFrame, last_day: dt.date,
         F.to_date(F.col("first.r.offer_attr_02_date")).alias("end_day"),
         F.col("first.batch_date").alias("first_batch_date"),
     )
-    cols = ([F.col("run_day")] if as_of is not None else []) + [
+    cols = ([F.col("run_day")] if with_run_day else []) + [
         F.col(f.name).cast(f.dataType).alias(f.name) for f in OFFER_HISTORY_SCHEMA.fields]
     return out.select(*cols)
 
@@ -306,7 +325,7 @@ def promo_sales_replay(discount_log: DataFrame, first: dt.date, last: dt.date,
     rows = discount_log.distinct()
     last_run = F.least(F.date_add(F.to_date("data_log"), cfg.settlement_days), F.lit(last))
     rows = rows.filter((last_run >= F.lit(first))
-                       & (F.col("loaded_at") < F.to_timestamp(last_run)))
+                       & (F.col("loaded_at") < last_run.cast("timestamp_ntz")))
     agg = rows.groupBy(
         F.col("loja_log").alias("store"), F.to_date("data_log").alias("sale_date"),
         F.col("cod_item").alias("item"),
@@ -328,36 +347,38 @@ def item_rebates(offer_products: DataFrame, day: dt.date) -> DataFrame:
     ).agg(F.max("offer_product_attr_01_no").alias("rebate"))
 
 
-def sellout_settlement(calendar: DataFrame, sales: DataFrame, offer_products: DataFrame,
-                       products: DataFrame, parties: DataFrame, day: dt.date,
-                       cfg: Config = DEFAULT_CONFIG) -> DataFrame:
-    """Rebate owed per (offer, sale day, store, item): promotional units sold
-    inside the offer's window times the offer's rebate per unit.
+def settlement_calendar(calendar: DataFrame, since: dt.date | None = None) -> DataFrame:
+    """Calendar days inside their offer's window (from `since` on), as sale days."""
+    cond = (F.col("start_date") <= F.col("calendar_date")) & (F.col("calendar_date") <= F.col("end_date"))
+    if since is not None:
+        cond = cond & (F.col("calendar_date") >= F.lit(since))
+    return calendar.filter(cond).select("offer_id", "store_id", "item_id",
+                                        F.col("calendar_date").alias("sale_date"), "description")
 
-    Overlapping offers each claim the same units.  Rows without a rebate or
-    without a known supplier are dropped.  The parties table has a fixed
-    size and is broadcast; the rebates are one row per (offer, item).
-    """
-    since = day - dt.timedelta(days=cfg.settlement_days)
-    cal = calendar.filter(
-        (F.col("calendar_date") >= F.lit(since))
-        & (F.col("start_date") <= F.col("calendar_date"))
-        & (F.col("calendar_date") <= F.col("end_date"))
-    ).select("offer_id", "store_id", "item_id", F.col("calendar_date").alias("sale_date"),
-             "description")
-    s = sales.filter(F.col("sale_date") >= F.lit(since)).select(
-        full_id(F.col("store")).alias("store_id"), F.col("item").alias("item_id"), "sale_date",
-        "units",
-    )
-    rebates = item_rebates(offer_products, day)
+
+def settlement_inputs(calendar: DataFrame, offer_products: DataFrame, products: DataFrame,
+                      parties: DataFrame, day: dt.date, since: dt.date | None = None) -> dict:
+    """What settling sales needs besides the sales: the offer days, the rebate
+    per (offer, item) and each item's supplier.  The parties table has a
+    fixed size and is broadcast; the rebates are one row per (offer, item)."""
     suppliers = parties.select(
         F.col("codigo").alias("forn"),
         (F.col("codigo") * 10 + F.col("digito")).cast("long").alias("supplier_id"),
         F.trim("nome_fantasia").alias("supplier_name"),
     )
-    item_supplier = products.select(F.col("prod"), "forn").join(F.broadcast(suppliers), "forn")
+    return {
+        "calendar": settlement_calendar(calendar, since),
+        "rebates": item_rebates(offer_products, day),
+        "item_supplier": products.select(F.col("prod"), "forn").join(F.broadcast(suppliers), "forn"),
+    }
+
+
+def settle(calendar: DataFrame, sales: DataFrame, rebates: DataFrame,
+           item_supplier: DataFrame) -> DataFrame:
+    """Rebate rows of `sales` (store_id, item_id, sale_date, units) on the
+    offer days of `calendar`; rows without a rebate or supplier drop."""
     out = (
-        cal.join(s, ["store_id", "item_id", "sale_date"])
+        calendar.join(sales, ["store_id", "item_id", "sale_date"])
         .join(rebates, ["offer_id", "item_id"])
         .withColumn("prod", idiv(F.col("item_id"), 10))
         .join(item_supplier, "prod")
@@ -369,6 +390,21 @@ def sellout_settlement(calendar: DataFrame, sales: DataFrame, offer_products: Da
     ), SETTLEMENT_SCHEMA)
 
 
+def sellout_settlement(calendar: DataFrame, sales: DataFrame, offer_products: DataFrame,
+                       products: DataFrame, parties: DataFrame, day: dt.date,
+                       cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Rebate owed per (offer, sale day, store, item): promotional units sold
+    inside the offer's window times the offer's rebate per unit, over the
+    look-back of `day`.  Overlapping offers each claim the same units."""
+    since = day - dt.timedelta(days=cfg.settlement_days)
+    inputs = settlement_inputs(calendar, offer_products, products, parties, day, since)
+    s = sales.filter(F.col("sale_date") >= F.lit(since)).select(
+        full_id(F.col("store")).alias("store_id"), F.col("item").alias("item_id"), "sale_date",
+        "units",
+    )
+    return settle(inputs["calendar"], s, inputs["rebates"], inputs["item_supplier"])
+
+
 def supplier_rebate_statement(settlement: DataFrame) -> DataFrame:
     """Settled rebate per supplier and offer, for billing suppliers."""
     agg = settlement.groupBy("supplier_id", "offer_id").agg(
