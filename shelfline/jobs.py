@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.config import DEFAULT_CONFIG as CFG
-from shelfline.plans import facts, master, prices, promotions, replenishment, rules, state
+from shelfline.plans import erp_offers, facts, master, prices, promotions, replenishment, rules, state
 from shelfline.sources.tables import Tables
 
 
@@ -292,3 +292,26 @@ def replenishment_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The whole replenishment run for D into a fresh folder; one row per document."""
     return state.replenishment_orders(spark, state.fresh_root(spark, "replenishment"),
                                       _t(spark, folder), CFG.business_day)
+
+
+# ERP offers created from the optimiser's simple offers.
+
+def create_offers(spark: SparkSession, folder: str) -> DataFrame:
+    offers, _, _ = erp_offers.create_offers(_t(spark, folder).offers, CFG.business_day)
+    return offers
+
+
+def offer_items(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    offers, _, _ = erp_offers.create_offers(t.offers, CFG.business_day)
+    return erp_offers.offer_items(offers, t.approved_prices, t.positions)
+
+
+def offer_stores(spark: SparkSession, folder: str) -> DataFrame:
+    return erp_offers.offer_stores(offer_items(spark, folder))
+
+
+def offer_import(spark: SparkSession, folder: str) -> DataFrame:
+    """The day's offer load into a fresh folder: history, rebates, ERP offers."""
+    return state.offer_import(spark, state.fresh_root(spark, "offer-import"), _t(spark, folder),
+                              CFG.business_day)

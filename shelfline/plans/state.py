@@ -203,3 +203,37 @@ def replenishment_orders(spark: SparkSession, root: str, t, day: dt.date, next_n
         "document", F.col("control_number").alias("number"), F.col("supplier").alias("origin"),
         "destination", "value")
     return tr.unionByName(props)
+
+
+# Offer import: history, rebates and ERP offer creation.
+
+COUNTER_SCHEMA = _struct(("counter", STR), ("value", L))
+
+
+def offer_import(spark: SparkSession, root: str, t, day: dt.date, excluded=(),
+                 cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """The day's offer load: offer history and rebates merged from the
+    batches, then ERP offers created for new simple offers with their items,
+    item list and stores.  The offer map and the counter live under `root`,
+    so a second run for the same day finds every offer numbered and creates
+    nothing; the merges are idempotent.  Returns the offer history."""
+    from shelfline.plans import erp_offers as E
+
+    history = load_offers(spark, root, t.offers, day)
+    load_offer_rebates(spark, root, t.offer_products, day)
+    offer_map = KeyedTable(spark, root, "offer_map", E.OFFER_MAP_SCHEMA, ["offer_id"])
+    counter_table = KeyedTable(spark, root, "counters", COUNTER_SCHEMA, ["counter"])
+    row = counter_table.read().filter(F.col("counter") == "offer").first()
+    last = int(row["value"]) if row else 0
+    created, counter, new_map = E.create_offers(t.offers, day, last, excluded, offer_map.read(), cfg)
+    created = KeyedTable(spark, root, "erp_offers", E.ERP_OFFER_SCHEMA, ["erp_offer"]).merge(created)
+    items = E.offer_items(created.join(new_map.select("offer_id"), "offer_id", "left_semi"),
+                          t.approved_prices, t.positions)
+    items = KeyedTable(spark, root, "offer_items", E.OFFER_ITEM_SCHEMA).append(items)
+    item_list = E.offer_item_list(items)
+    KeyedTable(spark, root, "offer_item_list", item_list.schema, ["erp_offer", "item"]).merge(item_list)
+    stores = E.offer_stores(items)
+    KeyedTable(spark, root, "offer_stores", stores.schema, ["erp_offer", "store"]).merge(stores)
+    offer_map.merge(new_map)
+    counter_table.merge(spark.createDataFrame([("offer", counter)], COUNTER_SCHEMA))
+    return history
