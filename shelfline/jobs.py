@@ -15,7 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.config import DEFAULT_CONFIG as CFG
-from shelfline.plans import erp_offers, facts, master, prices, promotions, replenishment, rules, state
+from shelfline.plans import (erp_offers, facts, master, price_import, prices, promotions,
+                             replenishment, rules, state)
 from shelfline.sources.tables import Tables
 
 
@@ -315,3 +316,56 @@ def offer_import(spark: SparkSession, folder: str) -> DataFrame:
     """The day's offer load into a fresh folder: history, rebates, ERP offers."""
     return state.offer_import(spark, state.fresh_root(spark, "offer-import"), _t(spark, folder),
                               CFG.business_day)
+
+
+# Approved regular prices written back into the store price table.
+
+def approved_price_import(spark: SparkSession, folder: str) -> DataFrame:
+    """The store price table after writing back D's approved regular prices."""
+    return state.approved_price_import(spark, state.fresh_root(spark, "price-import"),
+                                       _t(spark, folder), CFG.business_day)
+
+
+def price_change_journal(spark: SparkSession, folder: str) -> DataFrame:
+    """The price change journal after D's write-back on an empty journal."""
+    root = state.fresh_root(spark, "price-import")
+    state.approved_price_import(spark, root, _t(spark, folder), CFG.business_day)
+    return state.price_change_journal(spark, root)
+
+
+def keyed_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """D's winning approved regular prices upserted into the price table under
+    each merge variant, tagged by `variant`: the write-back itself (price
+    only), insert-only, update-only, and tombstones (a price of zero or less
+    withdraws the key)."""
+    from pyspark.sql import functions as F
+    from shelfline.operators.merge import upsert
+
+    t = _t(spark, folder)
+    winners = price_import.approved_regular_prices(t.approved_prices, t.positions, CFG.business_day)
+    source = price_import.price_rows(winners)
+    target = t.prices
+    key = price_import.PRICE_KEY
+    variants = {
+        "update_price": upsert(target, source, key, update_cols=["pre_preco"]),
+        "insert_only": upsert(target, source, key, update=False),
+        "update_only": upsert(target, source, key, update_cols=["pre_preco"], insert=False),
+        "tombstone": upsert(target, source.withColumn("withdrawn", F.col("pre_preco") <= 0), key,
+                            update_cols=["pre_preco"], delete_col="withdrawn"),
+    }
+    out = None
+    for name, df in variants.items():
+        df = df.withColumn("variant", F.lit(name))
+        out = df if out is None else out.unionByName(df)
+    return out
+
+
+def replace_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """The approved-price history after loading the week to D and then D's
+    batches again: reloaded batches replace their own rows, so the history
+    equals a single load."""
+    t = _t(spark, folder)
+    root = state.fresh_root(spark, "approved-prices")
+    day = CFG.business_day
+    state.load_approved_prices(spark, root, t.approved_prices, day - dt.timedelta(days=7), day)
+    return state.load_approved_prices(spark, root, t.approved_prices, day, day)

@@ -237,3 +237,40 @@ def offer_import(spark: SparkSession, root: str, t, day: dt.date, excluded=(),
     offer_map.merge(new_map)
     counter_table.merge(spark.createDataFrame([("offer", counter)], COUNTER_SCHEMA))
     return history
+
+
+# Approved regular prices written back into the store price table.
+
+def approved_price_import(spark: SparkSession, root: str, t, day: dt.date,
+                          cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Load the day's approved-price batches, write the winning regular
+    prices into the store price table and journal them.
+
+    The price table starts as the given one; each run writes a complete new
+    version that becomes current only once written.  The journals take only
+    keys they do not hold yet, so a second run for the day changes nothing.
+    Returns the price table as written.
+    """
+    from shelfline.plans import price_import as PI
+    from shelfline.schemas import TABLES
+
+    load_approved_prices(spark, root, t.approved_prices, day, day)
+    accepted = KeyedTable(spark, root, "batch_status", BATCH_STATUS_SCHEMA, ["batch_date", "seq"]) \
+        .read().filter((F.col("batch_date") == F.lit(day)) & (F.col("status") == "accepted"))
+    winners = PI.approved_regular_prices(t.approved_prices, t.positions, day, accepted)
+    prices = KeyedTable(spark, root, "store_prices", TABLES["prices"], PI.PRICE_KEY)
+    if prices.version() == 0:
+        prices.write(t.prices)
+    written = prices.write(PI.write_back(prices.read(), winners))
+    journal = KeyedTable(spark, root, "price_journal", PI.JOURNAL_SCHEMA, PI.JOURNAL_KEY)
+    rows = journal.write(PI.add_to_journal(journal.read(), PI.journal_rows(winners, cfg),
+                                           PI.JOURNAL_KEY))
+    items = KeyedTable(spark, root, "item_price_journal", PI.ITEM_JOURNAL_SCHEMA, PI.ITEM_JOURNAL_KEY)
+    items.write(PI.add_to_journal(items.read(), PI.item_journal_rows(rows), PI.ITEM_JOURNAL_KEY))
+    return written
+
+
+def price_change_journal(spark: SparkSession, root: str) -> DataFrame:
+    from shelfline.plans import price_import as PI
+
+    return KeyedTable(spark, root, "price_journal", PI.JOURNAL_SCHEMA, PI.JOURNAL_KEY).read()
