@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.config import DEFAULT_CONFIG as CFG
 from shelfline.plans import (erp_offers, facts, master, price_import, prices, promotions,
-                             replenishment, rules, state)
+                             publish, replenishment, rules, state)
 from shelfline.sources.tables import Tables
 
 
@@ -369,3 +369,84 @@ def replace_by_key(spark: SparkSession, folder: str) -> DataFrame:
     day = CFG.business_day
     state.load_approved_prices(spark, root, t.approved_prices, day - dt.timedelta(days=7), day)
     return state.load_approved_prices(spark, root, t.approved_prices, day, day)
+
+
+# Publishing feeds as numbered batches with control totals.
+
+def sales_days(day: dt.date = CFG.business_day) -> list[dt.date]:
+    """The sale days a dispatch re-sends: D-31 to D-1."""
+    return [day - dt.timedelta(days=k) for k in range(CFG.sales_days_back, 0, -1)]
+
+
+def publish_sales_feed(spark: SparkSession, root: str, t: Tables, day: dt.date) -> DataFrame:
+    """Publish the sales feed of D-31..D-1: aggregate rows for the earlier
+    days, till rows for D-1; one batch per sale day, audited per day."""
+    rows = facts.sales_daily(t.daily_sales, t.products, t.positions, t.prices, day).unionByName(
+        facts.sales_pos(t.receipts, t.receipt_lines, t.products, t.positions, t.prices, day))
+    return publish.publish(spark, root, "sales", rows, sales_days(day), "sale_date", "sales_value")
+
+
+def publish_stock_feed(spark: SparkSession, root: str, t: Tables, day: dt.date) -> DataFrame:
+    """Publish yesterday's stock as one batch, audited with value 0."""
+    rows = facts.stock_current(t.positions, t.products, t.parties, day)
+    return publish.publish(spark, root, "stock", rows, [day - dt.timedelta(days=1)], "stock_date")
+
+
+def sales_feed_export(spark: SparkSession, folder: str) -> DataFrame:
+    return publish_sales_feed(spark, state.fresh_root(spark, "dispatch"), _t(spark, folder),
+                              CFG.business_day)
+
+
+def stock_feed_export(spark: SparkSession, folder: str) -> DataFrame:
+    return publish_stock_feed(spark, state.fresh_root(spark, "dispatch"), _t(spark, folder),
+                              CFG.business_day)
+
+
+def feed_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The audit table after one sales publication for D on an empty audit."""
+    root = state.fresh_root(spark, "dispatch")
+    publish_sales_feed(spark, root, _t(spark, folder), CFG.business_day)
+    return publish.audit_table(spark, root).read()
+
+
+def publish_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """The item master published twice for D: the second send is batch 2."""
+    root = state.fresh_root(spark, "dispatch")
+    for _ in range(2):
+        out = publish.publish(spark, root, "items", item_feed(spark, folder), [CFG.business_day])
+    return out
+
+
+# The daily outbound dispatch: feeds in dependency order (masters and items
+# before prices, prices before sales and stock).  Each entry: feed name,
+# job, and the feed's value column for the audit (None: value 0).
+DISPATCH = [
+    ("locations", locations_feed, None),
+    ("suppliers", suppliers_feed, None),
+    ("regions", regions_feed, None),
+    ("merch_hierarchy", merch_hierarchy_feed, None),
+    ("brands", brands_feed, None),
+    ("items", item_feed, None),
+    ("item_barcodes", item_barcodes_feed, None),
+    ("item_stores", item_store_feed, None),
+    ("cost_prices", cost_prices, None),
+    ("price_relations", price_relations_feed, None),
+    ("fixed_price_changes", fixed_price_changes, None),
+    ("retail_prices", retail_prices_feed, None),
+]
+
+
+def dispatch(spark: SparkSession, root: str, folder: str, day: dt.date = CFG.business_day) -> DataFrame:
+    """Run every scheduled feed in order, each as batches with audit rows, and
+    return the audit rows of this dispatch.  A failing feed raises and stops
+    the dispatch; the feeds before it stay published."""
+    t = _t(spark, folder)
+    for name, job, value in DISPATCH:
+        publish.publish(spark, root, name, job(spark, folder), [day], value_col=value)
+    publish_sales_feed(spark, root, t, day)
+    publish_stock_feed(spark, root, t, day)
+    return publish.audit_table(spark, root).read()
+
+
+def full_dispatch(spark: SparkSession, folder: str) -> DataFrame:
+    return dispatch(spark, state.fresh_root(spark, "dispatch"), folder)
