@@ -450,3 +450,18 @@ def dispatch(spark: SparkSession, root: str, folder: str, day: dt.date = CFG.bus
 
 def full_dispatch(spark: SparkSession, folder: str) -> DataFrame:
     return dispatch(spark, state.fresh_root(spark, "dispatch"), folder)
+
+
+# Conformed reads with a quarantine.
+
+def read_conformed(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily sales aggregate conformed; failing rows go to a quarantine table."""
+    from shelfline.operators.merge import KeyedTable
+    from shelfline.sources import conformed
+
+    t = _t(spark, folder)
+    checked = conformed.checked_daily_sales(t.daily_sales, t.products, t.parties)
+    root = state.fresh_root(spark, "conformed")
+    KeyedTable(spark, root, "quarantine_daily_sales", conformed.QUARANTINE_SCHEMA).replace_all(
+        conformed.quarantined(checked))
+    return conformed.conformed(checked)
