@@ -181,6 +181,12 @@ def load_offers(spark: SparkSession, folder: str) -> DataFrame:
     return state.load_offers(spark, state.fresh_root(spark, "offers"), t.offers, CFG.business_day)
 
 
+def load_offer_reference_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Campaign events and sub-events after the offer batches up to D."""
+    return state.load_offer_reference_batches(spark, state.fresh_root(spark, "events"),
+                                              _t(spark, folder).offers, CFG.business_day)
+
+
 def load_offer_rebates(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return state.load_offer_rebates(spark, state.fresh_root(spark, "offer-rebates"),

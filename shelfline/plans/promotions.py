@@ -187,6 +187,34 @@ def project_offer_ends(per_key: DataFrame, key: list[str] = OFFER_KEY,
     return out.select(*cols)
 
 
+EVENT_SCHEMA: StructType = _struct(
+    ("event_id", STR), ("sub_event_id", STR), ("start_date", D), ("end_date", D),
+    ("offer_count", L), ("batch_date", D), ("seq", I),
+)
+EVENT_KEY = ["event_id"]
+
+
+def campaign_events(offers: DataFrame, last_day: dt.date) -> DataFrame:
+    """Campaign events and their sub-events after applying every offer batch up to `last_day`.
+
+    A batch replaces all sub-event rows of each event it carries, so an
+    event's rows come from the latest (batch_date, seq) holding it: its
+    sub-events with their earliest start, latest end and number of offers.
+    One aggregation per event finds that batch; no batch loop is needed.
+    """
+    o = offers.filter(F.col("batch_date") <= F.lit(last_day)).select(
+        F.trim("event_id").alias("event_id"), F.trim("sub_event_id").alias("sub_event_id"),
+        "batch_date", "seq", F.trim("offer_id").alias("offer_id"), "offer_start_date",
+        "offer_end_date")
+    latest = o.groupBy("event_id").agg(F.max(F.struct("batch_date", "seq")).alias("b"))
+    rows = o.join(latest, "event_id").filter(
+        (F.col("batch_date") == F.col("b.batch_date")) & (F.col("seq") == F.col("b.seq")))
+    out = rows.groupBy("event_id", "sub_event_id", "batch_date", "seq").agg(
+        F.min("offer_start_date").alias("start_date"), F.max("offer_end_date").alias("end_date"),
+        F.countDistinct("offer_id").alias("offer_count"))
+    return _conform(out, EVENT_SCHEMA)
+
+
 def offer_rebates(offer_products: DataFrame, last_day: dt.date) -> DataFrame:
     """Supplier rebates per (offer, item, location) after every batch up to `last_day`.
 
@@ -579,3 +607,13 @@ SELECT supplier_id, offer_id, max(supplier_name) AS supplier_name, count(DISTINC
        min(sale_date) AS first_day, max(sale_date) AS last_day
 FROM ({SELLOUT_SETTLEMENT_SQL}) GROUP BY 1, 2
 """
+
+LOAD_OFFER_REFERENCE_BATCHES_SQL = f"""
+WITH o AS (SELECT trim(event_id) AS event_id, trim(sub_event_id) AS sub_event_id, batch_date, seq,
+                  trim(offer_id) AS offer_id, offer_start_date, offer_end_date
+           FROM offers WHERE batch_date <= {S.lit_date(S.D)}),
+r AS (SELECT *, dense_rank() OVER (PARTITION BY event_id ORDER BY batch_date DESC, seq DESC) AS k FROM o)
+SELECT event_id, sub_event_id, min(offer_start_date) AS start_date, max(offer_end_date) AS end_date,
+       CAST(count(DISTINCT offer_id) AS BIGINT) AS offer_count, batch_date, seq
+FROM r WHERE k = 1 GROUP BY event_id, sub_event_id, batch_date, seq
+"""

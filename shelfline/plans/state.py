@@ -274,3 +274,11 @@ def price_change_journal(spark: SparkSession, root: str) -> DataFrame:
     from shelfline.plans import price_import as PI
 
     return KeyedTable(spark, root, "price_journal", PI.JOURNAL_SCHEMA, PI.JOURNAL_KEY).read()
+
+
+def load_offer_reference_batches(spark: SparkSession, root: str, offers: DataFrame,
+                                 last_day: dt.date) -> DataFrame:
+    """Replace the campaign event table from the offer batches up to `last_day`:
+    every event the batches carry is replaced by its latest batch's rows."""
+    table = KeyedTable(spark, root, "campaign_events", P.EVENT_SCHEMA, P.EVENT_KEY)
+    return table.replace_keys(P.campaign_events(offers, last_day))
