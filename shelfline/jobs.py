@@ -158,6 +158,13 @@ def fixed_price_state(spark: SparkSession, folder: str) -> DataFrame:
                                     dt.date(2024, 6, 1), CFG.business_day)
 
 
+def fixed_price_diffs(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily add/update/delete diffs of the fixed-price snapshot over the month to D."""
+    t = _t(spark, folder)
+    return prices.fixed_price_diffs(t.products, t.positions, t.prices, dt.date(2024, 6, 1),
+                                    CFG.business_day)
+
+
 def retail_prices_feed(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return prices.retail_prices_feed(t.prices, t.positions, t.products, CFG.business_day)
@@ -169,6 +176,12 @@ def read_batches(spark: SparkSession, folder: str) -> DataFrame:
     return promotions.read_batches(_t(spark, folder).approved_prices, CFG.business_day, "all")
 
 
+def batch_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count and accepted/failed status of each approved-price batch of the week to D."""
+    return promotions.batch_status(_t(spark, folder).approved_prices, dt.date(2024, 6, 24),
+                                   CFG.business_day)
+
+
 def load_approved_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Load a week of approved-price batches into a fresh history table."""
     t = _t(spark, folder)
