@@ -98,6 +98,39 @@ def offer_in_force(
     )
 
 
+def with_offer_in_force(
+    rows: DataFrame, prices: DataFrame, day_col: str, store_col: str, item_col: str,
+    kind: str = "O",
+) -> DataFrame:
+    """`rows` (one per (day, store, item)) with the ERP `offer_number` in force, 0 if none.
+
+    Same winner as `offer_in_force`, but the offer rows are joined to the
+    rows themselves: the rows are computed once, and the reduction groups by
+    the row's own columns, which the join's (store, item) partitioning
+    already clusters, so it adds no shuffle.
+    """
+    offers = prices.filter((F.col("pre_tipo") == kind) & (F.col("pre_cod_oferta") > 0)).select(
+        "pre_loja", "pre_cod_item", "pre_dat_inicio", "pre_dat_fim", "pre_prioridade", "pre_cod_oferta"
+    )
+    cols = rows.columns
+    joined = rows.join(
+        offers,
+        (F.col(store_col) == F.col("pre_loja")) & (F.col(item_col) == F.col("pre_cod_item"))
+        & in_force(date_to_d7(F.col(day_col))),
+        "left",
+    )
+    best = joined.groupBy(*cols).agg(
+        F.max(
+            F.when(
+                F.col("pre_cod_oferta").isNotNull(),
+                F.struct("pre_dat_inicio", "pre_prioridade", "pre_cod_oferta"),
+            )
+        ).alias("w")
+    )
+    return best.select(*cols, F.coalesce(F.col("w.pre_cod_oferta"), F.lit(0)).cast("long")
+                       .alias("offer_number"))
+
+
 def price_in_force_per_probe(
     probes: DataFrame, prices: DataFrame, day_col: str, store_col: str, item_col: str,
     kind: str = "N", level: int = 1, value_col: str = "pre_preco",

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from shelfline.config import DEFAULT_CONFIG, Config
 from shelfline.functions.codes import full_id, idiv
 from shelfline.functions.dates import d7_to_date
-from shelfline.operators.asof import date_to_d7_value, offer_in_force
+from shelfline.operators.asof import date_to_d7_value, with_offer_in_force
 from shelfline.operators.assortment import assortment_store
 from shelfline.operators.stores import at_known_location, virtual_location
 from shelfline.plans import sql_rules as S
@@ -63,9 +63,7 @@ def publish_sales(measures: DataFrame, products: DataFrame, positions: DataFrame
     rows = measures.join(
         pos, (F.col("store") == F.col("_store")) & (F.col("item") == F.col("_item")), "inner"
     ).drop("_store", "_item")
-    offers = offer_in_force(rows.select("sale_date", "store", "item"), prices,
-                            "sale_date", "store", "item")
-    rows = rows.join(offers, ["sale_date", "store", "item"], "left")
+    rows = with_offer_in_force(rows, prices, "sale_date", "store", "item")
     promo = F.coalesce(F.col("offer_number"), F.lit(0)) > 0
     return rows.select(
         F.col("sale_date"),
