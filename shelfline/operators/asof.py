@@ -112,22 +112,24 @@ def with_offer_in_force(
     offers = prices.filter((F.col("pre_tipo") == kind) & (F.col("pre_cod_oferta") > 0)).select(
         "pre_loja", "pre_cod_item", "pre_dat_inicio", "pre_dat_fim", "pre_prioridade", "pre_cod_oferta"
     )
-    cols = rows.columns
+    key = [day_col, store_col, item_col]
+    rest = [c for c in rows.columns if c not in key]
     joined = rows.join(
         offers,
         (F.col(store_col) == F.col("pre_loja")) & (F.col(item_col) == F.col("pre_cod_item"))
         & in_force(date_to_d7(F.col(day_col))),
         "left",
     )
-    best = joined.groupBy(*cols).agg(
+    best = joined.groupBy(*key).agg(
+        *[F.first(c).alias(c) for c in rest],
         F.max(
             F.when(
                 F.col("pre_cod_oferta").isNotNull(),
                 F.struct("pre_dat_inicio", "pre_prioridade", "pre_cod_oferta"),
             )
-        ).alias("w")
+        ).alias("w"),
     )
-    return best.select(*cols, F.coalesce(F.col("w.pre_cod_oferta"), F.lit(0)).cast("long")
+    return best.select(*rows.columns, F.coalesce(F.col("w.pre_cod_oferta"), F.lit(0)).cast("long")
                        .alias("offer_number"))
 
 
