@@ -397,12 +397,16 @@ def sales_days(day: dt.date = CFG.business_day) -> list[dt.date]:
     return [day - dt.timedelta(days=k) for k in range(CFG.sales_days_back, 0, -1)]
 
 
-def publish_sales_feed(spark: SparkSession, root: str, t: Tables, day: dt.date) -> DataFrame:
-    """Publish the sales feed of D-31..D-1: aggregate rows for the earlier
-    days, till rows for D-1; one batch per sale day, audited per day."""
-    rows = facts.sales_daily(t.daily_sales, t.products, t.positions, t.prices, day).unionByName(
+def sales_feed_rows(t: Tables, day: dt.date) -> DataFrame:
+    """The sales feed of D-31..D-1: aggregate rows for the earlier days, till rows for D-1."""
+    return facts.sales_daily(t.daily_sales, t.products, t.positions, t.prices, day).unionByName(
         facts.sales_pos(t.receipts, t.receipt_lines, t.products, t.positions, t.prices, day))
-    return publish.publish(spark, root, "sales", rows, sales_days(day), "sale_date", "sales_value")
+
+
+def publish_sales_feed(spark: SparkSession, root: str, t: Tables, day: dt.date) -> DataFrame:
+    """Publish the sales feed, one batch per sale day, audited per day."""
+    return publish.publish(spark, root, "sales", sales_feed_rows(t, day), sales_days(day),
+                           "sale_date", "sales_value")
 
 
 def publish_stock_feed(spark: SparkSession, root: str, t: Tables, day: dt.date) -> DataFrame:
@@ -455,15 +459,34 @@ DISPATCH = [
 ]
 
 
-def dispatch(spark: SparkSession, root: str, folder: str, day: dt.date = CFG.business_day) -> DataFrame:
-    """Run every scheduled feed in order, each as batches with audit rows, and
-    return the audit rows of this dispatch.  A failing feed raises and stops
-    the dispatch; the feeds before it stay published."""
+def dispatch(spark: SparkSession, root: str, folder: str, day: dt.date = CFG.business_day,
+             workers: int = 4) -> DataFrame:
+    """Run every scheduled feed, each as batches with audit rows, and return
+    the audit rows of this dispatch.
+
+    The feeds read only the raw tables, so their batches are written as
+    concurrent Spark jobs (`workers` at a time) that share the cluster; the
+    audit is then updated once for all of them.  A failing feed raises and
+    no audit row is recorded, so the next dispatch re-sends every feed.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     t = _t(spark, folder)
-    for name, job, value in DISPATCH:
-        publish.publish(spark, root, name, job(spark, folder), [day], value_col=value)
-    publish_sales_feed(spark, root, t, day)
-    publish_stock_feed(spark, root, t, day)
+    tasks = [(name, lambda job=job: job(spark, folder), [day], None, value)
+             for name, job, value in DISPATCH]
+    tasks.append(("sales", lambda: sales_feed_rows(t, day), sales_days(day), "sale_date",
+                  "sales_value"))
+    tasks.append(("stock", lambda: facts.stock_current(t.positions, t.products, t.parties, day),
+                  [day - dt.timedelta(days=1)], "stock_date", None))
+
+    def run(task):
+        name, rows, days, day_col, value = task
+        _, audit_rows = publish.write_batch(spark, root, name, rows(), days, day_col, value)
+        return audit_rows
+
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        audit_rows = list(pool.map(run, tasks))
+    publish.record_audit(spark, root, audit_rows)
     return publish.audit_table(spark, root).read()
 
 

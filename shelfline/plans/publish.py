@@ -58,15 +58,15 @@ def with_envelope(rows: DataFrame, stamp: dt.datetime) -> DataFrame:
     })
 
 
-def publish(spark: SparkSession, root: str, feed: str, rows: DataFrame, days: Sequence[dt.date],
-            day_col: str | None = None, value_col: str | None = None,
-            stamp: dt.datetime | None = None) -> DataFrame:
-    """Write `rows` as the next batch of each of `days` and update the audit.
+def write_batch(spark: SparkSession, root: str, feed: str, rows: DataFrame, days: Sequence[dt.date],
+                day_col: str | None = None, value_col: str | None = None,
+                stamp: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
+    """Write `rows` as the next batch of each of `days`; return the published
+    rows (with `batch_seq`) and the audit rows to record for them.
 
     `day_col` names the column holding each row's day; without it every row
     belongs to the single day in `days`.  `value_col` is summed into the
-    audit's value total (0 without it).  Returns the published rows with
-    their `batch_seq` (the envelope stays in the files).
+    audit's value total (0 without it).  The envelope stays in the files.
     """
     days = sorted(set(days))
     if day_col is None:
@@ -77,9 +77,9 @@ def publish(spark: SparkSession, root: str, feed: str, rows: DataFrame, days: Se
     else:
         part = day_col
     contract = rows.schema
-    audit = audit_table(spark, root)
     prior = {r["sale_date"]: r["send_count"] for r in
-             audit.read().filter(F.col("feed") == feed).select("sale_date", "send_count").collect()}
+             audit_table(spark, root).read().filter(F.col("feed") == feed)
+             .select("sale_date", "send_count").collect()}
     seqs = {d: (prior.get(d) or 0) + 1 for d in days}
     seq_frame = spark.createDataFrame([(d, n) for d, n in seqs.items()],
                                       _struct(("_day", D), ("batch_seq", I)))
@@ -108,9 +108,27 @@ def publish(spark: SparkSession, root: str, feed: str, rows: DataFrame, days: Se
         F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count"),
         F.coalesce(F.col("value_total"), F.lit(0)).cast(MONEY).alias("value_total"),
         F.col("send_count").cast("int"))
-    audit.write(upsert(audit.read(), audit_rows, AUDIT_KEY))
     cols = [c for c in contract.names if c != "feed_day"] + ["batch_seq"]
-    return written.select(*cols)
+    return written.select(*cols), audit_rows
+
+
+def record_audit(spark: SparkSession, root: str, audit_rows: Sequence[DataFrame]) -> DataFrame:
+    """Merge the audit rows of one or more published batches into the audit table."""
+    rows = None
+    for r in audit_rows:
+        rows = r if rows is None else rows.unionByName(r)
+    audit = audit_table(spark, root)
+    return audit.write(upsert(audit.read(), rows, AUDIT_KEY))
+
+
+def publish(spark: SparkSession, root: str, feed: str, rows: DataFrame, days: Sequence[dt.date],
+            day_col: str | None = None, value_col: str | None = None,
+            stamp: dt.datetime | None = None) -> DataFrame:
+    """Write `rows` as the next batch of each of `days` and update the audit;
+    returns the published rows with their `batch_seq`."""
+    written, audit_rows = write_batch(spark, root, feed, rows, days, day_col, value_col, stamp)
+    record_audit(spark, root, [audit_rows])
+    return written
 
 
 def feed_audit_sql(days_sql: str, first: dt.date, last: dt.date) -> str:

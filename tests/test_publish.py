@@ -46,3 +46,16 @@ def test_publish_checks_the_contract(spark):
     root = tempfile.mkdtemp(prefix="publish-", dir="/tmp")
     out = publish.publish(spark, root, "t", rows, [day])
     assert [tuple(r) for r in out.collect()] == [(1, "a", 1)]
+
+
+def test_dispatch_publishes_every_feed_once_per_run(spark):
+    root = tempfile.mkdtemp(prefix="dispatch-", dir="/tmp")
+    path = folder("odd")
+    audit = jobs.dispatch(spark, root, path)
+    feeds = {r["feed"] for r in audit.select("feed").distinct().collect()}
+    assert feeds == {name for name, _, _ in jobs.DISPATCH} | {"sales", "stock"}
+    assert audit.count() == len(jobs.DISPATCH) + 31 + 1
+    items = audit.filter(F.col("feed") == "items").first()
+    assert items["row_count"] == jobs.item_feed(spark, path).count()
+    again = jobs.dispatch(spark, root, path)
+    assert {r[0] for r in again.select("send_count").distinct().collect()} == {2}
