@@ -64,6 +64,10 @@ class Config:
 
     # Replenishment intake.
     admitted_supply_modes: tuple[int, ...] = (1,)
+    # Supply modes of the purchase proposals: cross-dock through a warehouse,
+    # and the remaining non-warehouse modes delivered straight to the store.
+    crossdock_supply_modes: tuple[int, ...] = (11,)
+    direct_supply_modes: tuple[int, ...] = (10, 20)
     intake_store_limit: int = 8999
     blocked_sections: tuple[int, ...] = ()
     blocked_stores: tuple[int, ...] = ()

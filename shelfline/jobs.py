@@ -295,16 +295,16 @@ def mark_processed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def crossdock_proposals(spark: SparkSession, folder: str) -> DataFrame:
-    """Cross-dock proposal lines of the next batch, taking in cross-dock supply modes."""
+    """Cross-dock proposal lines of the next batch, taking in the cross-dock supply mode."""
     t = _t(spark, folder)
-    cfg = CFG.replace(admitted_supply_modes=(10, 11))
+    cfg = CFG.replace(admitted_supply_modes=CFG.crossdock_supply_modes)
     return replenishment.proposal_lines(_intake(t, cfg), t.products, "warehouse", cfg)
 
 
 def direct_purchase_proposals(spark: SparkSession, folder: str) -> DataFrame:
-    """Direct-delivery proposal lines of the next batch, taking in the direct supply mode."""
+    """Direct-delivery proposal lines of the next batch, taking in the direct supply modes."""
     t = _t(spark, folder)
-    cfg = CFG.replace(admitted_supply_modes=(20,))
+    cfg = CFG.replace(admitted_supply_modes=CFG.direct_supply_modes)
     return replenishment.proposal_lines(_intake(t, cfg), t.products, "store", cfg)
 
 

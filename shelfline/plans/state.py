@@ -167,7 +167,8 @@ def replenishment_orders(spark: SparkSession, root: str, t, day: dt.date, next_n
     """
     from shelfline.plans import replenishment as R
 
-    modes = tuple(sorted(set(cfg.admitted_supply_modes) | {1, 10, 11, 20}))
+    modes = tuple(sorted(set(cfg.admitted_supply_modes) | set(cfg.crossdock_supply_modes)
+                         | set(cfg.direct_supply_modes)))
     run_cfg = cfg.replace(admitted_supply_modes=modes)
     intake = take_next_order_batch(spark, root, t.order_quantities, t.products, day, run_cfg)
     items = t.products.select("prod", "sa")
@@ -176,7 +177,9 @@ def replenishment_orders(spark: SparkSession, root: str, t, day: dt.date, next_n
     def mode(*m):
         return by_mode.filter(F.col("sa").isin(list(m))).select(*intake.columns)
 
-    warehouse_rows, crossdock_rows, direct_rows = mode(1), mode(10, 11), mode(20)
+    warehouse_rows = mode(*cfg.admitted_supply_modes)
+    crossdock_rows = mode(*cfg.crossdock_supply_modes)
+    direct_rows = mode(*cfg.direct_supply_modes)
     numbers, _ = R.allocate_numbers(R.transfer_groups(warehouse_rows, t.products),
                                     ["warehouse", "store"], next_number, cfg.counter_low,
                                     cfg.counter_high)
