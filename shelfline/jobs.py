@@ -135,6 +135,11 @@ def stock_current(spark: SparkSession, folder: str) -> DataFrame:
     return facts.stock_current(t.positions, t.products, t.parties, CFG.business_day)
 
 
+def stock_cover_days(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return facts.stock_cover_days(t.positions, t.daily_sales, t.parties, CFG.business_day)
+
+
 def till_sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return facts.till_sales_reconciliation(t.receipts, t.receipt_lines, t.daily_sales)
@@ -507,3 +512,11 @@ def read_conformed(spark: SparkSession, folder: str) -> DataFrame:
     KeyedTable(spark, root, "quarantine_daily_sales", conformed.QUARANTINE_SCHEMA).replace_all(
         conformed.quarantined(checked))
     return conformed.conformed(checked)
+
+
+def quarantine_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily-sales rows the conformed read sets aside, each with its first failing check."""
+    from shelfline.sources import conformed
+
+    t = _t(spark, folder)
+    return conformed.quarantined(conformed.checked_daily_sales(t.daily_sales, t.products, t.parties))

@@ -169,6 +169,35 @@ def stock_current(positions: DataFrame, products: DataFrame, parties: DataFrame,
     )
 
 
+def stock_cover_days(positions: DataFrame, daily_sales: DataFrame, parties: DataFrame,
+                     day: dt.date | None = None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Days of stock per position: quantity over the average net units sold per day.
+
+    The average is taken over the 31 days of the daily aggregate before `day`
+    (sales minus returns, missing measures as zero, repeated rows once), so a
+    day without sales counts as zero.  Cover is null when the average is not
+    positive.  The sales are reduced to one row per (store, item) before the
+    join, and the positions at known locations keep their full location id,
+    so a position with a wrong check digit simply finds no sales.
+    """
+    day = day or cfg.business_day
+    first, last = day - dt.timedelta(days=31), day - dt.timedelta(days=1)
+    sold = daily_sales.filter(
+        F.col("dia").between(date_to_d7_value(first), date_to_d7_value(last))
+    ).distinct().groupBy("filial", "produto").agg(
+        F.sum(F.coalesce(F.col("vda_qtd"), F.lit(0)) - F.coalesce(F.col("vda_dev_qtd"), F.lit(0)))
+        .alias("_net")
+    ).select(full_id(F.col("filial")).alias("location_id"), F.col("produto").alias("item"), "_net")
+    pos = at_known_location(positions.distinct(), parties, "filial", cfg).select(
+        idiv(F.col("filial"), 10).alias("store"), F.col("filial").alias("location_id"),
+        F.col("prod").alias("item"), F.col("estqqtd").cast(MONEY).alias("quantity"))
+    avg = F.coalesce(F.col("_net"), F.lit(0)).cast("double") / 31.0
+    return pos.join(sold, ["location_id", "item"], "left").select(
+        "store", "location_id", "item", "quantity", avg.alias("avg_daily_units"),
+        F.when(avg > 0, F.col("quantity").cast("double") / avg).alias("cover_days"),
+    )
+
+
 def till_sales_reconciliation(receipts: DataFrame, receipt_lines: DataFrame,
                               daily_sales: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     """Per (store, day) over the till days: till total vs. aggregate total, and orphan lines.
@@ -242,6 +271,22 @@ FROM ({S.assorted_positions()}) a JOIN parties n ON n.codigo = a.filial // 10 AN
 WHERE a.filial NOT BETWEEN 6000 AND 6999
 """
 
+STOCK_COVER_DAYS_SQL = f"""
+WITH s AS (SELECT {S.full('filial')} AS location_id, produto AS item,
+                  sum(coalesce(vda_qtd, 0) - coalesce(vda_dev_qtd, 0)) AS net
+           FROM (SELECT DISTINCT * FROM daily_sales)
+           WHERE dia BETWEEN {S.d7(S.D - dt.timedelta(days=31))} AND {S.d7(S.D - dt.timedelta(days=1))}
+           GROUP BY 1, 2),
+p AS (SELECT DISTINCT * FROM positions
+      WHERE filial // 10 IN (SELECT codigo FROM parties WHERE tipofilial IN ('L', 'D')))
+SELECT p.filial // 10 AS store, p.filial AS location_id, p.prod AS item,
+       CAST(p.estqqtd AS DECIMAL(18,4)) AS quantity,
+       CAST(coalesce(s.net, 0) AS DOUBLE) / 31.0 AS avg_daily_units,
+       CASE WHEN CAST(coalesce(s.net, 0) AS DOUBLE) / 31.0 > 0
+            THEN CAST(CAST(p.estqqtd AS DECIMAL(18,4)) AS DOUBLE) / (CAST(coalesce(s.net, 0) AS DOUBLE) / 31.0) END AS cover_days
+FROM p LEFT JOIN s ON s.location_id = p.filial AND s.item = p.prod
+"""
+
 TILL_SALES_RECONCILIATION_SQL = """
 WITH days AS (SELECT DISTINCT cap_data AS d FROM receipts),
 t AS (SELECT l.det_filial AS s, l.det_data AS d, sum(coalesce(l.det_total, 0)) AS v
