@@ -408,6 +408,11 @@ def sales_feed_rows(t: Tables, day: dt.date) -> DataFrame:
         facts.sales_pos(t.receipts, t.receipt_lines, t.products, t.positions, t.prices, day))
 
 
+def sales_by_offer(spark: SparkSession, folder: str) -> DataFrame:
+    """Promotional units and value per offer and day over the whole sales feed."""
+    return facts.sales_by_offer(sales_feed_rows(_t(spark, folder), CFG.business_day))
+
+
 def publish_sales_feed(spark: SparkSession, root: str, t: Tables, day: dt.date) -> DataFrame:
     """Publish the sales feed, one batch per sale day, audited per day."""
     return publish.publish(spark, root, "sales", sales_feed_rows(t, day), sales_days(day),

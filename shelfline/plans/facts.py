@@ -169,6 +169,25 @@ def stock_current(positions: DataFrame, products: DataFrame, parties: DataFrame,
     )
 
 
+def sales_by_offer(sales_feed: DataFrame) -> DataFrame:
+    """Promotional sales per ERP offer and sale day, from the published sales rows.
+
+    Only rows the feed marks promotional carry an offer id.  The grouping key
+    is (offer, day), so a campaign that covers a third of all rows is reduced
+    map-side by the partial aggregate before the shuffle; the distinct
+    location count goes through Spark's expand-and-aggregate, which also
+    pre-aggregates per (offer, day, location).
+    """
+    return sales_feed.filter(F.col("offer_id").isNotNull()).groupBy("offer_id", "sale_date").agg(
+        F.count_distinct("location_id").alias("locations"),
+        F.count(F.lit(1)).alias("positions"),
+        F.sum("sales_qty").alias("sales_qty"),
+        F.sum("sales_value").alias("sales_value"),
+        F.sum("return_qty").alias("return_qty"),
+        F.sum("return_value").alias("return_value"),
+    )
+
+
 def stock_cover_days(positions: DataFrame, daily_sales: DataFrame, parties: DataFrame,
                      day: dt.date | None = None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     """Days of stock per position: quantity over the average net units sold per day.
@@ -271,6 +290,15 @@ FROM ({S.assorted_positions()}) a JOIN parties n ON n.codigo = a.filial // 10 AN
 WHERE a.filial NOT BETWEEN 6000 AND 6999
 """
 
+def sales_by_offer_sql(feed_sql: str) -> str:
+    return f"""
+SELECT offer_id, sale_date, count(DISTINCT location_id) AS locations, count(*) AS positions,
+       sum(sales_qty) AS sales_qty, sum(sales_value) AS sales_value,
+       sum(return_qty) AS return_qty, sum(return_value) AS return_value
+FROM ({feed_sql}) WHERE offer_id IS NOT NULL GROUP BY offer_id, sale_date
+"""
+
+
 STOCK_COVER_DAYS_SQL = f"""
 WITH s AS (SELECT {S.full('filial')} AS location_id, produto AS item,
                   sum(coalesce(vda_qtd, 0) - coalesce(vda_dev_qtd, 0)) AS net
@@ -305,3 +333,6 @@ SELECT k.s AS store, CAST(strptime(CAST(k.d + 19000000 AS VARCHAR), '%Y%m%d') AS
        CAST(coalesce(t.v, 0) - coalesce(a.v, 0) AS DECIMAL(18,4)) AS difference, CAST(coalesce(o.n, 0) AS BIGINT) AS orphan_lines
 FROM k LEFT JOIN t ON t.s = k.s AND t.d = k.d LEFT JOIN a ON a.s = k.s AND a.d = k.d LEFT JOIN o ON o.s = k.s AND o.d = k.d
 """
+
+SALES_BY_OFFER_SQL = sales_by_offer_sql(
+    f"SELECT * FROM ({SALES_DAILY_SQL}) UNION ALL SELECT * FROM ({SALES_POS_SQL})")
