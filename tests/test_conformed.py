@@ -27,3 +27,32 @@ def test_round_trip_and_reasons(spark):
             back[tuple(norm(v) for v in r)] += 1
         want = Counter(tuple(norm(v) for v in r) for r in t.daily_sales.distinct().collect())
         assert back == want, where
+
+
+def test_each_check_on_built_rows(spark):
+    from decimal import Decimal
+
+    from shelfline.schemas import TABLES
+
+    # Made-up rows: one good row, one per failing check, a row failing two
+    # checks (the first one wins) and an exact repeat of the good row.
+    m = Decimal("1.0000")
+    sales = spark.createDataFrame([
+        (1240630, 1, 10, m, m, None, None),
+        (1240630, 1, 10, m, m, None, None),
+        (1241345, 1, 10, m, m, None, None),
+        (0, 1, 10, None, None, m, m),
+        (1240630, 1, 99, m, m, None, None),
+        (1240630, 7, 10, m, m, None, None),
+        (1240629, 7, 99, m, None, None, None),
+    ], TABLES["daily_sales"])
+    items = spark.createDataFrame([(10,)], "prod long")
+    stores = spark.createDataFrame([(1,)], "codigo long")
+    checked = conformed.checked_daily_sales(sales, items, stores)
+    got = Counter((r["dia"], r["filial"], r["produto"], r["reason"])
+                  for r in conformed.quarantined(checked).collect())
+    assert got == Counter({(1241345, 1, 10, "bad_date"): 1, (0, 1, 10, "bad_date"): 1,
+                           (1240630, 1, 99, "unknown_item"): 1, (1240630, 7, 10, "unknown_store"): 1,
+                           (1240629, 7, 99, "unknown_item"): 1})
+    good = conformed.conformed(checked).collect()
+    assert [(r["sale_date"].isoformat(), r["store"], r["item"]) for r in good] == [("2024-06-30", 1, 10)]
