@@ -17,8 +17,8 @@ import pyarrow as pa
 #: Bytes of text that are hashed in one go; a longer text is a slice of its own.
 SLICE_BYTES = 1 << 20
 
-_BLANK = np.zeros(256, dtype=bool)
-_BLANK[[0x20, *range(0x09, 0x0E)]] = True
+BLANK = np.zeros(256, dtype=bool)
+BLANK[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 _BYTE_CODE = np.random.default_rng(20240701).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -42,6 +42,16 @@ class WordSlice:
     code: np.ndarray
     bounds: np.ndarray
     text_bounds: np.ndarray
+    sums: np.ndarray
+    inverse: np.ndarray
+
+    def span_codes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """A hash of the bytes from start[i] to end[i]."""
+        return mix((self.sums[end] - self.sums[start]) * self.inverse[start])
+
+    def per_text(self, of_bytes: np.ndarray) -> np.ndarray:
+        """Sums of a value of each byte over each text."""
+        return np.diff(np.concatenate([[0], np.cumsum(of_bytes)])[self.text_bounds])
 
     @property
     def texts(self) -> int:
@@ -87,7 +97,7 @@ def _slice(first: int, data: np.ndarray, text_bounds: np.ndarray,
            powers: tuple[np.ndarray, np.ndarray]) -> WordSlice:
     n = len(data)
     inside = np.zeros(n + 2, dtype=bool)
-    inside[1:-1] = ~_BLANK[data]
+    inside[1:-1] = ~BLANK[data]
     begins = inside[1:] & ~inside[:-1]
     ends = inside[:-1] & ~inside[1:]
     cut = text_bounds[(text_bounds > 0) & (text_bounds < n)]
@@ -99,7 +109,7 @@ def _slice(first: int, data: np.ndarray, text_bounds: np.ndarray,
     sums = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(_BYTE_CODE[data] * power[:n], out=sums[1:])
     code = mix((sums[end] - sums[start]) * inverse[start])
-    return WordSlice(first, data, start, end, code, np.searchsorted(start, text_bounds), text_bounds)
+    return WordSlice(first, data, start, end, code, np.searchsorted(start, text_bounds), text_bounds, sums, inverse)
 
 
 def window_codes(code: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
