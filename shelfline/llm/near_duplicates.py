@@ -27,12 +27,12 @@ PLACES = 64
 #: Independent trees. Two documents just at the threshold share a node of the
 #: second level in one tree with a chance of 0.77, so eight trees miss 1 in 100,000.
 TREES = 8
-#: Levels that are branched before node sizes are looked at, and the deepest level.
-FIRST_LEVEL, LAST_LEVEL = 2, 12
+#: Levels that are branched before node sizes are looked at.
+FIRST_LEVEL = 2
 #: Documents in a node that is compared rather than branched.
 NODE_SIZE = 40
 #: Shingles, and documents, that one task confirms at a time.
-BLOCK_SHINGLES, BLOCK_DOCS = 3_000_000, 1_500
+BLOCK_SHINGLES, BLOCK_DOCS = 1_000_000, 1_500
 
 _RNG = np.random.default_rng(7)
 _FACTOR = _RNG.integers(1, 2**32, PLACES, dtype=np.uint32) | np.uint32(1)
@@ -177,6 +177,8 @@ def _confirm(words: int, percent: int) -> Callable[[pa.Table], pa.Table]:
 def _candidate_links(classes: DataFrame, similarity: float) -> DataFrame:
     """Links (a, b) between documents that share a node of a tree and have similar sketches."""
     sketches = classes.select("doc", "sketch")
+    # Deep enough for documents that share a fifth of their shingles to have gone apart.
+    last_level = FIRST_LEVEL + math.ceil(math.log(max(sketches.count() / NODE_SIZE, 1), 5))
     level, compared, links = FIRST_LEVEL, [], []
     frontier = sketches.mapInArrow(_branches(similarity, FIRST_LEVEL), "doc long, node long")
     while True:
@@ -186,7 +188,7 @@ def _candidate_links(classes: DataFrame, similarity: float) -> DataFrame:
         large = shared.where(F.col("n") > NODE_SIZE)
         if large.isEmpty():
             break
-        if level == LAST_LEVEL:
+        if level == last_level:
             # Documents that agree this deep are nearly all copies: join them through one, and let the full sets decide.
             links.append(large.where("doc != lead").select(F.col("doc").alias("a"), F.col("lead").alias("b")))
             break
@@ -224,7 +226,7 @@ def _confirmed_links(docs: DataFrame, classes: DataFrame, families: DataFrame, w
                   .otherwise(F.struct(F.col("family").alias("x"), F.least("own", "other").cast("long").alias("y"),
                                       F.greatest("own", "other").cast("long").alias("z")))))
     return (placed.select("doc", "family", "group")
-            .join(docs.dropDuplicates(["doc"]), "doc")
+            .join(docs, "doc")
             .groupBy("group").applyInArrow(
                 lambda t: _confirm(words, percent)(t.select(["doc", "family", "text"])), "a long, b long"))
 
