@@ -12,6 +12,7 @@ import os
 import unicodedata
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -67,7 +68,7 @@ class PairMerges:
 
     def merge(self, pieces: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces, and the bounds of each: the lowest-ranked pair of a piece merges until none is left."""
-        size = np.array([len(p) for p in pieces], np.int64)
+        size = np.fromiter(map(len, pieces), np.int64, len(pieces))
         data = np.frombuffer(b"".join(pieces), np.uint8)
         ids = self.inner[data]
         stop = np.cumsum(size)
@@ -97,37 +98,42 @@ class PairMerges:
         order = np.argsort(piece, kind="stable")
         return ids[order], np.searchsorted(piece[order], np.arange(len(pieces) + 1))
 
-    def encode_words(self, words: Sequence[bytes]) -> list[np.ndarray]:
-        """The ids of each word (no ASCII blanks inside)."""
-        out: list[np.ndarray | None] = [None] * len(words)
-        marked = {}
-        for i, word in enumerate(words):
-            if b"<|" in word and any(s.encode() in word for s in self.special):
-                marked[i] = word
-        text = "\n".join("" if i in marked else w.decode() for i, w in enumerate(words))
-        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+    def encode_words(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the words in a row, and how many each has. Words have no ASCII blanks inside."""
+        if not words:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        marked = [i for i, w in enumerate(words) if b"<|" in w and any(s.encode() in w for s in self.special)]
+        if marked:
+            return self._encode_marked(words, marked)
+        text = unicodedata.normalize("NFC", b"\n".join(words).decode()).replace("Σ", "σ").lower()
         found = regex.findall(self.pattern, text)
-        number = {p: k for k, p in enumerate(dict.fromkeys(found))}
-        number.pop("\n", None)
-        number = {p: k for k, p in enumerate(number)}
-        ids, bounds = self.merge([p.encode() for p in number]) if number else (np.zeros(0, np.int64), np.zeros(1, np.int64))
-        own: list[np.ndarray] = []
-        i = 0
-        for p in found:
-            if p == "\n":
-                out[i] = own[0] if len(own) == 1 else np.concatenate([*own, ids[:0]])
-                i, own = i + 1, []
-            else:
-                k = number[p]
-                own.append(ids[bounds[k]:bounds[k + 1]])
-        if words:
-            out[i] = np.concatenate([*own, ids[:0]])
-        split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if marked else None
-        for i, word in marked.items():
-            parts = [p for p in split.split(word.decode()) if p]
-            plain = iter(self.encode_words([p.encode() for p in parts if p not in self.special]))
-            out[i] = np.concatenate([[self.special[p]] if p in self.special else next(plain) for p in parts])
-        return out
+        pieces = list({*found} - {"\n"})
+        number = dict(zip(pieces, range(len(pieces)))) | {"\n": -1}
+        ids, bounds = self.merge([p.encode() for p in pieces])
+        piece = np.fromiter(map(number.__getitem__, found), np.int64, len(found))
+        word = np.cumsum(piece < 0)[piece >= 0]
+        piece = piece[piece >= 0]
+        size = np.diff(bounds)[piece]
+        return take_runs(ids, bounds[piece], size), np.bincount(word, size, len(words)).astype(np.int64)
+
+    def _encode_marked(self, words: Sequence[bytes], marked: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """As encode_words; the marked words hold special tokens, which have ids of their own."""
+        special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
+        parts = {i: [p for p in special.split(words[i].decode()) if p] for i in marked}
+        split = [parts.get(i, [w.decode()]) for i, w in enumerate(words)]
+        flat = [p for own in split for p in own]
+        fixed = np.array([self.special.get(p, -1) for p in flat])
+        ids, size = self.encode_words([b"" if p in self.special else p.encode() for p in flat])
+        ids = np.insert(ids, (np.cumsum(size) - size)[fixed >= 0], fixed[fixed >= 0])
+        size[fixed >= 0] = 1
+        owner = np.repeat(np.arange(len(words)), [len(own) for own in split])
+        return ids, np.bincount(owner, size, len(words)).astype(np.int64)
+
+
+def take_runs(values: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The runs values[start:start + size], one after the other."""
+    until = np.cumsum(size)
+    return values[np.repeat(start - (until - size), size) + np.arange(until[-1] if len(until) else 0)]
 
 
 def _count_words(batches: Batches) -> Batches:
@@ -150,40 +156,37 @@ def build_lexicon(docs: DataFrame, merges: PairMerges, text: str = "text", words
     frequent = (docs.select(F.col(text).cast("string")).mapInArrow(_count_words, "word binary, n long")
                 .groupBy("word").agg(F.sum("n").alias("n"))
                 .orderBy(F.desc("n"), "word").limit(words).toArrow()["word"].to_pylist())
-    ids = merges.encode_words(frequent)
-    return share(docs.sparkSession, "lexicon", compile_lexicon(dict(zip(frequent, ids))))
+    ids, size = merges.encode_words(frequent)
+    return share(docs.sparkSession, "lexicon",
+                 compile_lexicon(dict(zip(frequent, np.split(ids, np.cumsum(size)[:-1])))))
 
 
 def _encode(merges: PairMerges, lexicon_file: str) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         lexicon = Lexicon(SparkFiles.get(lexicon_file))
-        number: dict[bytes, int] = {}  # of the words met so far
-        pool: list[np.ndarray] = []
+        number: dict[bytes, int] = {}  # of the words met so far, whose ids are flat[start:start + size]
         flat = start = size = np.zeros(0, np.int64)
         for batch in batches:
             texts = batch.column(1).cast(pa.large_binary())
             for first in range(0, len(texts), 256):
                 split = [(t or b"").split() for t in texts.slice(first, 256).to_pylist()]
                 if len(number) > REMEMBERED:
-                    number, pool = {}, []
+                    number, flat, start, size = {}, flat[:0], start[:0], size[:0]
                 new = list(set().union(*split) - number.keys())
                 if new:
                     at = lexicon.find(new)
-                    unseen = iter(merges.encode_words([w for w, k in zip(new, at.tolist()) if k < 0]))
+                    known = at >= 0
+                    new = [*compress(new, known), *compress(new, ~known)]
+                    ids, grown = merges.encode_words(new[int(known.sum()):])
+                    held = lexicon.bounds[at[known]], np.diff(lexicon.bounds)[at[known]]
                     number.update(zip(new, range(len(number), len(number) + len(new))))
-                    pool.extend(lexicon.ids_of(k) if k >= 0 else next(unseen) for k in at.tolist())
-                    fresh = pool[len(pool) - len(new):]
-                    grown = np.array([len(p) for p in fresh], np.int64)
-                    if len(pool) == len(new):
-                        flat = size = np.zeros(0, np.int64)
-                    size = np.concatenate([size, grown])
+                    size = np.concatenate([size, held[1], grown])
                     start = np.cumsum(size) - size
-                    flat = np.concatenate([flat, *fresh])
-                words = np.fromiter((number[w] for words in split for w in words), np.int64)
+                    flat = np.concatenate([flat, take_runs(lexicon.ids, *held), ids])
+                words = np.fromiter(map(number.__getitem__, chain.from_iterable(split)), np.int64)
                 length = size[words]
                 until = np.cumsum(length)
-                total = int(until[-1]) if len(until) else 0
-                ids = flat[np.repeat(start[words] - (until - length), length) + np.arange(total)]
+                ids = take_runs(flat, start[words], length)
                 bounds = np.concatenate([[0], until])[np.cumsum([0, *map(len, split)])]
                 yield pa.record_batch([batch.column(0).slice(first, 256),
                                        pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))],

@@ -79,14 +79,14 @@ class Lexicon:
     """A memory-mapped lexicon; workers on one machine share its pages."""
 
     def __init__(self, path: str):
-        data = np.memmap(path, dtype=np.int64, mode="r")
+        data = np.memmap(path, dtype=np.int64, mode="r").view(np.ndarray)
         edges = 6 + np.cumsum([0, *data[:6].tolist()])
         self.keys, self.targets, self.skips, self.final, self.bounds, self.ids = (
             data[a:b] for a, b in zip(edges[:-1], edges[1:]))
 
     def find(self, words: Sequence[bytes]) -> np.ndarray:
         """Each word's number, or -1."""
-        length = np.array([len(w) for w in words], np.int64)
+        length = np.fromiter(map(len, words), np.int64, len(words))
         start = np.cumsum(length) - length
         data = np.frombuffer(b"".join(words), np.uint8)
         state, number = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
@@ -106,6 +106,3 @@ class Lexicon:
         if not len(self.keys):
             known &= length == 0
         return np.where(known, number, -1)
-
-    def ids_of(self, number: int) -> np.ndarray:
-        return self.ids[self.bounds[number]:self.bounds[number + 1]]

@@ -131,7 +131,7 @@ def cut_repeated_passages(docs: DataFrame, window: int = 13, doc_id: str = "doc_
     docs = docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).cast("string").alias("text"))
     halves = _in_earlier(docs.where(F.col("doc").isNotNull()).mapInArrow(_half_runs(window), "doc long, run long"), False)
     full = docs.join(halves, "doc", "left").select("doc", "text", "runs")
-    full = _in_earlier(full.mapInArrow(_full_windows(window), "doc long, run long").checkpoint(), True)
+    full = _in_earlier(full.mapInArrow(_full_windows(window), "doc long, run long"), True)
     return (docs.join(full, "doc", "left").select("doc", "text", "runs")
             .mapInArrow(_cut(window), "doc long, n_words long, n_removed long, text string")
             .withColumnRenamed("doc", doc_id))
