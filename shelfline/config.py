@@ -26,7 +26,7 @@ class Config:
 
     # Check digit: modulo 11 with weights 2, 3, 4, ... from the rightmost digit.
     check_digit_first_weight: int = 2
-    check_digit_max_digits: int = 15
+    check_digit_max_digits: int = 19
 
     # Store id ranges, as full ids (base * 10 + digit), bounds inclusive.
     virtual_low: int = 6000

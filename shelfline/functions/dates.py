@@ -18,9 +18,8 @@ D6_PIVOT = 50
 def d7_to_date(c) -> Column:
     """Decode a d7 integer; 0, null and impossible dates give null."""
     n = _col(c)
-    return F.when((n.isNull()) | (n == 0), F.lit(None).cast("date")).otherwise(
-        F.try_to_date(F.lpad((n + 19000000).cast("string"), 8, "0"), "yyyyMMdd")
-    )
+    # Eight digits exactly, so that a code out of range cannot pass for a date.
+    return F.when(n.between(1, 80991231), F.try_to_date((n + 19000000).cast("string"), "yyyyMMdd"))
 
 
 def date_to_d7(c) -> Column:
@@ -36,7 +35,7 @@ def _d6_yyyymmdd(n: Column) -> Column:
     month = idiv(n, 100) % 100
     yy = n % 100
     year = F.when(yy < D6_PIVOT, yy + 2000).otherwise(yy + 1900)
-    return F.lpad((year * 10000 + month * 100 + day).cast("string"), 8, "0")
+    return F.when(day.between(1, 31), (year * 10000 + month * 100 + day).cast("string"))
 
 
 def d6_to_date(c) -> Column:

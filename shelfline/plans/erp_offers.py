@@ -13,13 +13,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.config import DEFAULT_CONFIG, Config
 from shelfline.functions.codes import full_id, idiv, parse_id
 from shelfline.plans import sql_rules as S
-from shelfline.plans.replenishment import allocate_numbers
+
 from shelfline.schemas import _struct, D, I, L, S as STR, MONEY, UNIT_COST
 
 OFFER_MAP_SCHEMA = _struct(("offer_id", STR), ("erp_offer", L), ("created_on", D))
@@ -49,7 +49,8 @@ def create_offers(offers: DataFrame, day: dt.date, last_number: int = 0,
                   cfg: Config = DEFAULT_CONFIG) -> tuple[DataFrame, int, DataFrame]:
     """The ERP offers to create on `day`, the advanced counter and the new map rows.
 
-    Numbers run from `last_number` + 1 in ascending offer-id text order.  Each
+    Numbers run from `last_number` + 1 in ascending offer-id text order and
+    never start over, as an offer's number stays its key.  Each
     offer's latest (batch_date, seq) row gives its description (first 40
     characters, trimmed), start and end.
     """
@@ -57,8 +58,8 @@ def create_offers(offers: DataFrame, day: dt.date, last_number: int = 0,
     latest = rows.groupBy("offer_id").agg(
         F.max(F.struct("batch_date", "seq", "offer_desc", "offer_start_date", "offer_end_date"))
         .alias("r"))
-    numbers, next_number = allocate_numbers(latest.select("offer_id"), ["offer_id"], last_number + 1,
-                                            cfg.counter_low, cfg.counter_high, column="erp_offer")
+    numbers = latest.select("offer_id", (F.row_number().over(Window.orderBy("offer_id")) + F.lit(last_number))
+                            .alias("erp_offer"))
     out = latest.join(numbers, "offer_id").select(
         F.col("erp_offer").cast("long"), "offer_id",
         F.trim(F.substring(F.col("r.offer_desc"), 1, cfg.offer_description_length)).alias("description"),
@@ -68,7 +69,7 @@ def create_offers(offers: DataFrame, day: dt.date, last_number: int = 0,
     )
     new_map = numbers.select("offer_id", F.col("erp_offer").cast("long"),
                              F.lit(day).alias("created_on"))
-    return out, next_number - 1, new_map
+    return out, last_number + latest.count(), new_map
 
 
 def offer_items(created: DataFrame, approved_prices: DataFrame, positions: DataFrame) -> DataFrame:

@@ -105,7 +105,7 @@ def item_feed(products: DataFrame, positions: DataFrame, day: dt.date | None = N
     return items.select(
         full_id(F.col("prod")).cast("string").alias("item_id"),
         hierarchy_path([F.col("dep"), F.col("sec"), F.col("grp"), F.col("sgrp")]).alias("path"),
-        F.substring(F.trim(F.substring(F.col("dprod"), 10, 1 << 20)), 1, 120).alias("description"),
+        F.substring(F.trim(F.substr("dprod", F.lit(10))), 1, 120).alias("description"),
         trim_blank(F.col("marca")).alias("brand"),
         F.col("forn").cast("string").alias("supplier_id"),
         F.col("cod_saz").cast("string").alias("season"),
@@ -290,7 +290,7 @@ def price_relations_feed(positions: DataFrame, products: DataFrame, parties: Dat
         F.col("perc_propor").alias("_factor"), F.col("use_price_point_sku").alias("_pp"),
     )
     linked = (
-        cfg_links.join(kids, "_c").join(pars, (F.col("_p") == pars["_p"]) & (F.col("_f") == F.col("_pf")))
+        cfg_links.join(kids, "_c").join(pars, (cfg_links["_p"] == pars["_p"]) & (F.col("_f") == F.col("_pf")))
     )
     configured = linked.select(
         virtual_location(F.col("_f"), F.col("_d"), "v84", cfg=cfg).cast("string").alias("location_id"),

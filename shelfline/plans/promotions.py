@@ -293,7 +293,7 @@ def offer_price_calendar(approved_prices: DataFrame, offers: DataFrame, products
           ("approved_price", "n", "run_day", "start_date", "end_date")],
     ).withColumn("prod", idiv(F.col("item_id"), 10)).withColumn(
         "store_base", idiv(F.col("store_id"), 10))
-    items = products.select("prod", F.trim(F.substring("dprod", 10, 1 << 20)).alias("description"),
+    items = products.select("prod", F.trim(F.substr("dprod", F.lit(10))).alias("description"),
                             "ean")
     cost = positions.select(F.col("prod").alias("_cp"), F.col("filial").alias("_cf"), "cm")
     regular = price_in_force_per_probe(best, prices, "run_day", "store_base", "prod")

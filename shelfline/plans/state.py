@@ -127,6 +127,7 @@ def promo_settlement(spark: SparkSession, root: str, t, day: dt.date,
 
 # Replenishment run.
 
+COUNTER_SCHEMA = _struct(("counter", STR), ("value", L))
 INTAKE_STATUS_SCHEMA = _struct(("batch_date", D), ("seq", I), ("row_count", L), ("status", STR))
 
 
@@ -141,11 +142,14 @@ def last_accepted_seq(spark: SparkSession, root: str, day: dt.date) -> int:
 def take_next_order_batch(spark: SparkSession, root: str, order_quantities: DataFrame,
                           products: DataFrame, day: dt.date, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     """Read the batch after the last accepted one, record it as accepted and
-    return its intake rows as written (so the next call reads the batch after)."""
+    return its intake rows as written (so the next call reads the batch after).
+    A batch that has not arrived is not recorded; the next call looks again."""
     from shelfline.plans import replenishment as R
 
     seq = last_accepted_seq(spark, root, day) + 1
     intake = R.load_order_quantities(order_quantities, products, day, seq - 1, cfg)
+    if order_quantities.filter((F.col("batch_date") == F.lit(day)) & (F.col("seq") == seq)).isEmpty():
+        return spark.createDataFrame([], R.INTAKE_SCHEMA)
     written = KeyedTable(spark, root, f"intake/{day.isoformat()}-{seq:03d}", R.INTAKE_SCHEMA
                          ).replace_all(intake)
     status = written.groupBy().agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -163,7 +167,8 @@ def replenishment_orders(spark: SparkSession, root: str, t, day: dt.date, next_n
     picking rows, cross-dock and direct proposal lines and headers, the
     cross-dock store grid and the intake with its processed flags.  The
     intake admits warehouse, cross-dock and direct supply modes; each
-    document takes the rows of its own mode.
+    document takes the rows of its own mode.  Numbers go on from the last run's,
+    and what earlier batches wrote stays.
     """
     from shelfline.plans import replenishment as R
 
@@ -180,24 +185,34 @@ def replenishment_orders(spark: SparkSession, root: str, t, day: dt.date, next_n
     warehouse_rows = mode(*cfg.admitted_supply_modes)
     crossdock_rows = mode(*cfg.crossdock_supply_modes)
     direct_rows = mode(*cfg.direct_supply_modes)
-    numbers, _ = R.allocate_numbers(R.transfer_groups(warehouse_rows, t.products),
-                                    ["warehouse", "store"], next_number, cfg.counter_low,
-                                    cfg.counter_high)
-    lines = KeyedTable(spark, root, "transfer_lines", R.TRANSFER_LINE_SCHEMA).replace_all(
-        R.transfer_order_lines(warehouse_rows, t.products, t.parties, t.positions, numbers))
-    headers = KeyedTable(spark, root, "transfer_headers", R.TRANSFER_HEADER_SCHEMA,
-                         ["store", "order_number"]).merge(R.transfer_order_headers(lines, day, cfg))
-    KeyedTable(spark, root, "transfer_picking", R.PICKING_SCHEMA).replace_all(
-        R.transfer_picking(lines, day, cfg))
-    cd = KeyedTable(spark, root, "crossdock_lines", R.PROPOSAL_LINE_SCHEMA).replace_all(
-        R.proposal_lines(crossdock_rows, t.products, "warehouse", cfg))
-    KeyedTable(spark, root, "crossdock_grid", R.GRID_SCHEMA).replace_all(
-        R.crossdock_grid(crossdock_rows, t.products))
-    dp = KeyedTable(spark, root, "direct_lines", R.PROPOSAL_LINE_SCHEMA).replace_all(
-        R.proposal_lines(direct_rows, t.products, "store", cfg))
+    counters = KeyedTable(spark, root, "counters", COUNTER_SCHEMA, ["counter"])
+    stored = counters.read().filter(F.col("counter") == "transfer_order").first()
+    header_table = KeyedTable(spark, root, "transfer_headers", R.TRANSFER_HEADER_SCHEMA, ["store", "order_number"])
+    numbers, advanced = R.allocate_numbers(R.transfer_groups(warehouse_rows, t.products), ["warehouse", "store"],
+                                           int(stored["value"]) if stored else next_number, cfg.counter_low,
+                                           cfg.counter_high, header_table.read().select("order_number"))
+    numbers = numbers.checkpoint()
+    counters.merge(spark.createDataFrame([("transfer_order", advanced)], COUNTER_SCHEMA))
+    lines = R.transfer_order_lines(warehouse_rows, t.products, t.parties, t.positions, numbers).checkpoint()
+    KeyedTable(spark, root, "transfer_lines", R.TRANSFER_LINE_SCHEMA).replace_keys(lines, ["order_number"])
+    headers = R.transfer_order_headers(lines, day, cfg).checkpoint()
+    header_table.merge(headers)
+    KeyedTable(spark, root, "transfer_picking", R.PICKING_SCHEMA).append(R.transfer_picking(lines, day, cfg))
+
+    def proposals(name: str, rows: DataFrame, destination: str) -> DataFrame:
+        """This batch's proposal lines, numbered after those that the table has of each buyer."""
+        table = KeyedTable(spark, root, name, R.PROPOSAL_LINE_SCHEMA)
+        last = table.read().groupBy("buyer").agg(F.max("control_number").alias("last"))
+        new = R.proposal_lines(rows, t.products, destination, cfg, last).checkpoint()
+        table.append(new)
+        return new
+
+    cd = proposals("crossdock_lines", crossdock_rows, "warehouse")
+    KeyedTable(spark, root, "crossdock_grid", R.GRID_SCHEMA).append(R.crossdock_grid(crossdock_rows, t.products))
+    dp = proposals("direct_lines", direct_rows, "store")
     cd_h = R.proposal_headers(cd, day).withColumn("document", F.lit("crossdock_proposal"))
     dp_h = R.proposal_headers(dp, day).withColumn("document", F.lit("direct_proposal"))
-    KeyedTable(spark, root, "processed", R.PROCESSED_SCHEMA).replace_all(
+    KeyedTable(spark, root, "processed", R.PROCESSED_SCHEMA).append(
         R.mark_processed(intake, t.products, day, cfg))
     tr = headers.select(F.lit("transfer_order").alias("document"),
                         F.col("order_number").alias("number"), F.col("warehouse").alias("origin"),
@@ -210,8 +225,6 @@ def replenishment_orders(spark: SparkSession, root: str, t, day: dt.date, next_n
 
 # Offer import: history, rebates and ERP offer creation.
 
-COUNTER_SCHEMA = _struct(("counter", STR), ("value", L))
-
 
 def offer_import(spark: SparkSession, root: str, t, day: dt.date, excluded=(),
                  cfg: Config = DEFAULT_CONFIG) -> DataFrame:
@@ -232,7 +245,7 @@ def offer_import(spark: SparkSession, root: str, t, day: dt.date, excluded=(),
     created = KeyedTable(spark, root, "erp_offers", E.ERP_OFFER_SCHEMA, ["erp_offer"]).merge(created)
     items = E.offer_items(created.join(new_map.select("offer_id"), "offer_id", "left_semi"),
                           t.approved_prices, t.positions)
-    items = KeyedTable(spark, root, "offer_items", E.OFFER_ITEM_SCHEMA).append(items)
+    items = KeyedTable(spark, root, "offer_items", E.OFFER_ITEM_SCHEMA).replace_keys(items, ["erp_offer"])
     item_list = E.offer_item_list(items)
     KeyedTable(spark, root, "offer_item_list", item_list.schema, ["erp_offer", "item"]).merge(item_list)
     stores = E.offer_stores(items)

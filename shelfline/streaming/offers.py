@@ -26,6 +26,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructType
 
@@ -82,28 +83,53 @@ def fold_ends(current: DataFrame, new: DataFrame) -> DataFrame:
                     F.greatest(F.col("c.last"), F.col("n.last")).alias("last"))
 
 
-def apply_offer_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
-    """Check, record and fold one micro-batch of landed offer rows."""
+def _ends(rows: DataFrame, accepted: DataFrame) -> DataFrame:
+    """What the accepted batches among `rows` say of each offer."""
+    o = rows.join(F.broadcast(accepted), STATUS_KEY, "left_semi").select(
+        *[F.trim(F.col(c)).alias(c) for c in P.OFFER_KEY], "batch_date", "seq", *P.OFFER_PAYLOAD)
+    return P.offer_ends(o, P.OFFER_KEY)
+
+
+def waiting_table(spark: SparkSession, root: str) -> KeyedTable:
+    """Landed rows dated after the last day of the ingest that read them."""
+    return KeyedTable(spark, root, "waiting_offers", TABLES["offers"])
+
+
+def last_day_table(spark: SparkSession, root: str) -> KeyedTable:
+    return KeyedTable(spark, root, "ingest_day", StructType([StructField("last_day", DateType())]))
+
+
+def apply_offer_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int,
+                      last_day: dt.date | None = None) -> None:
+    """Check, record and fold one micro-batch of landed offer rows; those after `last_day` wait."""
     rows = batch.persist()
     try:
+        if last_day is not None:
+            late = F.coalesce(F.col("batch_date") > F.lit(last_day), F.lit(False))
+            waiting = rows.filter(late).select(TABLES["offers"].fieldNames())
+            apply_once(waiting_table(spark, root), batch_id, lambda current: current.unionByName(waiting))
+            rows = rows.filter(~late)
         status = status_table(spark, root)
         seen = status.read()
         checks = check_batches(rows)
         new_ok = checks.filter(F.col("status") == "accepted").join(
             seen.filter(F.col("status") == "accepted"), STATUS_KEY, "left_anti").select(*STATUS_KEY)
-        o = rows.join(F.broadcast(new_ok), STATUS_KEY, "left_semi").select(
-            *[F.trim(F.col(c)).alias(c) for c in P.OFFER_KEY], "batch_date", "seq",
-            *P.OFFER_PAYLOAD)
-        ends = P.offer_ends(o, P.OFFER_KEY)
+        ends = _ends(rows, new_ok)
         apply_once(state_table(spark, root), batch_id, lambda current: fold_ends(current, ends))
         apply_once(status, batch_id, lambda current: upsert(current, checks, STATUS_KEY))
     finally:
-        rows.unpersist()
+        batch.unpersist()
 
 
 def offer_history_of(spark: SparkSession, root: str) -> DataFrame:
-    """The offer history of every batch folded so far."""
-    return P.project_offer_ends(state_table(spark, root).read())
+    """The offer history of every landed batch up to the last day that an ingest was given."""
+    state = state_table(spark, root).read()
+    day = last_day_table(spark, root).read().agg(F.max("last_day")).first()[0]
+    if day is not None:
+        due = waiting_table(spark, root).read().filter(F.col("batch_date") <= F.lit(day)).withColumn("file", F.lit(""))
+        accepted = check_batches(due).filter(F.col("status") == "accepted").select(*STATUS_KEY)
+        state = fold_ends(state, _ends(due, accepted))
+    return P.project_offer_ends(state)
 
 
 def start_offer_ingest(spark: SparkSession, landing: str, root: str, checkpoint: str,
@@ -111,13 +137,14 @@ def start_offer_ingest(spark: SparkSession, landing: str, root: str, checkpoint:
                        files_per_trigger: int | None = None) -> StreamingQuery:
     """Consume every offer file that has landed, and stop; calling again with
     the same `checkpoint` resumes after the last processed file.  Batches
-    dated after `last_day` are left for a later load."""
+    dated after `last_day` are kept aside and count once a later ingest's
+    `last_day` reaches them."""
     reader = spark.readStream.schema(TABLES["offers"])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     rows = reader.parquet(landing).withColumn("file", F.input_file_name())
     if last_day is not None:
-        rows = rows.filter(F.col("batch_date").isNull() | (F.col("batch_date") <= F.lit(last_day)))
+        last_day_table(spark, root).append(spark.createDataFrame([(last_day,)], "last_day date"))
     writer = rows.writeStream.foreachBatch(
-        lambda batch, batch_id: apply_offer_batch(spark, root, batch, batch_id))
+        lambda batch, batch_id: apply_offer_batch(spark, root, batch, batch_id, last_day))
     return run_available(writer, checkpoint)

@@ -11,7 +11,7 @@ from shelfline.operators.merge import replace_keys
 from shelfline.plans import promotions as P
 from shelfline.sources.tables import Tables
 
-from conftest import folder, rows_of_spark
+from table_checks import folder, rows_of_spark
 
 
 def test_events_match_batch_loop(spark):

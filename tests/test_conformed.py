@@ -8,7 +8,7 @@ from collections import Counter
 from shelfline.sources import conformed
 from shelfline.sources.tables import Tables
 
-from conftest import assert_same, duck, folder, norm
+from table_checks import assert_same, duck, folder, norm
 
 
 def test_round_trip_and_reasons(spark):

@@ -13,7 +13,7 @@ import pytest
 from shelfline import jobs
 from shelfline.plans import prices
 
-from conftest import duck, folder, norm, rows_of_spark
+from table_checks import duck, folder, norm, rows_of_spark
 
 FIRST, LAST = dt.date(2024, 6, 1), dt.date(2024, 7, 1)
 

@@ -6,7 +6,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from shelfline.operators.merge import replace_keys, upsert
 
-from conftest import rows_of_spark
+from table_checks import rows_of_spark
 
 SCHEMA = StructType([StructField("k", LongType()), StructField("a", StringType()),
                      StructField("b", StringType())])

@@ -11,7 +11,7 @@ from shelfline.plans import erp_offers as E
 from shelfline.plans import state
 from shelfline.sources.tables import Tables
 
-from conftest import folder, rows_of_spark
+from table_checks import folder, rows_of_spark
 
 
 def test_offer_import_twice(spark):

@@ -13,7 +13,7 @@ from shelfline.config import DEFAULT_CONFIG as CFG
 from shelfline.plans import publish
 from shelfline.sources.tables import Tables
 
-from conftest import folder, rows_of_spark
+from table_checks import folder, rows_of_spark
 
 
 def test_resend_numbers_batches_and_counts_sends(spark):

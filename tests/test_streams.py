@@ -15,7 +15,7 @@ from shelfline.schemas import TABLES
 from shelfline.streaming import offers as O
 from shelfline.streaming import promo as R
 
-from conftest import rows_of_spark
+from table_checks import rows_of_spark
 
 
 def ts(d, h=10):
