@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.llm.words import WordSlice, inside_text, window_codes, word_slices
@@ -38,17 +38,42 @@ def _text_of(s: WordSlice, words: np.ndarray) -> np.ndarray:
     return np.searchsorted(s.bounds, words, side="right") - 1
 
 
+def _rows(doc: np.ndarray, run: np.ndarray, later_only: bool) -> pa.RecordBatch:
+    """(run, doc, spread) of a batch's texts, so that a run that very many documents have doesn't meet in one place.
+
+    Only the smallest document of a run goes on to meet other batches, with
+    spread 0. The others have an earlier one already; their spread sends each
+    elsewhere. Unless later_only, the smallest gets such a row too.
+    """
+    order = np.lexsort([doc, run])
+    doc, run = doc[order], run[order]
+    new_run = np.ones(len(run), dtype=bool)
+    new_run[1:] = run[1:] != run[:-1]
+    new_doc = new_run.copy()
+    new_doc[1:] |= doc[1:] != doc[:-1]
+    first, later = np.flatnonzero(new_run), np.flatnonzero(new_doc & ~new_run)
+    if not later_only:
+        later = np.union1d(later, first[(np.cumsum(new_run) - 1)[later]])
+    row = np.concatenate([first, later])
+    spread = doc[row] % (2**31 - 1) + 1
+    spread[:len(first)] = 0
+    return pa.record_batch([pa.array(run[row].view(np.int64)), pa.array(doc[row]), pa.array(spread.astype(np.int32))],
+                           ["run", "doc", "spread"])
+
+
 def _half_runs(window: int) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
+            docs, runs = [ids[:0]], [np.zeros(0, np.uint64)]
             for s in word_slices(batch.column(1)):
                 at, least = _windows(s, window)
                 text = _text_of(s, at)
                 new = np.ones(len(at), dtype=bool)
                 new[1:] = (least[1:] != least[:-1]) | (text[1:] != text[:-1])
-                yield pa.record_batch([pa.array(ids[s.first + text[new]]), pa.array(least[new].view(np.int64))],
-                                      ["doc", "run"])
+                docs.append(ids[s.first + text[new]])
+                runs.append(least[new])
+            yield _rows(np.concatenate(docs), np.concatenate(runs), later_only=False)
     return run
 
 
@@ -73,11 +98,13 @@ def _full_windows(window: int) -> Callable[[Batches], Batches]:
             if not len(batch):
                 continue
             ids, lists = batch["doc"].to_numpy(), batch["runs"].chunk(0)
+            docs, runs = [ids[:0]], [np.zeros(0, np.uint64)]
             for s in word_slices(batch["text"].chunk(0)):
                 at, least = _windows(s, window)
                 at = at[_found(s, at, least, lists)]
-                yield pa.record_batch([pa.array(ids[s.first + _text_of(s, at)]),
-                                       pa.array(window_codes(s.code, window)[at].view(np.int64))], ["doc", "run"])
+                docs.append(ids[s.first + _text_of(s, at)])
+                runs.append(window_codes(s.code, window)[at] if len(at) else runs[0])
+            yield _rows(np.concatenate(docs), np.concatenate(runs), later_only=True)
     return run
 
 
@@ -109,13 +136,12 @@ def _cut(window: int) -> Callable[[Batches], Batches]:
     return run
 
 
-def _in_earlier(runs: DataFrame, later_only: bool) -> DataFrame:
+def _in_others(rows: DataFrame, later_only: bool) -> DataFrame:
     """For each document, its runs that another document has too, or has with a smaller id."""
-    owners = runs.groupBy("run").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    shared = runs.join(owners, "run")
-    if later_only:
-        shared = shared.where("doc > first")
-    return shared.groupBy("doc").agg(F.collect_set("run").alias("runs"))
+    met = Window.partitionBy("run", "spread")
+    rows = rows.withColumn("first", F.min("doc").over(met)).withColumn("last", F.max("doc").over(met))
+    found = F.col("doc") > F.col("first") if later_only else F.col("last") > F.col("first")
+    return rows.where(found | (F.col("spread") != 0)).groupBy("doc").agg(F.collect_set("run").alias("runs"))
 
 
 def cut_repeated_passages(docs: DataFrame, window: int = 13, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -129,9 +155,10 @@ def cut_repeated_passages(docs: DataFrame, window: int = 13, doc_id: str = "doc_
     columns are ignored. Windows are told apart by 64-bit hashes.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).cast("string").alias("text"))
-    halves = _in_earlier(docs.where(F.col("doc").isNotNull()).mapInArrow(_half_runs(window), "doc long, run long"), False)
+    row = "run long, doc long, spread int"
+    halves = _in_others(docs.where(F.col("doc").isNotNull()).mapInArrow(_half_runs(window), row), later_only=False)
     full = docs.join(halves, "doc", "left").select("doc", "text", "runs")
-    full = _in_earlier(full.mapInArrow(_full_windows(window), "doc long, run long"), True)
+    full = _in_others(full.mapInArrow(_full_windows(window), row), later_only=True)
     return (docs.join(full, "doc", "left").select("doc", "text", "runs")
             .mapInArrow(_cut(window), "doc long, n_words long, n_removed long, text string")
             .withColumnRenamed("doc", doc_id))
