@@ -5,7 +5,8 @@ form a class, of which only the smallest id goes on. Several independent trees
 branch those ids: a node picks one or two places of the documents' MinHash
 sketches and deals its documents out by the values there, so similar documents
 go the same way more often than not. A node of few documents is compared
-exhaustively by sketch; larger nodes branch again. What the trees bring together
+exhaustively by sketch; larger nodes branch again, unless they are one large
+group of near copies, which goes on as it is. What the trees bring together
 is then confirmed on the full shingle sets of the whole texts.
 """
 
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -108,6 +110,14 @@ def _branches(similarity: float, levels: int) -> Callable[[Iterator[pa.RecordBat
     return run
 
 
+def _resemblance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replaces the lead's sketch by the share of places in which a document's sketch agrees with it."""
+    for batch in batches:
+        same = (_sketches(batch["sketch"]) == _sketches(batch["lead_sketch"])).mean(axis=1)
+        yield pa.record_batch([*(batch[c] for c in ("doc", "sketch", "node", "lead")), pa.array(same)],
+                              ["doc", "sketch", "node", "lead", "same"])
+
+
 def _compare_nodes(least: float) -> Callable[[pa.Table], pa.Table]:
     """Links (a, b) that join the documents of each node whose sketches agree in `least` of all places."""
     def run(table: pa.Table) -> pa.Table:
@@ -177,6 +187,7 @@ def _confirm(words: int, percent: int) -> Callable[[pa.Table], pa.Table]:
 def _candidate_links(classes: DataFrame, similarity: float) -> DataFrame:
     """Links (a, b) between documents that share a node of a tree and have similar sketches."""
     sketches = classes.select("doc", "sketch")
+    least = similarity - 5 * math.sqrt(similarity * (1 - similarity) / PLACES)
     # Deep enough for documents that share a fifth of their shingles to have gone apart.
     last_level = FIRST_LEVEL + math.ceil(math.log(max(sketches.count() / NODE_SIZE, 1), 5))
     level, compared, links = FIRST_LEVEL, [], []
@@ -192,18 +203,24 @@ def _candidate_links(classes: DataFrame, similarity: float) -> DataFrame:
             # Documents that agree this deep are nearly all copies: join them through one, and let the full sets decide.
             links.append(large.where("doc != lead").select(F.col("doc").alias("a"), F.col("lead").alias("b")))
             break
-        frontier = (large.select("doc", "node").join(sketches, "doc").select("doc", "sketch", "node")
+        # Where most documents resemble the first one, they are one group of near copies: branching won't part
+        # them, so the whole node is left to the full sets.
+        leads = (large.select("node", F.col("lead").alias("doc")).distinct().join(sketches, "doc")
+                 .select("node", F.col("sketch").alias("lead_sketch")))
+        seen = (large.select("doc", "node", "lead").join(sketches, "doc").join(leads, "node")
+                .mapInArrow(_resemblance, "doc long, sketch binary, node long, lead long, same double").checkpoint())
+        alike = (seen.groupBy("node").agg(F.avg((F.col("same") >= least).cast("int")).alias("share"))
+                 .where("share > 0.5").select("node"))
+        links.append(seen.where("doc != lead").join(alike, "node").select(F.col("doc").alias("a"), F.col("lead").alias("b")))
+        frontier = (seen.join(alike, "node", "left_anti").select("doc", "sketch", "node")
                     .mapInArrow(_branches(similarity, 1), "doc long, node long"))
         level += 1
-    rows = compared[0]
-    for more in compared[1:]:
-        rows = rows.unionByName(more)
+    rows = reduce(DataFrame.unionByName, compared)
     buckets = math.ceil(rows.count() / 50_000) or 1
-    least = similarity - 5 * math.sqrt(similarity * (1 - similarity) / PLACES)
     links.append(rows.join(sketches, "doc")
                  .groupBy(F.pmod(F.xxhash64("node"), F.lit(buckets)).alias("bucket"))
                  .applyInArrow(_compare_nodes(least), "a long, b long"))
-    return links[0] if len(links) == 1 else links[0].unionByName(links[1])
+    return reduce(DataFrame.unionByName, links)
 
 
 def _confirmed_links(docs: DataFrame, classes: DataFrame, families: DataFrame, words: int, percent: int) -> DataFrame:
