@@ -98,8 +98,10 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
 
 def replace_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every target row whose key appears in `source` is replaced by the
-    source rows of that key (any number of them); other rows stay."""
-    gone = target.join(source.select(*keys).distinct(), list(keys), "left_anti")
+    source rows of that key (any number of them); other rows stay.  Null
+    keys match null keys, as in `upsert`."""
+    incoming = source.select(*[F.col(k).alias(f"s_{k}") for k in keys]).distinct()
+    gone = target.join(incoming, [F.col(k).eqNullSafe(F.col(f"s_{k}")) for k in keys], "left_anti")
     return gone.unionByName(source.select(*target.columns))
 
 

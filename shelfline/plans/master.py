@@ -284,18 +284,16 @@ def price_relations_feed(positions: DataFrame, products: DataFrame, parties: Dat
     both = store_exclusion(both, "filial", cfg.excluded_stores, True, False, cfg)
     both = at_known_location(both, parties, "filial", cfg)
     kids = both.select(F.col("prod").alias("_c"), F.col("filial").alias("_f"), F.col("dep").alias("_d"))
-    pars = both.select(F.col("prod").alias("_p"), F.col("filial").alias("_pf"))
+    pars = both.select(F.col("prod").alias("_p"), F.col("filial").alias("_f"))
     cfg_links = links.select(
         idiv(F.col("cod_prod_rms"), 10).alias("_c"), idiv(F.col("cod_propor"), 10).alias("_p"),
         F.col("perc_propor").alias("_factor"), F.col("use_price_point_sku").alias("_pp"),
     )
-    linked = (
-        cfg_links.join(kids, "_c").join(pars, (cfg_links["_p"] == pars["_p"]) & (F.col("_f") == F.col("_pf")))
-    )
+    linked = cfg_links.join(kids, "_c").join(pars, ["_p", "_f"])
     configured = linked.select(
         virtual_location(F.col("_f"), F.col("_d"), "v84", cfg=cfg).cast("string").alias("location_id"),
         full_id(F.col("_c")).cast("string").alias("item_id"),
-        full_id(cfg_links["_p"]).cast("string").alias("parent_item_id"),
+        full_id(F.col("_p")).cast("string").alias("parent_item_id"),
         F.when(F.col("_d") == cfg.pharmacy_department, F.lit("B")).otherwise(F.lit("A"))
         .alias("relation_type"),
         F.col("_factor").cast(MONEY).alias("factor"),

@@ -46,3 +46,8 @@ def test_replace_keys_swaps_every_row_of_incoming_keys(spark):
     source = frame(spark, [(1, "new", "y")])
     got = replace_keys(target, source, ["k"])
     assert rows_of_spark(got) == rows_of_spark(frame(spark, [(1, "new", "y"), (2, "c", "x")]))
+
+
+def test_replace_keys_matches_null_keys(spark):
+    got = replace_keys(frame(spark, TARGET), frame(spark, [(None, "new", "y"), (None, "new", "z")]), ["k"])
+    assert rows_of_spark(got) == rows_of_spark(frame(spark, TARGET[:2] + [(None, "new", "y"), (None, "new", "z")]))
