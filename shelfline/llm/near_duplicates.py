@@ -5,14 +5,16 @@ form a class, of which only the smallest id goes on. Several independent trees
 branch those ids: a node picks one or two places of the documents' MinHash
 sketches and deals its documents out by the values there, so similar documents
 go the same way more often than not. A node of few documents is compared
-exhaustively by sketch; larger nodes branch again. What the trees bring together
-is then confirmed on the full shingle sets of the whole texts.
+exhaustively by sketch. In a larger node all are compared with one of them, the
+lead; those like it stay with it, and the others branch again. What the trees
+bring together is then confirmed on the full shingle sets of the whole texts.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +80,11 @@ def _sketches(column: pa.Array) -> np.ndarray:
     return np.frombuffer(joined, dtype=np.uint32).reshape(-1, PLACES)
 
 
+def sketch_bits(sketches: np.ndarray) -> np.ndarray:
+    """One bit of each place as a 64-bit integer; places that differ have unlike bits half of the time."""
+    return np.packbits((sketches & np.uint32(8)) != 0, axis=1).view(np.int64).ravel()
+
+
 def branch(node: np.ndarray, sketches: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Child nodes: (row, child). A node picks 1 / similarity places on average, at least one."""
     draw = mix(node)
@@ -96,6 +103,7 @@ def _branches(similarity: float, levels: int) -> Callable[[Iterator[pa.RecordBat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc, sketches = batch.column(0).to_numpy(), _sketches(batch.column(1))
+            bits = sketch_bits(sketches)
             if batch.num_columns > 2:
                 row, node = np.arange(len(doc)), batch.column(2).to_numpy().view(np.uint64)
             else:
@@ -104,7 +112,8 @@ def _branches(similarity: float, levels: int) -> Callable[[Iterator[pa.RecordBat
             for _ in range(levels):
                 came, node = branch(node, sketches[row], similarity)
                 row = row[came]
-            yield pa.record_batch([pa.array(doc[row]), pa.array(node.view(np.int64))], ["doc", "node"])
+            yield pa.record_batch([pa.array(doc[row]), pa.array(node.view(np.int64)), pa.array(bits[row])],
+                                  ["doc", "node", "bits"])
     return run
 
 
@@ -179,31 +188,40 @@ def _candidate_links(classes: DataFrame, similarity: float) -> DataFrame:
     sketches = classes.select("doc", "sketch")
     # Deep enough for documents that share a fifth of their shingles to have gone apart.
     last_level = FIRST_LEVEL + math.ceil(math.log(max(sketches.count() / NODE_SIZE, 1), 5))
+    # Unlike bits to expect of two documents just at the threshold, and at most (two deviations above the mean)
+    # of two that are both that close to a third. So whoever is near a document that stays with the lead is linked too.
+    near = PLACES * (1 - similarity) / 2
+    related = 2 * near + 2 * math.sqrt(2 * near * (1 - 2 * near / PLACES))
     level, compared, links = FIRST_LEVEL, [], []
-    frontier = sketches.mapInArrow(_branches(similarity, FIRST_LEVEL), "doc long, node long")
+    branched = "doc long, node long, bits long"
+    frontier = sketches.mapInArrow(_branches(similarity, FIRST_LEVEL), branched)
     while True:
-        sizes = frontier.groupBy("node").agg(F.count("*").alias("n"), F.min("doc").alias("lead")).where("n > 1")
-        shared = frontier.join(sizes, "node").checkpoint()
+        draw = F.xxhash64("doc", "node")
+        sizes = frontier.groupBy("node").agg(F.count("*").alias("n"), F.min_by("doc", draw).alias("lead"),
+                                             F.min_by("bits", draw).alias("lead_bits")).where("n > 1")
+        shared = (frontier.join(sizes, "node")
+                  .withColumn("unlike", F.bit_count(F.col("bits").bitwiseXOR(F.col("lead_bits"))))
+                  .drop("bits", "lead_bits").checkpoint())
         compared.append(shared.where(F.col("n") <= NODE_SIZE).select("node", "doc"))
         large = shared.where(F.col("n") > NODE_SIZE)
         if large.isEmpty():
             break
+        to_lead = large.where("doc != lead").select(F.col("doc").alias("a"), F.col("lead").alias("b"), "unlike")
         if level == last_level:
             # Documents that agree this deep are nearly all copies: join them through one, and let the full sets decide.
-            links.append(large.where("doc != lead").select(F.col("doc").alias("a"), F.col("lead").alias("b")))
+            links.append(to_lead.drop("unlike"))
             break
-        frontier = (large.select("doc", "node").join(sketches, "doc").select("doc", "sketch", "node")
-                    .mapInArrow(_branches(similarity, 1), "doc long, node long"))
+        links.append(to_lead.where(F.col("unlike") <= related).drop("unlike"))
+        frontier = (large.where(F.col("unlike") > near).select("doc", "node").join(sketches, "doc")
+                    .select("doc", "sketch", "node").mapInArrow(_branches(similarity, 1), branched))
         level += 1
-    rows = compared[0]
-    for more in compared[1:]:
-        rows = rows.unionByName(more)
+    rows = reduce(DataFrame.unionByName, compared)
     buckets = math.ceil(rows.count() / 50_000) or 1
     least = similarity - 5 * math.sqrt(similarity * (1 - similarity) / PLACES)
     links.append(rows.join(sketches, "doc")
                  .groupBy(F.pmod(F.xxhash64("node"), F.lit(buckets)).alias("bucket"))
                  .applyInArrow(_compare_nodes(least), "a long, b long"))
-    return links[0] if len(links) == 1 else links[0].unionByName(links[1])
+    return reduce(DataFrame.unionByName, links)
 
 
 def _confirmed_links(docs: DataFrame, classes: DataFrame, families: DataFrame, words: int, percent: int) -> DataFrame:
