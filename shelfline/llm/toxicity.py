@@ -19,8 +19,8 @@ from shelfline.llm.words import BLANK, WordSlice, mix, word_slices
 
 Batches = Iterator[pa.RecordBatch]
 
-#: Labelled texts, at most, of each label that train the model, and their greatest length in characters.
-TRAIN_TEXTS, TRAIN_CHARS = 2_000, 2_500
+#: Labelled texts, at most, of each label that train the model, and their bytes together. Texts of any length are drawn.
+TRAIN_TEXTS, TRAIN_BYTES = 2_000, 3_000_000
 #: Different words that must come before an n-gram's word for it to count; copies of a text add none.
 LEAST_CONTEXTS = 5
 #: Words in a passage, bytes in an n-gram, rows of the embedding table and their width.
@@ -73,27 +73,39 @@ def _bags(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
 
     Passages do not overlap here. Buckets are renumbered to places in the last array.
     """
-    bag, bucket, context, owner, n = [], [], [], [], 0
+    bag, bucket, context, owner, n = [], [], np.zeros(0, np.int64), [], 0
     for s in word_slices(text, lower=True):
         if not len(s.code):
             continue
         of, rows, found, before = passages(s, PASSAGE)
-        bag.append((n + rows).astype(np.int32))
-        bucket.append(found.astype(np.int32))
-        context.append((before >> np.uint64(44)).astype(np.int64) * BUCKETS + found)
+        order = np.argsort(rows, kind="stable")
+        bag.append((n + rows[order]).astype(np.int32))
+        bucket.append(found[order].astype(np.int32))
+        context = np.union1d(context, (before >> np.uint64(44)).astype(np.int64) * BUCKETS + found)
         owner.append(of + s.first)
         n += len(of)
     if not n:
         return (np.zeros(0, np.int64),) * 4
-    seen = np.bincount(np.unique(np.concatenate(context)) % BUCKETS, minlength=BUCKETS)
+    seen = np.bincount(context % BUCKETS, minlength=BUCKETS)
     del context
     common = np.flatnonzero(seen >= min(LEAST_CONTEXTS, len(text) // 20 + 1))
     number = np.full(BUCKETS, -1, np.int32)
     number[common] = np.arange(len(common))
-    bag_rows, buckets = np.concatenate(bag), number[np.concatenate(bucket)]
-    bag_rows, buckets = bag_rows[buckets >= 0], buckets[buckets >= 0]
-    order = np.argsort(bag_rows, kind="stable")
-    return bag_rows[order], buckets[order], np.concatenate(owner), common
+    for i, found in enumerate(bucket):
+        found = number[found]
+        bag[i], bucket[i] = bag[i][found >= 0], found[found >= 0]
+    bag = np.concatenate(bag)
+    return bag, np.concatenate(bucket), np.concatenate(owner), common
+
+
+def _mean_odds(bag: np.ndarray, bucket: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
+    """Damped mean weight of each passage's n-grams, a piece at a time as bincount widens its input."""
+    total, size = np.zeros(n), np.full(n, DAMPING)
+    for k in range(0, len(bag), 1 << 20):
+        part = bag[k:k + (1 << 20)]
+        total += np.bincount(part, weights[bucket[k:k + (1 << 20)]], n)
+        size += np.bincount(part, minlength=n)
+    return total / size
 
 
 #: Neutral n-grams that every passage has besides its own, so that a few words alone weigh less.
@@ -112,8 +124,9 @@ class SubwordSoftmax:
         self.seen = np.full(size, 1e-6, np.float32)
 
     def fit(self, bag: np.ndarray, bucket: np.ndarray, label: np.ndarray, use: np.ndarray, epochs: int) -> None:
-        edges = np.searchsorted(bag, np.arange(len(label) + 1))
+        edges = np.searchsorted(bag, np.arange(len(label) + 1, dtype=bag.dtype))
         use = use[edges[use + 1] > edges[use]]
+        number = np.zeros(len(self.seen), np.int64)
         for _ in range(epochs):
             for chosen in np.array_split(self.random.permutation(use), max(len(use) // 128, 1)):
                 size = edges[chosen + 1] - edges[chosen]
@@ -127,9 +140,12 @@ class SubwordSoftmax:
                 share /= share.sum(axis=1, keepdims=True)
                 share[np.arange(len(chosen)), label[chosen]] -= 1
                 down = np.repeat(share @ self.output.T / (size + DAMPING)[:, None] / len(chosen), size, axis=0)
-                change = np.stack([np.bincount(rows, down[:, k], len(self.seen)) for k in range(WIDTH)], axis=1)
-                self.seen += (change ** 2).mean(axis=1)
-                self.embedding -= 0.3 * change / np.sqrt(self.seen)[:, None]
+                met = np.flatnonzero(np.bincount(rows, minlength=len(self.seen)))
+                number[met] = np.arange(len(met))
+                place = number[rows]
+                change = np.stack([np.bincount(place, down[:, k], len(met)) for k in range(WIDTH)], axis=1)
+                self.seen[met] += (change ** 2).mean(axis=1)
+                self.embedding[met] -= 0.3 * change / np.sqrt(self.seen[met])[:, None]
                 self.output -= 0.1 * mean.T @ share / len(chosen)
                 self.bias -= 0.1 * share.mean(axis=0)
 
@@ -168,8 +184,7 @@ def train(text: pa.Array, label: np.ndarray) -> tuple[np.ndarray, float]:
     model.fit(bag, bucket, of_bag, use, 3)
     for _ in range(2):
         weights, bias = model.weights()
-        size = np.bincount(bag, minlength=len(owner)) + DAMPING
-        odds = np.bincount(bag, weights[bucket], len(owner)) / size
+        odds = _mean_odds(bag, bucket, weights, len(owner))
         middle = np.quantile(odds[of_bag == 0], 0.99) if (of_bag == 0).any() else -np.inf
         best = np.full(len(label), -np.inf)
         np.maximum.at(best, owner, odds)
@@ -177,6 +192,7 @@ def train(text: pa.Array, label: np.ndarray) -> tuple[np.ndarray, float]:
         model.fit(bag, bucket, of_bag, use, 3)
     weights, (known, bias) = np.zeros(BUCKETS, np.float32), model.weights()
     weights[common] = known
+    del bag, bucket
     odds = worst_passage(text, weights, bias)
     clean, toxic = np.sort(odds[label == 0]), np.sort(odds[label == 1])
     if len(clean) and len(toxic):
@@ -197,16 +213,32 @@ def _score(weights: np.ndarray, bias: float) -> Callable[[Batches], Batches]:
     return run
 
 
+#: What a sample is drawn by. Taken before a join, these columns spare the texts its shuffle.
+DRAW = ("if(text is null, null, xxhash64(text)) as draw", "octet_length(text) as size")
+
+
 def toxicity(docs: DataFrame, labelled: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, score, predicted) for each row of `docs`, whole texts; score from 0 to 1, predicted 1 from 0.5 on.
 
-    labelled: text and toxic (1 or 0; null is ignored). A bounded sample of them
-    trains the model: TRAIN_TEXTS of each label, of up to TRAIN_CHARS characters.
+    labelled: text and toxic (1 or 0; null is ignored). A sample of each label,
+    drawn whatever the length of a text, trains the model and sets its limit.
     A null or blank text scores low. Without both labels every score is low.
     """
-    usable = labelled.where(F.col("toxic").isin(0, 1) & (F.length("text") <= TRAIN_CHARS))
-    parts = [usable.where(F.col("toxic") == k).orderBy(F.xxhash64("text"), "text").limit(TRAIN_TEXTS)
-             .select("text", F.col("toxic").cast("int")).toArrow() for k in (0, 1)]
+    return _scored(docs, labelled.selectExpr("text", "toxic", *DRAW), doc_id, text)
+
+
+def _sample(labelled: DataFrame, label: int) -> pa.Table:
+    """Whole texts of a label in the order of `draw`: TRAIN_TEXTS, or as many as TRAIN_BYTES hold, but at least one."""
+    usable = labelled.where((F.col("toxic") == label) & F.col("draw").isNotNull())
+    first = usable.orderBy("draw", "size").limit(TRAIN_TEXTS).select("draw", "size").toArrow()
+    n = max(1, int((np.cumsum(first["size"].to_numpy()) <= TRAIN_BYTES).sum()))
+    last = first["draw"][n - 1].as_py() if len(first) else 0
+    return (usable.where(F.col("draw") <= last).orderBy("draw", "size").limit(n)
+            .select("text", F.col("toxic").cast("int")).toArrow())
+
+
+def _scored(docs: DataFrame, labelled: DataFrame, doc_id: str, text: str) -> DataFrame:
+    parts = [_sample(labelled, k) for k in (0, 1)]
     sample = pa.concat_tables(parts).combine_chunks()
     if all(len(p) for p in parts):
         weights, bias = train(sample["text"].chunk(0), sample["toxic"].to_numpy().astype(np.int64))
@@ -222,5 +254,5 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out).select("doc_id", "toxic")
-    scored = toxicity(docs, docs.select("doc_id", "text").join(labels, "doc_id"))
+    scored = _scored(docs, docs.selectExpr("doc_id", "text", *DRAW).join(labels, "doc_id"), "doc_id", "text")
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")

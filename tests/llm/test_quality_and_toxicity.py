@@ -63,3 +63,20 @@ def test_unseen_misspellings_are_toxic(spark):
     assert not any(got[i].predicted for i in range(140, 144))
     assert toxicity(frame, labelled.where("toxic = 0")).where("predicted = 1").count() == 0
     assert toxicity(frame.limit(0), labelled).count() == 0
+
+
+def test_long_texts_train_the_model(spark):
+    pick = random.Random(9)
+    insult = "grumbleface"  # made up for the test
+
+    def text(toxic: bool) -> str:
+        words = prose(pick, 700).split()
+        for _ in range(6 * toxic):
+            words.insert(pick.randrange(30), insult)
+        return " ".join(words)
+    labelled = spark.createDataFrame([(text(i % 3 == 0), int(i % 3 == 0)) for i in range(300)], "text string, toxic int")
+    assert labelled.where("length(text) <= 2500").count() == 0
+    docs = spark.createDataFrame([(i, text(i < 20), "", "") for i in range(60)], DOCS)
+    got = {r.doc_id: r.predicted for r in toxicity(docs, labelled).collect()}
+    assert sum(got[i] for i in range(20)) >= 18
+    assert sum(got[i] for i in range(20, 60)) <= 2
