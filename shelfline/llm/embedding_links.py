@@ -2,7 +2,8 @@
 
 A bounded sample fits coarse centres and, for what is left after taking a centre
 off, small codebooks for groups of dimensions. Every vector is then put in its
-centre's list with its codes. Each vector searches the lists nearest to it:
+centre's list with its codes. Each vector searches the lists nearest to it, as
+many as a sample of vectors needs to find all its links in the whole table:
 table lookups on the codes give close similarities, and the few pairs that can
 reach the limit are compared exactly.
 """
@@ -23,8 +24,10 @@ Batches = Iterator[pa.RecordBatch]
 
 #: Vectors, at most, that fit the index, and centres at most.
 SAMPLE, CENTRES = 20_000, 2_048
-#: Vectors that a list has on average, lists that each vector searches, and rows of a task's block.
+#: Vectors that a list has on average, lists that each vector searches at least, and rows of a task's block.
 LIST_SIZE, PROBES, BLOCK = 400, 8, 2_048
+#: Vectors compared with all others to see how many lists a search needs.
+QUERIES = 1_000
 #: Dimensions that share a code, and codewords for them.
 GROUP, WORDS = 4, 256
 
@@ -71,12 +74,27 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return out / np.sqrt((out ** 2).sum(axis=1, keepdims=True))
 
 
-def _route(index: Index, width: int) -> Callable[[Batches], Batches]:
+def _depths(index: Index, width: int, queries: np.ndarray, least: float) -> Callable[[Batches], Batches]:
+    """The most lists that a query must search to find all its links among these vectors."""
+    def run(batches: Batches) -> Batches:
+        centres, _ = index
+        half = (centres ** 2).sum(axis=1) / 2
+        rank = np.argsort(np.argsort(half - queries @ centres.T, axis=1, kind="stable"), axis=1)
+        depth = 0
+        for batch in batches:
+            for first in range(0, len(batch), 2048):
+                rows = _matrix(batch.column(0).slice(first, 2048), width)
+                query, row = np.nonzero(queries @ rows.T >= least)
+                depth = max(depth, rank[query, _nearest(rows, centres)[row]].max(initial=-1) + 1)
+        yield pa.record_batch([pa.array([depth], pa.int64())], ["depth"])
+    return run
+
+
+def _route(index: Index, width: int, probes: int) -> Callable[[Batches], Batches]:
     """A row for each list that a vector searches; `home` marks the one that it is in."""
     def run(batches: Batches) -> Batches:
         centres, _ = index
         half = (centres ** 2).sum(axis=1) / 2
-        probes = min(PROBES, len(centres))
         for batch in batches:
             for first in range(0, len(batch), 2048):
                 part = batch.slice(first, 2048)
@@ -114,8 +132,8 @@ def _search(index: Index, width: int, least: float) -> Callable[[pa.Table], pa.T
         codes = _encode(x - centre, books)
         quantised = centre + np.concatenate([b[c] for b, c in zip(books, codes.T)], axis=1)
         error = x - quantised
-        # For a link |x - q| <= reach, so q.error >= x.error - reach |error|; at random directions far less is lost.
-        reach = math.sqrt(2 - 2 * least) * min(1.0, 5 / math.sqrt(width))
+        # For a link |x - q| <= reach, so q.error <= x.error + reach |error|.
+        reach = math.sqrt(2 - 2 * least)
         slack = (x * error).sum(axis=1) + reach * np.sqrt((error ** 2).sum(axis=1))
         close = np.repeat((q @ centre)[:, None], len(x), axis=1)
         for k, book in enumerate(books):
@@ -160,9 +178,14 @@ def embedding_links(vectors: DataFrame, least: float = 0.9, vec_id: str = "vec_i
         return out
     width = GROUP * math.ceil(width / GROUP)
     sample = distinct.orderBy(F.xxhash64("vec"), "vec").limit(SAMPLE).toArrow().combine_chunks()
-    index = fit(_matrix(sample["embedding"].chunk(0), width), min(math.ceil(n / LIST_SIZE), CENTRES))
-
-    routed = distinct.mapInArrow(_route(index, width), "vec long, copies long, embedding array<double>, list long, "
+    sample = _matrix(sample["embedding"].chunk(0), width)
+    index = fit(sample, min(math.ceil(n / LIST_SIZE), CENTRES))
+    probes = lists = len(index[0])
+    if lists > PROBES:
+        depths = distinct.select("embedding").mapInArrow(_depths(index, width, sample[:QUERIES], least), "depth long")
+        probes = max(PROBES, depths.agg(F.max("depth")).first()[0])
+
+    routed = distinct.mapInArrow(_route(index, width, probes), "vec long, copies long, embedding array<double>, list long, "
                                                        "home boolean")
     sizes = routed.groupBy("list").agg(F.ceil(F.sum(F.col("home").cast("int")) / BLOCK).alias("own"),
                                        F.ceil(F.count("*") / BLOCK).alias("others"))

@@ -27,3 +27,14 @@ def test_repeated_ids_and_no_rows(spark):
     got = embedding_links(frame).select("vec_id", "component_id", "kept").collect()
     assert sorted(map(tuple, got)) == [(2, 2, True), (4, 2, False), (4, 2, False)]
     assert embedding_links(frame.limit(0)).count() == 0
+
+
+def test_links_across_many_lists(spark):
+    rows = np.random.default_rng(6).normal(size=(12_000, 8))  # 30 lists without clusters
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    frame = spark.createDataFrame([(i, r, 1, "") for i, r in enumerate(rows.tolist())], SCHEMA)
+    got = {r.vec_id: r.n_links for r in embedding_links(frame).collect()}
+    found = np.array([got[i] for i in range(len(rows))])
+    assert (found <= links).all()
+    assert found.sum() >= 0.9999 * links.sum()
