@@ -2,7 +2,8 @@
 
 All stages but the last return the columns of `documents`. What a stage decides
 takes effect in what it returns: rejected documents and repeated passages are
-gone, and the mix is the order of the rows.
+gone, and the mix is the order of the rows, which the last stage returns as a
+column, since a table that is read again does not keep it.
 """
 
 from __future__ import annotations
@@ -44,9 +45,17 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, and the text that they decode to."""
+    """Token ids of each document, the text that they decode to, and `position`, by which the rows are sorted.
+
+    docs: a table as Spark wrote it. Positions rise in the order in which its
+    rows were written, with gaps between files.
+    """
     tokenizer = bpe_codec.tokenizer_file()
-    return bpe_codec.decode(bpe_codec.encode(docs, tokenizer), tokenizer)
+    part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("long")
+    position = (F.shiftleft(part, 33) + F.col("_metadata.row_index")).alias("position")
+    placed = docs.select(F.struct("doc_id", position).alias("doc"), "text")
+    coded = bpe_codec.decode(bpe_codec.encode(placed, tokenizer, "doc"), tokenizer, "doc")
+    return coded.select("doc.doc_id", "ids", "decoded", "doc.position").orderBy("position")
 
 
 STAGES = [

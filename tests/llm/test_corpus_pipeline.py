@@ -28,3 +28,15 @@ def test_each_decision_takes_effect(spark, tmp_path):
     assert all(r.n_chars == len(r.text) for r in left.values())
     assert len(left) >= 58
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == left.keys()
+
+
+def test_token_ids_keep_the_order_of_several_files(spark, tmp_path):
+    # Later files are larger, and Spark reads large ones first.
+    rows = [(997 * i % 1000, "word " * (1 + i * i // 50), "en", "s", 0) for i in range(200)]
+    frame = spark.createDataFrame(spark.sparkContext.parallelize(rows, 5), SCHEMA)
+    frame.write.parquet(f"{tmp_path}/mixed")
+    assert len(list((tmp_path / "mixed").glob("*.parquet"))) == 5
+    got = corpus_pipeline.encode(spark, spark.read.parquet(f"{tmp_path}/mixed"), str(tmp_path))
+    got.write.parquet(f"{tmp_path}/ids")
+    again = spark.read.parquet(f"{tmp_path}/ids").orderBy("position").collect()
+    assert [r.doc_id for r in got.collect()] == [r.doc_id for r in again] == [r[0] for r in rows]
