@@ -88,6 +88,19 @@ class Config:
     # Promotion settlement look-back, in days.
     settlement_days: int = 7
 
+    # Order documents: look-back of open orders, days before the run day from
+    # which closed orders are sent, and suppliers (full ids) that are left out.
+    open_order_days: int = 30
+    closed_order_days: int = 38
+    blocked_suppliers: tuple[int, ...] = (
+        37923, 37931, 37958, 37966, 506958, 518018, 601942, 630306, 672980)
+    # Goods receipts: invoice operations that are no purchase, further ones
+    # that are no transfer, void states, and the member-returns party.
+    receipt_excluded_operations: tuple[int, ...] = (192, 193)
+    transfer_excluded_operations: tuple[int, ...] = (141, 521, 573, 574)
+    void_invoice_states: tuple[str, ...] = ("8", "9", "E")
+    returns_party: int = 20000
+
     # Number counters: next, low, high.
     counter_low: int = 1
     counter_high: int = 9999999

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.config import DEFAULT_CONFIG as CFG
-from shelfline.plans import (erp_offers, facts, master, price_import, prices, promotions,
+from shelfline.plans import (erp_offers, facts, master, orders, price_import, prices, promotions,
                              publish, replenishment, rules, state)
 from shelfline.sources.tables import Tables
 
@@ -319,6 +319,102 @@ def replenishment_orders(spark: SparkSession, folder: str) -> DataFrame:
                                       _t(spark, folder), CFG.business_day)
 
 
+# Purchase and transfer documents.
+
+def _documents(feed, spark: SparkSession, folder: str) -> DataFrame:
+    """One order feed for D over the raw tables."""
+    t, day = _t(spark, folder), CFG.business_day
+    return feed(t.trade_records, orders.order_items(t.products, t.positions, day), t.parties, day)
+
+
+def po_open_headers(spark: SparkSession, folder: str) -> DataFrame:
+    return _documents(orders.po_open_headers, spark, folder)
+
+
+def po_open_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return _documents(orders.po_open_lines, spark, folder)
+
+
+def po_shipments(spark: SparkSession, folder: str) -> DataFrame:
+    return _documents(orders.po_shipments, spark, folder)
+
+
+def po_closed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return _documents(orders.po_closed_documents, spark, folder)
+
+
+def po_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    return _documents(orders.po_receipts, spark, folder)
+
+
+def transfer_open_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return _documents(orders.transfer_open_documents, spark, folder)
+
+
+def transfer_shipments(spark: SparkSession, folder: str) -> DataFrame:
+    return _documents(orders.transfer_shipments, spark, folder)
+
+
+def transfer_closed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return _documents(orders.transfer_closed_documents, spark, folder)
+
+
+def transfer_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    return _documents(orders.transfer_receipts, spark, folder)
+
+
+def supplier_delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return orders.supplier_delivery_performance(
+        po_closed_documents(spark, folder), po_receipts(spark, folder), _t(spark, folder).parties)
+
+
+def invoice_order_match(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return orders.invoice_order_match(t.trade_records, t.parties, CFG.business_day)
+
+
+def order_documents_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish D's order documents on an empty audit; the audit rows of the run."""
+    return export_order_documents(spark, state.fresh_root(spark, "order-documents"), _t(spark, folder),
+                                  CFG.business_day)
+
+
+def export_order_documents(spark: SparkSession, root: str, t: Tables, day: dt.date) -> DataFrame:
+    """Publish the order documents of `day`, closed orders before the receipts
+    that are filtered on them, and return the audit rows of these feeds.
+
+    Each feed is written and audited before the next begins, so a failure
+    keeps the record of what was sent and none of the feed that failed.  The
+    published items are worked out once and written for all nine feeds.
+    """
+    from pyspark.sql import functions as F
+    from shelfline.operators.merge import KeyedTable
+
+    items = orders.order_items(t.products, t.positions, day)
+    items = KeyedTable(spark, root, "order_items", items.schema).replace_all(items)
+    trade, parties = t.trade_records, t.parties
+
+    def send(feed, *more):
+        return publish.publish(spark, root, feed.__name__, feed(trade, items, parties, day, *more), [day])
+
+    purchases = send(orders.po_closed_documents)
+    for feed in (orders.po_open_headers, orders.po_open_lines, orders.po_shipments):
+        send(feed)
+    send(orders.po_receipts, purchases)
+    transfers = send(orders.transfer_closed_documents)
+    for feed in (orders.transfer_open_documents, orders.transfer_shipments):
+        send(feed)
+    send(orders.transfer_receipts, transfers)
+    return publish.audit_table(spark, root).read().filter(
+        F.col("feed").isin([f.__name__ for f in ORDER_FEEDS])
+    ).select("feed", F.col("sale_date").alias("run_date"), "row_count", "send_count")
+
+
+ORDER_FEEDS = (orders.po_closed_documents, orders.po_open_headers, orders.po_open_lines, orders.po_shipments,
+               orders.po_receipts, orders.transfer_closed_documents, orders.transfer_open_documents,
+               orders.transfer_shipments, orders.transfer_receipts)
+
+
 # ERP offers created from the optimiser's simple offers.
 
 def create_offers(spark: SparkSession, folder: str) -> DataFrame:

@@ -90,7 +90,43 @@ TABLES: dict[str, StructType] = {
         ("supplier_id", S), ("stock_cat", S), ("wh_lead_time", I), ("supplier_lead_time", I),
         ("create_datetime", T),
     ),
+    # The tables below hold several record types; `registro` names a row's type.
+    "trade_records": _struct(
+        ("registro", S),
+        # Open order lines, one snapshot a day: the order book and what logistics has picked up.
+        ("pedido", L), ("foto", I), ("linha", I), ("destino", L), ("origem", L), ("cod_prod", L),
+        ("qtd_ped", MONEY), ("qtd_ent", MONEY), ("emb", MONEY), ("prc_unit", MONEY), ("dtaemi", I),
+        ("dia_ini", I), ("cond_pagto", L),
+        # Closed orders and their lines.
+        ("loja", L), ("forn", L), ("dtaped", I), ("dtaini", I), ("item", L), ("qtdped", MONEY),
+        ("custo", MONEY), ("ipi", MONEY),
+        # Invoices and their lines.
+        ("nro_nota", L), ("oper", L), ("loj_org", L), ("loj_dst", L), ("dta_agenda", I),
+        ("situacao", S), ("nro_pedido", L), ("quanti_un", MONEY), ("base_emb", MONEY),
+        ("prc_emb", MONEY), ("prc_un", MONEY),
+        # Payment terms, invoice operations and ERP offers.
+        ("pgt_codigo", L), ("pgt_prz_medio", MONEY), ("tbc_agenda", L), ("tbc_sentido", S),
+        ("tbc_compra", S), ("ofta_cod_oferta", L), ("ofta_tipo", S), ("ofta_descricao", S),
+        ("ofta_ini_vig", I), ("ofta_fim_vig", I), ("ofta_liberada", S),
+    ),
+    "item_records": _struct(
+        ("registro", S), ("prod", L), ("categoria", I), ("figura", L), ("pis_alq", MONEY),
+        ("cof_alq", MONEY), ("condpgto", L), ("dv", I), ("fv", I), ("pe", I), ("forn", L),
+        ("abs_codigo", L), ("abs_codsim", L), ("abs_tipo", S), ("rece_produto", L),
+        ("rece_componente", L), ("rece_fator", DecimalType(18, 7)), ("tfi_figura", L),
+        ("tfi_origem", S), ("tfi_destino", S), ("tfi_regime", S), ("tfi_tabela", S), ("tfi_cfop", I),
+        ("tfi_inicio", I), ("tfi_aliq", MONEY), ("tfi_reducao", MONEY),
+    ),
+    "store_records": _struct(
+        ("registro", S), ("dia", I), ("filial", L), ("produto", L), ("estq_qtd", MONEY),
+        ("estq_cm", UNIT_COST), ("mta_id", L), ("secao", L), ("grupo", L), ("subgrupo", L),
+        ("mta_vda", MONEY), ("mta_mrg", MONEY), ("loj_codigo", L), ("loj_regime", S),
+    ),
+    "market_records": _struct(
+        ("registro", S), ("codigo_produto", L), ("dia", I), ("origem", I), ("tran_type", S),
+        ("codigo_bandeira", L), ("codigo_concorrente", L), ("preco_concorrente", MONEY),
+        ("promocao", S), ("foto", S), ("pof_cod_oferta", L), ("pof_loja", L), ("pof_cod_item", L),
+        ("pof_preco_ofta", MONEY), ("cod_saz", L), ("descr_saz", S), ("dt_ini_saz", D),
+        ("dt_fim_saz", D), ("dia_pedido", I), ("freq_pedidos", I), ("data_compra", D),
+    ),
 }
-
-# Inbound batch interfaces read as streams: each must match its declared schema.
-BATCH_INTERFACES = ("approved_prices", "offers", "offer_products", "order_quantities")

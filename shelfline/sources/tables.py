@@ -47,6 +47,10 @@ class Tables:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.path(name), name)
 
+    def records(self, table: str, kind: str) -> DataFrame:
+        """The rows of one record type of a table that holds several."""
+        return self.table(table).filter(F.col("registro") == kind)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLES:
             return self.table(name)

@@ -39,6 +39,12 @@ def duck(path: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def build(spark, name: str, rows: list[dict]):
+    """A table with the declared schema from a few rows; columns left out are null."""
+    names = TABLES[name].fieldNames()
+    return spark.createDataFrame([tuple(r.get(c) for c in names) for r in rows], TABLES[name])
+
+
 def norm(v):
     if isinstance(v, (decimal.Decimal, float)):
         return round(float(v), 4) + 0.0
