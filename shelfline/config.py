@@ -58,6 +58,11 @@ class Config:
     # Retail price feed: full store ids dropped from the price table.
     retail_price_dropped_stores: tuple[int, ...] = (5525, 5533)
 
+    # Competitor surveys: first day that counts, and the age from which a
+    # survey that was sent is not sent again.
+    first_survey_day: dt.date = dt.date(2011, 11, 12)
+    survey_resend_days: int = 120
+
     # Sales feed window: D-31 .. D-2 from the aggregate, D-1 from tills.
     sales_days_back: int = 31
     till_transaction_types: tuple[str, ...] = ("1", "5")
@@ -88,6 +93,27 @@ class Config:
     # Promotion settlement look-back, in days.
     settlement_days: int = 7
 
+    # Sourcing: locations (full ids) that supply stores themselves, pickup
+    # stores left out for alternate suppliers, and those left out for all.
+    hub_locations: tuple[int, ...] = (3000, 9016, 9067, 9164, 9229, 9237, 9539)
+    pickup_stores: tuple[int, ...] = (868, 876, 884, 892, 906, 914, 922)
+    unsourced_stores: tuple[int, ...] = (868,)
+    warehouse_lead_time: int = 8
+    default_payment_days: int = 30
+    # Supply modes with purchase dates at every location, and the mode that
+    # has them at warehouses (full ids in the range) only.
+    reviewed_supply_modes: tuple[int, ...] = (10, 11)
+    warehouse_supply_mode: int = 1
+    reviewed_warehouse_low: int = 9000
+    reviewed_warehouse_high: int = 9999
+
+    # Taxes: rule table and operation of a sale, the federal rate of category 0,
+    # and the categories whose items carry their own federal rates.
+    tax_table: str = "T"
+    tax_operation: int = 5102
+    base_federal_rate: float = 9.25
+    itemised_tax_categories: tuple[int, ...] = (5, 7, 8)
+
     # Order documents: look-back of open orders, days before the run day from
     # which closed orders are sent, and suppliers (full ids) that are left out.
     open_order_days: int = 30

@@ -15,8 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.config import DEFAULT_CONFIG as CFG
-from shelfline.plans import (erp_offers, facts, master, orders, price_import, prices, promotions,
-                             publish, replenishment, rules, state)
+from shelfline.plans import (erp_offers, facts, market, master, orders, price_import, prices,
+                             promotions, publish, replenishment, reviews, rules, sourcing, state)
 from shelfline.sources.tables import Tables
 
 
@@ -117,6 +117,74 @@ def price_relations_feed(spark: SparkSession, folder: str) -> DataFrame:
     return master.price_relations_feed(t.positions, t.products, t.parties, CFG.business_day)
 
 
+def seasons_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return master.seasons_feed(_t(spark, folder).market_records)
+
+
+def _published(t: Tables) -> DataFrame:
+    return master.published_items(t.products, t.positions, CFG.business_day)
+
+
+def substitute_override(spark: SparkSession, folder: str) -> DataFrame:
+    """Items selected for feeds under each of the three substitute modes."""
+    t = _t(spark, folder)
+    return sourcing.item_substitutes(t.products, t.positions, t.item_records, CFG.business_day)
+
+
+def sourcing_feed(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return sourcing.sourcing_feed(t.products, t.positions, t.parties, t.item_records, t.trade_records,
+                                  CFG.business_day)
+
+
+def review_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return sourcing.review_calendar(t.products, t.positions, t.parties, t.item_records, t.market_records,
+                                    CFG.business_day, _published(t))
+
+
+def item_components_feed(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return sourcing.item_components_feed(t.item_records, _published(t))
+
+
+def item_store_tax_feed(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return sourcing.item_store_tax_feed(t.products, t.positions, t.parties, t.item_records, t.store_records,
+                                        CFG.business_day)
+
+
+# Competitors and the ERP's own offers.
+
+def competitor_prices_feed(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return market.competitor_prices_feed(t.market_records, _published(t), CFG.business_day)
+
+
+def competitor_price_delta(spark: SparkSession, folder: str) -> DataFrame:
+    """What D sends after a first run on D-1: that run's old surveys are not sent again."""
+    t, root = _t(spark, folder), state.fresh_root(spark, "competitor-prices")
+    for day in (CFG.business_day - dt.timedelta(days=1), CFG.business_day):
+        surveys = market.competitor_prices_feed(t.market_records, _published(t), day)
+        delta = market.send_competitor_prices(spark, root, surveys, day)
+    return delta
+
+
+def competitor_price_position(spark: SparkSession, folder: str) -> DataFrame:
+    return market.competitor_price_position(competitor_prices_feed(spark, folder), price_asof(spark, folder),
+                                            CFG.business_day)
+
+
+def offer_headers_feed(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return market.offer_headers_feed(t.trade_records, t.market_records, _published(t), CFG.business_day)
+
+
+def offer_items_feed(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return market.offer_items_feed(t.trade_records, t.market_records, _published(t), t.parties, CFG.business_day)
+
+
 # Stock and sales feeds.
 
 def sales_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,6 +213,57 @@ def till_sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return facts.till_sales_reconciliation(t.receipts, t.receipt_lines, t.daily_sales)
 
 
+def stock_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock of the days before yesterday that the daily stock table holds."""
+    t, day = _t(spark, folder), CFG.business_day
+    return facts.stock_history(t.store_records, t.positions, t.products, t.parties,
+                               day - dt.timedelta(days=7), day - dt.timedelta(days=2), day)
+
+
+def sales_markdown_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Markdown sales of D-31 to D-1 by recipe component: D-1 from tills, earlier days from the aggregate."""
+    t, day = _t(spark, folder), CFG.business_day
+    past = facts.daily_sales_in_range(t.daily_sales, day - dt.timedelta(days=CFG.sales_days_back),
+                                      day - dt.timedelta(days=2))
+    tills = facts.till_sales_measures(t.receipts, t.receipt_lines, day - dt.timedelta(days=1))
+    return facts.sales_markdown_components(past.unionByName(tills), t.products, t.positions, t.item_records, day)
+
+
+# Reports.
+
+def weekly_budget(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return reviews.weekly_budget(t.products, t.positions, t.parties, t.store_records, CFG.business_day)
+
+
+def budget_attainment(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return reviews.budget_attainment(t.store_records, t.daily_sales, t.products, CFG.business_day)
+
+
+def stock_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return reviews.stock_reconciliation(t.store_records, t.daily_sales, t.trade_records)
+
+
+def shelf_label_changes(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return reviews.shelf_label_changes(t.prices, t.positions, CFG.business_day)
+
+
+def offer_uplift(spark: SparkSession, folder: str) -> DataFrame:
+    t, day = _t(spark, folder), CFG.business_day
+    return reviews.offer_uplift(t.prices, t.daily_sales, day - dt.timedelta(days=31), day - dt.timedelta(days=1))
+
+
+def price_elasticity(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.price_elasticity(_t(spark, folder).daily_sales, dt.date(2024, 5, 31), dt.date(2024, 6, 30))
+
+
+def double_claimed_rebates(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.double_claimed_rebates(sellout_settlement(spark, folder))
+
+
 # Price feeds.
 
 def fixed_prices_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,6 +318,12 @@ def load_offers(spark: SparkSession, folder: str) -> DataFrame:
     return state.load_offers(spark, state.fresh_root(spark, "offers"), t.offers, CFG.business_day)
 
 
+def load_offer_stores(spark: SparkSession, folder: str) -> DataFrame:
+    """The offer-store history after the offer-product batches up to D."""
+    return state.load_offer_stores(spark, state.fresh_root(spark, "offer-stores"),
+                                   _t(spark, folder).offer_products, CFG.business_day)
+
+
 def load_offer_reference_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Campaign events and sub-events after the offer batches up to D."""
     return state.load_offer_reference_batches(spark, state.fresh_root(spark, "events"),

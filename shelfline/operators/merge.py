@@ -28,6 +28,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
 def list_versions(spark: SparkSession, folder: str) -> list[int]:
     """Committed version numbers under `folder` (empty when it does not exist).
 

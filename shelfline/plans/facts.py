@@ -31,10 +31,8 @@ from shelfline.operators.stores import at_known_location, virtual_location
 from shelfline.plans import sql_rules as S
 
 MONEY = "decimal(18,4)"
-SALES_COLUMNS = (
-    "sale_date", "location_id", "item_id", "sales_value", "sales_qty", "return_value",
-    "return_qty", "season", "price_type", "offer_id",
-)
+# Offer id under which sales of items reduced before their expiry are published.
+EXPIRY_OFFER = "VENCIMENTO"
 
 
 def eligible_positions(products: DataFrame, positions: DataFrame, day: dt.date,
@@ -169,6 +167,58 @@ def stock_current(positions: DataFrame, products: DataFrame, parties: DataFrame,
     )
 
 
+def stock_history(store_records: DataFrame, positions: DataFrame, products: DataFrame, parties: DataFrame,
+                  first: dt.date, last: dt.date, day: dt.date | None = None,
+                  cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Stock at the end of each day from `first` to `last`, shaped like `stock_current`.
+
+    Quantity and cost are the day's own; whether an item is published at a
+    location is judged by its position on the run day.
+    """
+    day = day or cfg.business_day
+    stock = store_records.filter(
+        (F.col("registro") == "stock_daily") & F.col("dia").between(date_to_d7_value(first), date_to_d7_value(last)))
+    pos = at_known_location(eligible_positions(products, positions, day, cfg).withColumn(
+        "filial", full_id("_store")), parties, "filial", cfg).filter(
+        ~F.col("filial").between(cfg.virtual_low, cfg.virtual_high)).withColumnRenamed("filial", "_location")
+    rows = stock.join(pos, (F.col("filial") == F.col("_store")) & (F.col("produto") == F.col("_item")))
+    return rows.select(
+        d7_to_date(F.col("dia")).alias("stock_date"),
+        virtual_location("_location", "dep", "v84", cfg=cfg).cast("string").alias("location_id"),
+        full_id("produto").cast("string").alias("item_id"), F.col("estq_qtd").alias("quantity"),
+        F.round(F.col("estq_qtd") * F.col("estq_cm"), 4).cast(MONEY).alias("stock_value"))
+
+
+def sales_markdown_components(measures: DataFrame, products: DataFrame, positions: DataFrame,
+                              item_records: DataFrame, day: dt.date | None = None,
+                              cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Sales of markdown items, given in full to each component of their recipe.
+
+    `measures` is as in `publish_sales`.  An item sold at a reduced price before
+    it expires has its own code; the optimiser needs its sales under the item it
+    was reduced from, as promotion.  The recipe's ratio is not applied.  Sales
+    are summed per item first, so only one row per day, store and item is spread.
+    """
+    day = day or cfg.business_day
+    pos = assortment_store(products, positions, day, cfg, ("type", "line", "active"),
+                           ("dep", "cod_saz", "tp", "marcaprop"))
+    pos = pos.filter((F.col("tp") == cfg.markdown_type) & (F.col("marcaprop") == cfg.markdown_marker)
+                     & ~F.col("filial").between(cfg.virtual_low, cfg.virtual_high))
+    edges = item_records.filter(F.col("registro") == "recipes").select(F.col("rece_produto"), F.col("rece_componente"))
+    parts = pos.select("prod", "filial", "dep", "cod_saz").distinct().join(
+        edges, full_id("prod") == F.col("rece_produto"))
+    sold = measures.withColumns({"_location": full_id("store")})
+    rows = sold.join(parts, (F.col("_location") == F.col("filial")) & (F.col("item") == F.col("prod")))
+    total = [F.round(F.sum(F.coalesce(c, F.lit(0))), 4).cast(MONEY).alias(c)
+             for c in ("sales_value", "sales_qty", "return_value", "return_qty")]
+    return rows.groupBy("sale_date", "filial", "rece_componente").agg(
+        *total, F.max(F.col("cod_saz").cast("string")).alias("season"), F.max("dep").alias("dep")
+    ).select(
+        "sale_date", virtual_location("filial", "dep", "v84", cfg=cfg).cast("string").alias("location_id"),
+        F.col("rece_componente").cast("string").alias("item_id"), "sales_value", "sales_qty", "return_value",
+        "return_qty", "season", F.lit("P").alias("price_type"), F.lit(EXPIRY_OFFER).alias("offer_id"))
+
+
 def sales_by_offer(sales_feed: DataFrame) -> DataFrame:
     """Promotional sales per ERP offer and sale day, from the published sales rows.
 
@@ -290,6 +340,31 @@ FROM ({S.assorted_positions()}) a JOIN parties n ON n.codigo = a.filial // 10 AN
 WHERE a.filial NOT BETWEEN 6000 AND 6999
 """
 
+STOCK_HISTORY_SQL = f"""
+SELECT {S.d7_date('h.dia')} AS stock_date, CAST({S.v84('a.filial', 'a.dep')} AS VARCHAR) AS location_id,
+       CAST({S.full('a.prod')} AS VARCHAR) AS item_id, h.estq_qtd AS quantity, round(h.estq_qtd * h.estq_cm, 4) AS stock_value
+FROM store_records h JOIN ({S.assorted_positions()}) a ON a.prod = h.produto AND a.filial = {S.full('h.filial')}
+JOIN parties n ON n.codigo = h.filial AND n.tipofilial IN ('L', 'D')
+WHERE h.registro = 'stock_daily' AND h.dia BETWEEN {S.d7(S.D - dt.timedelta(days=7))} AND {S.d7(S.D - dt.timedelta(days=2))}
+  AND a.filial NOT BETWEEN 6000 AND 6999
+"""
+
+SALES_MARKDOWN_COMPONENTS_SQL = f"""
+WITH m AS ({S.daily_measures(S.D - dt.timedelta(days=31), S.D - dt.timedelta(days=2))}
+           UNION ALL {S.till_measures(S.D - dt.timedelta(days=1))}),
+p AS (SELECT DISTINCT p.prod, p.filial, i.dep, i.cod_saz FROM positions p JOIN products i ON i.prod = p.prod
+      WHERE i.tp = 3 AND i.marcaprop = '5' AND coalesce(i.linha NOT IN ('82', '94'), false)
+        AND {S.active_test('p.estqqtd', 'p.dt_ult_fat', S.D)} AND p.filial NOT BETWEEN 6000 AND 6999)
+SELECT {S.d7_date('m.dia')} AS sale_date, CAST({S.v84('p.filial', 'max(p.dep)')} AS VARCHAR) AS location_id,
+       CAST(r.rece_componente AS VARCHAR) AS item_id, round(sum(coalesce(m.v, 0)), 4) AS sales_value, round(sum(coalesce(m.q, 0)), 4) AS sales_qty,
+       round(sum(coalesce(m.rv, 0)), 4) AS return_value, round(sum(coalesce(m.rq, 0)), 4) AS return_qty,
+       max(CAST(p.cod_saz AS VARCHAR)) AS season, 'P' AS price_type, 'VENCIMENTO' AS offer_id
+FROM m JOIN p ON p.prod = m.produto AND p.filial = {S.full('m.filial')}
+JOIN item_records r ON r.registro = 'recipes' AND r.rece_produto = {S.full('p.prod')}
+GROUP BY m.dia, p.filial, r.rece_componente
+"""
+
+
 def sales_by_offer_sql(feed_sql: str) -> str:
     return f"""
 SELECT offer_id, sale_date, count(DISTINCT location_id) AS locations, count(*) AS positions,

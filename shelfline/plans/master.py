@@ -117,8 +117,8 @@ def item_feed(products: DataFrame, positions: DataFrame, day: dt.date | None = N
 
 def published_items(products: DataFrame, positions: DataFrame, day: dt.date,
                     cfg: Config = DEFAULT_CONFIG) -> DataFrame:
-    """Base codes of the published items (the item feed's key set)."""
-    return assortment_chain(products, positions, day, cfg).select("prod")
+    """Base code and department of the published items (the item feed's key set)."""
+    return assortment_chain(products, positions, day, cfg, keep_item_columns=True).select("prod", "dep")
 
 
 def item_barcodes_feed(products: DataFrame, positions: DataFrame, day: dt.date | None = None,
@@ -302,13 +302,10 @@ def price_relations_feed(positions: DataFrame, products: DataFrame, parties: Dat
     return configured.unionByName(family)
 
 
-def seasons_feed(seasons: DataFrame) -> DataFrame:
-    """One row per season code: the independent maxima of description, start and end.
-
-    `seasons` has (`cod_saz`, `descr_saz`, `dt_ini_saz`, `dt_fim_saz`).
-    """
-    return seasons.groupBy("cod_saz").agg(
-        trim_blank(F.substring(F.max("descr_saz"), 1, 120)).alias("description"),
+def seasons_feed(market: DataFrame) -> DataFrame:
+    """One row per season code: the independent maxima of description, start and end."""
+    return market.filter(F.col("registro") == "seasons").groupBy("cod_saz").agg(
+        F.max(trim_blank("descr_saz", 120)).alias("description"),
         F.max("dt_ini_saz").alias("start_date"),
         F.max("dt_fim_saz").alias("end_date"),
     ).select(F.col("cod_saz").cast("string").alias("season_id"), "description", "start_date", "end_date")
@@ -329,6 +326,12 @@ SELECT CAST(codigo * 10 + digito AS VARCHAR) AS supplier_id, nullif(trim(nome_fa
 FROM parties WHERE tipofilial NOT IN ('L', 'D')
 """
 
+SEASONS_FEED_SQL = """
+SELECT CAST(cod_saz AS VARCHAR) AS season_id, max(nullif(substr(trim(descr_saz), 1, 120), '')) AS description,
+       max(dt_ini_saz) AS start_date, max(dt_fim_saz) AS end_date
+FROM market_records WHERE registro = 'seasons' GROUP BY cod_saz
+"""
+
 BRANDS_FEED_SQL = f"""
 SELECT trim(marca) AS brand, CASE WHEN max(marcaprop) = 'M' THEN 'Y' ELSE 'N' END AS own_label
 FROM ({S.assorted_items()}) WHERE trim(marca) <> '' GROUP BY trim(marca)

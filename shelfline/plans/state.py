@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shelfline.config import DEFAULT_CONFIG, Config
 from shelfline.operators.merge import KeyedTable
 from shelfline.plans import promotions as P
+from shelfline.plans.reviews import offer_stores_named
 from shelfline.schemas import _struct, D, I, L, S as STR
 from shelfline.session import checkpoint_dir
 
@@ -103,6 +104,20 @@ def load_offer_rebates(spark: SparkSession, root: str, offer_products: DataFrame
                        update_cols=["promo_price", "rebate"])
 
 
+OFFER_STORE_SCHEMA = _struct(("offer_id", STR), ("store_id", L), ("first_batch_date", D))
+
+
+def load_offer_stores(spark: SparkSession, root: str, offer_products: DataFrame, last_day: dt.date) -> DataFrame:
+    """Add the stores that offer batches up to `last_day` name to the offer-store history.
+
+    A pair keeps the first batch that named it, and stays when later batches do
+    not name it any more.
+    """
+    table = KeyedTable(spark, root, "offer_store_history", OFFER_STORE_SCHEMA, ["offer_id", "store_id"])
+    both = table.read().unionByName(offer_stores_named(offer_products, last_day))
+    return table.write(both.groupBy(*table.keys).agg(F.min("first_batch_date").alias("first_batch_date")))
+
+
 def promo_settlement(spark: SparkSession, root: str, t, day: dt.date,
                      cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     """The settlement chain for `day`, each step merged into its own table.
