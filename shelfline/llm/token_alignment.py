@@ -33,7 +33,9 @@ from shelfline.llm.shared_file import share
 Batches = Iterator[pa.RecordBatch]
 
 #: Ends that a piece of the merge holds, bytes of text that are tokenised in one go, and pairs held for the look-up.
-PIECE, SLICE_BYTES, HELD = 128, 1 << 20, 2_000_000
+PIECE, SLICE_BYTES, HELD = 256, 1 << 20, 2_000_000
+#: Bits of a token id; a pair of ids and the number of a text in its batch share 64.
+ID_BITS = 20
 #: Splits a text for the byte-level tokenizer.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -58,26 +60,21 @@ class Tokenizers:
         ranks = {bytes(letters[c] for c in token): k for token, k in model["model"]["vocab"].items() if token not in special}
         self.first = tiktoken.Encoding("byte level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.second = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        self.first_bytes = [b""] * (max(ranks.values()) + 1)
-        for token, k in ranks.items():
-            self.first_bytes[k] = token
         self.second_bytes = [self._piece(k) for k in range(self.second.get_piece_size())]
-        self.sizes = [np.array([len(b) for b in table], np.int64) for table in (self.first_bytes, self.second_bytes)]
+        self.sizes = np.zeros(max(ranks.values()) + 1, np.int64), np.array([len(b) for b in self.second_bytes])
+        self.sizes[0][list(ranks.values())] = [len(token) for token in ranks]
 
     def _piece(self, k: int) -> bytes:
         piece = self.second.id_to_piece(k)
         return bytes([int(piece[3:5], 16)]) if self.second.is_byte(k) else piece.replace("▁", " ").encode()
 
-    def encode(self, text: str) -> tuple[list[int], list[int]]:
-        """Token ids of a blank and the text; none if either tokenizer's tokens do not spell that."""
-        if not text:
-            return [], []
-        first, second = self.first.encode_ordinary(" " + text), self.second.encode(text)
-        whole = b" " + text.encode()
-        for ids, table in ((first, self.first_bytes), (second, self.second_bytes)):
-            if b"".join(map(table.__getitem__, ids)) != whole:
-                return [], []
-        return first, second
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of a blank and the text; none if the pieces do not spell that, as byte-level tokens always do."""
+        if text:
+            pieces = self.second.encode(text)
+            if b"".join(map(self.second_bytes.__getitem__, pieces)) == b" " + text.encode():
+                return np.array(self.first.encode_ordinary(" " + text), np.uint32), np.array(pieces, np.uint32)
+        return np.zeros(0, np.uint32), np.zeros(0, np.uint32)
 
 
 def split_points(a: np.ndarray, b: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
@@ -92,75 +89,81 @@ def split_points(a: np.ndarray, b: np.ndarray, diagonals: np.ndarray) -> np.ndar
     return low
 
 
-def overlaps(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions (i, j) of all tokens that share bytes, in order, from the rising ends of both tokenizers' tokens.
+Positions = tuple[np.ndarray, np.ndarray]
 
-    All pieces of the merge advance together by one end a turn.
+
+def overlaps(a: np.ndarray, b: np.ndarray) -> tuple[Positions, Positions]:
+    """Positions (i, j) of all tokens that share bytes, and of the last tokens of each group.
+
+    Taken from the rising ends of both tokenizers' tokens. All pieces of the merge
+    advance together by one end a turn.
     """
     total = len(a) + len(b)
     start = np.arange(0, total, PIECE)
     i = split_points(a, b, start)
-    j = start - i
-    a, b = np.append(a, np.iinfo(np.int64).max), np.append(b, np.iinfo(np.int64).max)
-    left, right = np.full((PIECE, len(start)), -1), np.full((PIECE, len(start)), -1)
+    # Beyond its last end either list goes on without end, and before the first end of a there is none.
+    far = np.full(PIECE + 1, np.iinfo(np.int64).max)
+    a, b = np.concatenate([[-1], a, far]), np.append(b, far)
+    left, linked = np.empty((PIECE, len(start)), np.int64), np.empty((PIECE, len(start)), bool)
     for turn in range(PIECE):
-        from_a = a[i] <= b[j]
+        end = b[start + turn - i]
+        from_a = a[i + 1] <= end
         # An end of b right after the same end of a closes a group, whose last tokens are paired already.
-        linked = (from_a | (i == 0) | (a[i - 1] != b[j])) & (start + turn < total)
-        left[turn], right[turn] = np.where(linked, i, -1), np.where(linked, j, -1)
-        i, j = np.minimum(i + from_a, len(a) - 1), np.minimum(j + ~from_a, len(b) - 1)
-    left, right = left.T.ravel(), right.T.ravel()
-    return left[left >= 0], right[left >= 0]
+        left[turn], linked[turn] = i, from_a | (a[i] != end)
+        i += from_a
+    left, linked = left.T.ravel()[:total], linked.T.ravel()[:total]
+    right = np.arange(total) - left
+    return (left[linked], right[linked]), (left[~linked] - 1, right[~linked])
 
 
 @dataclass
 class Aligned:
-    """The tokens of some texts, how they are linked, and where each text and group begins."""
+    """The tokens of some texts, where each text begins, which are linked, and the last ones of each group."""
 
-    ids: tuple[np.ndarray, np.ndarray]
-    bounds: tuple[np.ndarray, np.ndarray]
-    links: tuple[np.ndarray, np.ndarray]
+    ids: Positions
+    bounds: Positions
+    links: Positions
+    closing: Positions
     text: np.ndarray
-    groups: tuple[np.ndarray, np.ndarray]
 
-    @property
-    def pairs(self) -> np.ndarray:
-        return self.ids[0][self.links[0]] << 32 | self.ids[1][self.links[1]]
+    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each linked pair of ids once for each text, with the text and how often it holds the pair."""
+        pair = self.ids[0][self.links[0]] << ID_BITS | self.ids[1][self.links[1]]
+        key = np.sort(self.text << 2 * ID_BITS | pair)
+        first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[:len(key)])
+        key = key[first]
+        return key & (1 << 2 * ID_BITS) - 1, key >> 2 * ID_BITS, np.diff(np.append(first, len(pair)))
 
 
-def align(first: pa.Array, second: pa.Array, sizes: list[np.ndarray]) -> Aligned:
+def align(first: pa.Array, second: pa.Array, sizes: tuple[np.ndarray, np.ndarray]) -> Aligned:
     """Align the token lists of a batch of texts, all at once."""
     ids = tuple(c.flatten().to_numpy().astype(np.int64) for c in (first, second))
     bounds = tuple(c.offsets.to_numpy() - c.offsets[0].as_py() for c in (first, second))
     ends = [np.cumsum(size[i]) for size, i in zip(sizes, ids)]
-    i, j = overlaps(*ends)
-    text = np.searchsorted(bounds[0], i, side="right") - 1
-    # A token's group: the number of common ends before its own end.
-    common = np.intersect1d(*ends, assume_unique=True)
-    return Aligned(ids, bounds, (i, j), text, tuple(np.searchsorted(common, e) for e in ends))
+    links, closing = overlaps(*ends)
+    return Aligned(ids, bounds, links, closing, np.searchsorted(bounds[0], links[0], side="right") - 1)
 
 
 def group_texts(aligned: Aligned) -> Iterator[tuple[int, bytes]]:
     """Number of groups of each text, and its groups as `a1,a2|b1;a3|b2,b3`."""
-    (a, b), (in_a, in_b) = aligned.ids, aligned.groups
-    last = [np.append(g[1:] != g[:-1], True) if len(g) else np.zeros(0, bool) for g in (in_a, in_b)]
-    before_b = np.searchsorted(in_a, in_b, side="right") + np.arange(len(b))
-    before_a = np.searchsorted(in_b, in_a, side="left") + np.arange(len(a))
-    token, mark = np.zeros(len(a) + len(b), np.int64), np.zeros(len(a) + len(b), np.int64)
-    token[before_a], mark[before_a] = a, np.where(last[0], 1, 0)
-    token[before_b], mark[before_b] = b, np.where(last[1], 2, 0)
-    words = _numbers()
-    parts = [words[m][t] for m, t in zip(mark.tolist(), token.tolist())]
-    bounds = (aligned.bounds[0] + aligned.bounds[1]).tolist()
-    closed = np.append(0, np.cumsum(mark == 2))[bounds]
-    for k, n in enumerate(np.diff(closed).tolist()):
-        yield n, b"".join(parts[bounds[k]:bounds[k + 1]])[:-1]
+    (a, b), (last_a, last_b) = aligned.ids, aligned.closing
+    numbers = _numbers(int(max(a.max(initial=0), b.max(initial=0))).bit_length())
+    part = np.empty(len(a) + len(b), numbers.dtype)
+    # Within each group the first side stands before the second.
+    at_a = np.arange(len(a)) + np.repeat(np.append(0, last_b + 1)[:-1], np.diff(last_a, prepend=-1))
+    at_b = np.arange(len(b)) + np.repeat(last_a + 1, np.diff(last_b, prepend=-1))
+    part[at_a], part[at_b] = numbers[0, a], numbers[0, b]
+    part[at_a[last_a]], part[at_b[last_b]] = numbers[1, a[last_a]], numbers[2, b[last_b]]
+    bounds = aligned.bounds[0] + aligned.bounds[1]
+    groups = np.diff(np.searchsorted(last_a, aligned.bounds[0]))
+    for k, n in enumerate(groups.tolist()):
+        yield n, part[bounds[k]:bounds[k + 1]].tobytes().translate(None, b"\0")[:-1]
 
 
 @functools.cache
-def _numbers() -> tuple[list[bytes], ...]:
-    """Every id with the sign that follows it inside, between and after the two sides of a group."""
-    return tuple([b"%d%s" % (k, sign) for k in range(1 << 17)] for sign in (b",", b"|", b";"))
+def _numbers(bits: int) -> np.ndarray:
+    """Every id with the sign that follows it inside, between and after the two sides of a group; zero bytes fill the room."""
+    return np.array([[b"%d%s" % (k, sign) for k in range(1 << bits)] for sign in (b",", b"|", b";")])
 
 
 def _slices(batches: Batches, column: int, most: int) -> Batches:
@@ -190,17 +193,18 @@ def _encode(files: tuple[str, str]) -> Callable[[Batches], Batches]:
         tokenizers = _open_tokenizers(*files)
         for part in _slices(batches, 1, SLICE_BYTES):
             ids = [tokenizers.encode(text) for text in part.column(1).to_pylist()]
-            yield pa.record_batch([part.column(0), *(pa.array(side, pa.list_(pa.int32())) for side in zip(*ids))], ["doc", "a", "b"])
+            lists = [pa.ListArray.from_arrays(np.cumsum([0, *map(len, side)], dtype=np.int32), np.concatenate(side).astype(np.int32))
+                     for side in zip(*ids)]
+            yield pa.record_batch([part.column(0), *lists], ["doc", "a", "b"])
     return run
 
 
-def _count_pairs(sizes: list[np.ndarray]) -> Callable[[Batches], Batches]:
+def _count_pairs(sizes: tuple[np.ndarray, np.ndarray]) -> Callable[[Batches], Batches]:
     """Linked pairs and how many of these texts hold them."""
     def run(batches: Batches) -> Batches:
         held, size = [], 0
         for part in _slices(batches, 0, SLICE_BYTES):
-            aligned = align(part.column(0), part.column(1), sizes)
-            held.append(_per_text(aligned.pairs, aligned.text)[0])
+            held.append(align(part.column(0), part.column(1), sizes).pairs()[0])
             size += len(held[-1])
             if size > 1 << 22:
                 yield _counted(held)
@@ -209,14 +213,6 @@ def _count_pairs(sizes: list[np.ndarray]) -> Callable[[Batches], Batches]:
     return run
 
 
-def _per_text(pairs: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each pair once for each text, with the text and how often it holds the pair."""
-    order = np.lexsort((pairs, text))
-    pairs, text = pairs[order], text[order]
-    first = np.flatnonzero(np.append(True, (pairs[1:] != pairs[:-1]) | (text[1:] != text[:-1]))[:len(pairs)])
-    return pairs[first], text[first], np.diff(np.append(first, len(pairs)))
-
-
 def _counted(pairs: list[np.ndarray]) -> pa.RecordBatch:
     pair, n = np.unique(np.concatenate([*pairs, np.zeros(0, np.int64)]), return_counts=True)
     return pa.record_batch([pa.array(pair), pa.array(n)], ["pair", "docs"])
@@ -228,23 +224,22 @@ def _frequent(name: str) -> np.ndarray:
     return np.load(SparkFiles.get(name), mmap_mode="r")
 
 
-def _look_up(sizes: list[np.ndarray], frequent: str) -> Callable[[Batches], Batches]:
+def _look_up(sizes: tuple[np.ndarray, np.ndarray], frequent: str) -> Callable[[Batches], Batches]:
     """A row for each text with what the frequent pairs give, and one for each of its other pairs."""
     def run(batches: Batches) -> Batches:
         pairs, values = _frequent(frequent)
         for part in _slices(batches, 2, SLICE_BYTES):
             aligned = align(part.column(2), part.column(3), sizes)
-            n, pair, text = len(part), aligned.pairs, aligned.text
+            n, (pair, text, times) = len(part), aligned.pairs()
             at = np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)
             found = pairs[at] == pair
             value = np.where(found, values[at], 0)
-            total = lambda what: np.bincount(text, what, n).astype(np.int64)
+            total = lambda what: np.bincount(text, what * times, n).astype(np.int64)
             groups, spelled = zip(*group_texts(aligned))
             yield _result(row=part.column(0), doc=part.column(1), n_a=np.diff(aligned.bounds[0]), n_b=np.diff(aligned.bounds[1]),
-                          n_groups=groups, n_links=np.bincount(text, minlength=n), n_best=total(value & 1), count_sum=total(value >> 1),
+                          n_groups=groups, n_links=np.bincount(text, times, n).astype(np.int64), n_best=total(value & 1), count_sum=total(value >> 1),
                           groups_sha256=[hashlib.sha256(s).hexdigest() if s else "" for s in spelled])
-            pair, text, times = _per_text(pair[~found], text[~found])
-            yield _result(row=part.column(0).take(pa.array(text)), pair=pair, times=times)
+            yield _result(row=part.column(0).take(pa.array(text[~found])), pair=pair[~found], times=times[~found])
     return run
 
 
@@ -296,7 +291,7 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, doc_id: str = "d
     counts = (encoded.select("a", "b").mapInArrow(_count_pairs(sizes), "pair long, docs long")
               .groupBy("pair").agg(F.sum("docs").alias("docs")))
     # The last bit of a pair's value tells whether its count is the highest of its first id.
-    highest = F.max("docs").over(Window.partitionBy(F.shiftright("pair", 32)))
+    highest = F.max("docs").over(Window.partitionBy(F.shiftright("pair", ID_BITS)))
     counts = counts.select("pair", (F.col("docs") * 2 + (F.col("docs") == highest).cast("long")).alias("value")).checkpoint()
     frequent = share(spark, "pairs", _held_pairs(counts))
 

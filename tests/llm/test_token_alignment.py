@@ -75,4 +75,6 @@ def test_pieces_of_the_merge_fit_together(monkeypatch, piece):
         a, b = (np.append(np.sort(random.choice(60, random.integers(0, 30), replace=False)), 60) for _ in "ab")
         spans = [list(zip(np.append(-1, e[:-1]), e)) for e in (a, b)]
         want = [(i, j) for i, (s, e) in enumerate(spans[0]) for j, (t, f) in enumerate(spans[1]) if s < f and t < e]
-        assert sorted(zip(*(x.tolist() for x in T.overlaps(a, b)))) == want
+        links, closing = T.overlaps(a, b)
+        assert list(zip(*(x.tolist() for x in links))) == want
+        assert a[closing[0]].tolist() == b[closing[1]].tolist() == sorted({*a.tolist()} & {*b.tolist()})
