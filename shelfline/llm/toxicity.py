@@ -227,25 +227,33 @@ def toxicity(docs: DataFrame, labelled: DataFrame, doc_id: str = "doc_id", text:
     return _scored(docs, labelled.selectExpr("text", "toxic", *DRAW), doc_id, text)
 
 
-def _sample(labelled: DataFrame, label: int) -> pa.Table:
+def _sample(labelled: DataFrame, label: int) -> DataFrame:
     """Whole texts of a label in the order of `draw`: TRAIN_TEXTS, or as many as TRAIN_BYTES hold, but at least one."""
     usable = labelled.where((F.col("toxic") == label) & F.col("draw").isNotNull())
     first = usable.orderBy("draw", "size").limit(TRAIN_TEXTS).select("draw", "size").toArrow()
     n = max(1, int((np.cumsum(first["size"].to_numpy()) <= TRAIN_BYTES).sum()))
     last = first["draw"][n - 1].as_py() if len(first) else 0
     return (usable.where(F.col("draw") <= last).orderBy("draw", "size").limit(n)
-            .select("text", F.col("toxic").cast("int")).toArrow())
+            .select("text", F.col("toxic").cast("int")))
+
+
+def _train(batches: Batches) -> Batches:
+    """The model of a sample, as bytes and a bias; without both labels it scores all texts low."""
+    sample = pa.Table.from_batches(batches, pa.schema([("text", pa.string()), ("toxic", pa.int32())]))
+    label = sample["toxic"].to_numpy().astype(np.int64)
+    weights, bias = np.zeros(BUCKETS, np.float32), -4.0
+    if len(np.unique(label)) == 2:
+        weights, bias = train(sample["text"].combine_chunks(), label)
+    yield pa.record_batch([pa.array([weights.astype(np.float32).tobytes()]), pa.array([float(bias)])], ["weights", "bias"])
 
 
 def _scored(docs: DataFrame, labelled: DataFrame, doc_id: str, text: str) -> DataFrame:
-    parts = [_sample(labelled, k) for k in (0, 1)]
-    sample = pa.concat_tables(parts).combine_chunks()
-    if all(len(p) for p in parts):
-        weights, bias = train(sample["text"].chunk(0), sample["toxic"].to_numpy().astype(np.int64))
-    else:
-        weights, bias = np.zeros(BUCKETS, np.float32), -4.0
+    # The sample's size is bounded, so that one task can train on it.
+    sample = _sample(labelled, 0).unionByName(_sample(labelled, 1)).coalesce(1)
+    model = sample.mapInArrow(_train, "weights binary, bias double").first()
+    weights = np.frombuffer(model["weights"], np.float32)
     return (docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).cast("string").alias("text"))
-            .mapInArrow(_score(weights, bias), "doc long, score double")
+            .mapInArrow(_score(weights, model["bias"]), "doc long, score double")
             .select(F.col("doc").alias(doc_id), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
 
 
