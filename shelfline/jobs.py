@@ -13,8 +13,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shelfline.config import DEFAULT_CONFIG as CFG
+from shelfline.operators.merge import KeyedTable
 from shelfline.plans import (erp_offers, facts, market, master, orders, price_import, prices,
                              promotions, publish, replenishment, reviews, rules, sourcing, state)
 from shelfline.sources.tables import Tables
@@ -27,8 +29,11 @@ def _t(spark: SparkSession, folder: str) -> Tables:
 # Shared rules as table jobs.
 
 def normalize_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Checked keys of all parties and items; those with a wrong digit are set aside in a table too."""
     t = _t(spark, folder)
-    return rules.normalize_keys(t.parties, t.products)
+    keys = rules.normalize_keys(t.parties, t.products)
+    KeyedTable(spark, state.fresh_root(spark, "keys"), "wrong_digits", keys.schema).replace_all(rules.wrong_digits(keys))
+    return keys
 
 
 def normalize_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -350,7 +355,9 @@ def offer_price_calendar_backfill(spark: SparkSession, folder: str) -> DataFrame
 
 
 def promo_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return promotions.promo_sales(_t(spark, folder).discount_log, CFG.business_day)
+    """D's promotional sales, merged into a fresh table."""
+    return state.merge_promo_sales(spark, state.fresh_root(spark, "promo-sales"), _t(spark, folder).discount_log,
+                                   CFG.business_day)
 
 
 def promo_sales_replay(spark: SparkSession, folder: str) -> DataFrame:
@@ -360,13 +367,14 @@ def promo_sales_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sellout_settlement(spark: SparkSession, folder: str) -> DataFrame:
+    """The rebates owed as of D, merged into a fresh settlement table."""
     t = _t(spark, folder)
     day = CFG.business_day
     cal = promotions.offer_price_calendar(t.approved_prices, t.offers, t.products, t.positions,
                                           t.prices, day - dt.timedelta(days=8),
                                           day - dt.timedelta(days=1))
-    sales = promotions.promo_sales(t.discount_log, day)
-    return promotions.sellout_settlement(cal, sales, t.offer_products, t.products, t.parties, day)
+    return state.settle_sellout(spark, state.fresh_root(spark, "settlement"), cal,
+                                promotions.promo_sales(t.discount_log, day), t, day)
 
 
 def promo_settlement(spark: SparkSession, folder: str) -> DataFrame:
@@ -408,11 +416,14 @@ def allocate_numbers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def transfer_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return _transfer_lines(_t(spark, folder))
+    """Transfer order lines of the next batch, written with their headers under a fresh folder."""
+    return state.write_transfer_orders(spark, state.fresh_root(spark, "transfers"), _transfer_lines(_t(spark, folder)),
+                                       CFG.business_day, 1)[0]
 
 
 def transfer_order_headers(spark: SparkSession, folder: str) -> DataFrame:
-    return replenishment.transfer_order_headers(_transfer_lines(_t(spark, folder)), CFG.business_day)
+    return state.write_transfer_orders(spark, state.fresh_root(spark, "transfers"), _transfer_lines(_t(spark, folder)),
+                                       CFG.business_day, 1)[1]
 
 
 def transfer_picking(spark: SparkSession, folder: str) -> DataFrame:
@@ -513,7 +524,6 @@ def export_order_documents(spark: SparkSession, root: str, t: Tables, day: dt.da
     published items are worked out once and written for all nine feeds.
     """
     from pyspark.sql import functions as F
-    from shelfline.operators.merge import KeyedTable
 
     items = orders.order_items(t.products, t.positions, day)
     items = KeyedTable(spark, root, "order_items", items.schema).replace_all(items)
@@ -543,18 +553,23 @@ ORDER_FEEDS = (orders.po_closed_documents, orders.po_open_headers, orders.po_ope
 # ERP offers created from the optimiser's simple offers.
 
 def create_offers(spark: SparkSession, folder: str) -> DataFrame:
-    offers, _, _ = erp_offers.create_offers(_t(spark, folder).offers, CFG.business_day)
-    return offers
+    """ERP offers created on D under a fresh folder, with their items, item list and stores."""
+    return state.create_erp_offers(spark, state.fresh_root(spark, "erp-offers"), _t(spark, folder), CFG.business_day)
+
+
+def _written_with_offers(spark: SparkSession, folder: str, name: str, columns: StructType) -> DataFrame:
+    """A table that creating D's ERP offers writes beside them."""
+    root = state.fresh_root(spark, "erp-offers")
+    state.create_erp_offers(spark, root, _t(spark, folder), CFG.business_day)
+    return KeyedTable(spark, root, name, columns).read()
 
 
 def offer_items(spark: SparkSession, folder: str) -> DataFrame:
-    t = _t(spark, folder)
-    offers, _, _ = erp_offers.create_offers(t.offers, CFG.business_day)
-    return erp_offers.offer_items(offers, t.approved_prices, t.positions)
+    return _written_with_offers(spark, folder, "offer_items", erp_offers.OFFER_ITEM_SCHEMA)
 
 
 def offer_stores(spark: SparkSession, folder: str) -> DataFrame:
-    return erp_offers.offer_stores(offer_items(spark, folder))
+    return _written_with_offers(spark, folder, "offer_stores", erp_offers.OFFER_STORE_SCHEMA)
 
 
 def offer_import(spark: SparkSession, folder: str) -> DataFrame:
@@ -729,7 +744,6 @@ def full_dispatch(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_conformed(spark: SparkSession, folder: str) -> DataFrame:
     """The daily sales aggregate conformed; failing rows go to a quarantine table."""
-    from shelfline.operators.merge import KeyedTable
     from shelfline.sources import conformed
 
     t = _t(spark, folder)

@@ -15,11 +15,12 @@ old for the rest).  Nothing goes through the driver.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 
 def _fs(spark: SparkSession, path: str):
@@ -160,3 +161,32 @@ class KeyedTable:
 
     def append(self, source: DataFrame) -> DataFrame:
         return self.write(self.read().unionByName(source.select(*self.schema.fieldNames())))
+
+
+class BatchTable:
+    """Rows that each belong to one numbered batch of a day, kept in a partition per batch.
+
+    Writing a batch again replaces its own rows and leaves the other batches'
+    files alone, so a run that failed halfway can be repeated as it is.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str, schema: StructType):
+        self.spark, self.folder = spark, f"{root.rstrip('/')}/{name}"
+        self.columns = schema.fieldNames()
+        self.schema = StructType([*schema.fields, StructField("batch_date", DateType()), StructField("seq", IntegerType())])
+
+    def read(self) -> DataFrame:
+        """All batches, with their `batch_date` and `seq`."""
+        if not path_exists(self.spark, self.folder):
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.folder)
+
+    def others(self, day: dt.date, seq: int) -> DataFrame:
+        """The rows of all batches but this one."""
+        return self.read().filter((F.col("batch_date") != F.lit(day)) | (F.col("seq") != seq))
+
+    def write(self, rows: DataFrame, day: dt.date, seq: int) -> DataFrame:
+        """Write the batch and return its rows as read back."""
+        typed = [F.col(c).cast(self.schema[c].dataType).alias(c) for c in self.columns]
+        rows.select(*typed).write.mode("overwrite").parquet(f"{self.folder}/batch_date={day.isoformat()}/seq={seq}")
+        return self.read().filter((F.col("batch_date") == F.lit(day)) & (F.col("seq") == seq)).select(*self.columns)

@@ -3,9 +3,8 @@
 Every simple offer loaded on or after the run day that has no ERP number
 yet gets the next numbers of the offer counter, in offer-id order.  Its
 stores and items come from the approved prices that carry the offer id.
-The set of new offers of one day is bounded by the offer catalogue, not by
-the sales volume, so ranking it in one window is cheap; everything that
-grows with the data (approved prices, positions) is joined by key.
+Offers are numbered in ranges of their id, and approved prices and positions
+are joined by key, so no step gathers all rows.
 """
 
 from __future__ import annotations
@@ -29,6 +28,7 @@ ERP_OFFER_SCHEMA = _struct(
 )
 OFFER_ITEM_SCHEMA = _struct(("erp_offer", L), ("store", L), ("item", L), ("offer_price", MONEY),
                             ("cost", UNIT_COST))
+OFFER_STORE_SCHEMA = _struct(("erp_offer", L), ("store", L))
 
 
 def new_simple_offers(offers: DataFrame, day: dt.date, excluded: Sequence[str] = (),
@@ -51,25 +51,38 @@ def create_offers(offers: DataFrame, day: dt.date, last_number: int = 0,
 
     Numbers run from `last_number` + 1 in ascending offer-id text order and
     never start over, as an offer's number stays its key.  Each
-    offer's latest (batch_date, seq) row gives its description (first 40
-    characters, trimmed), start and end.
+    offer's latest (batch_date, seq) row, then the one that ends last, gives its
+    description (first 40 characters, trimmed), start and end.
     """
     rows = new_simple_offers(offers, day, excluded, created, cfg)
     latest = rows.groupBy("offer_id").agg(
-        F.max(F.struct("batch_date", "seq", "offer_desc", "offer_start_date", "offer_end_date"))
+        F.max(F.struct("batch_date", "seq", "offer_attr_02_date", "offer_desc", "offer_start_date", "offer_end_date"))
         .alias("r"))
-    numbers = latest.select("offer_id", (F.row_number().over(Window.orderBy("offer_id")) + F.lit(last_number))
-                            .alias("erp_offer"))
-    out = latest.join(numbers, "offer_id").select(
+    numbered, count = numbered_in_order(latest, "offer_id", "erp_offer", last_number)
+    out = numbered.select(
         F.col("erp_offer").cast("long"), "offer_id",
         F.trim(F.substring(F.col("r.offer_desc"), 1, cfg.offer_description_length)).alias("description"),
         F.col("r.offer_start_date").alias("start_date"), F.col("r.offer_end_date").alias("end_date"),
         F.lit(cfg.created_offer_type).alias("offer_type"),
         F.lit(cfg.document_buyer).cast("int").alias("buyer"), F.lit("N").alias("released"),
     )
-    new_map = numbers.select("offer_id", F.col("erp_offer").cast("long"),
-                             F.lit(day).alias("created_on"))
-    return out, last_number + latest.count(), new_map
+    new_map = numbered.select("offer_id", "erp_offer", F.lit(day).alias("created_on"))
+    return out, last_number + count, new_map
+
+
+def numbered_in_order(rows: DataFrame, key: str, column: str, after: int = 0) -> tuple[DataFrame, int]:
+    """Number rows of distinct keys in ascending order of `key` from `after` + 1; returns them and their count.
+
+    Rows are dealt into ranges of the key, each range is numbered on its own, and
+    only the sizes of the ranges meet in one place.
+    """
+    ranged = rows.repartitionByRange(key).withColumn("_range", F.spark_partition_id()).checkpoint()
+    sizes = ranged.groupBy("_range").count()
+    before = F.sum("count").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    starts = sizes.select("_range", F.coalesce(before, F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(key))
+    numbered = ranged.join(F.broadcast(starts), "_range").withColumn(column, F.col("_start") + place + F.lit(after))
+    return numbered.drop("_range", "_start"), sum(r["count"] for r in sizes.collect())
 
 
 def offer_items(created: DataFrame, approved_prices: DataFrame, positions: DataFrame) -> DataFrame:
@@ -103,13 +116,16 @@ def offer_stores(items: DataFrame) -> DataFrame:
     return items.select("erp_offer", "store").distinct()
 
 
+_LATEST = "(batch_date, seq, coalesce(offer_attr_02_date, TIMESTAMP '0001-01-01'), offer_desc, offer_start_date, offer_end_date)"
+
+
 def create_offers_sql(day: dt.date = S.D, last_number: int = 0) -> str:
     return f"""
 WITH c AS (SELECT * FROM offers WHERE batch_date >= {S.lit_date(day)} AND offer_type_id = 'SIMPLE'),
 latest AS (
-  SELECT offer_id, max_by(offer_desc, (batch_date, seq, offer_desc, offer_start_date, offer_end_date)) AS d,
-         max_by(offer_start_date, (batch_date, seq, offer_desc, offer_start_date, offer_end_date)) AS s,
-         max_by(offer_end_date, (batch_date, seq, offer_desc, offer_start_date, offer_end_date)) AS e
+  SELECT offer_id, max_by(offer_desc, {_LATEST}) AS d,
+         max_by(offer_start_date, {_LATEST}) AS s,
+         max_by(offer_end_date, {_LATEST}) AS e
   FROM c GROUP BY offer_id)
 SELECT CAST({last_number} + row_number() OVER (ORDER BY offer_id) AS BIGINT) AS erp_offer, offer_id,
        trim(substr(d, 1, 40)) AS description, s AS start_date, e AS end_date, '05' AS offer_type,

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.config import DEFAULT_CONFIG, Config
-from shelfline.operators.merge import KeyedTable
+from shelfline.operators.merge import BatchTable, KeyedTable
 from shelfline.plans import promotions as P
+from shelfline.plans import replenishment as R
 from shelfline.plans.reviews import offer_stores_named
 from shelfline.schemas import _struct, D, I, L, S as STR
 from shelfline.session import checkpoint_dir
@@ -131,13 +132,32 @@ def promo_settlement(spark: SparkSession, root: str, t, day: dt.date,
     calendar = KeyedTable(spark, root, "offer_price_calendar", P.CALENDAR_SCHEMA, P.CALENDAR_KEY)
     cal = calendar.merge(P.offer_price_calendar(
         t.approved_prices, t.offers, t.products, t.positions, t.prices,
-        day - dt.timedelta(days=cfg.settlement_days + 1), day - dt.timedelta(days=1), cfg))
-    sales_table = KeyedTable(spark, root, "promo_sales", P.PROMO_SALES_SCHEMA, P.PROMO_SALES_KEY)
-    sales = sales_table.merge(P.promo_sales(t.discount_log, day, cfg))
-    settlement = KeyedTable(spark, root, "sellout_settlement", P.SETTLEMENT_SCHEMA,
-                            P.SETTLEMENT_KEY)
-    return settlement.merge(P.sellout_settlement(cal, sales, t.offer_products, t.products,
-                                                 t.parties, day, cfg))
+        day - dt.timedelta(days=cfg.settlement_days + 1), day - dt.timedelta(days=1), cfg),
+        update_cols=P.CALENDAR_UPDATES)
+    return settle_sellout(spark, root, cal, merge_promo_sales(spark, root, t.discount_log, day, cfg), t, day, cfg)
+
+
+def merge_promo_sales(spark: SparkSession, root: str, discount_log: DataFrame, day: dt.date,
+                      cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Merge the look-back's promotional sales into their table; totals of known keys are replaced."""
+    table = KeyedTable(spark, root, "promo_sales", P.PROMO_SALES_SCHEMA, P.PROMO_SALES_KEY)
+    return table.merge(P.promo_sales(discount_log, day, cfg))
+
+
+STAMPED_SETTLEMENT_SCHEMA = _struct(*[(f.name, f.dataType) for f in P.SETTLEMENT_SCHEMA], ("settled_on", D))
+
+
+def settle_sellout(spark: SparkSession, root: str, calendar: DataFrame, sales: DataFrame, t, day: dt.date,
+                   cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Merge the rebates owed into the settlement table and return it without its stamps.
+
+    A claim that is settled again takes the new units, rebate and amount, and
+    the run day as its stamp; the rest stays as first settled.
+    """
+    claims = P.sellout_settlement(calendar, sales, t.offer_products, t.products, t.parties, day, cfg)
+    table = KeyedTable(spark, root, "sellout_settlement", STAMPED_SETTLEMENT_SCHEMA, P.SETTLEMENT_KEY)
+    return table.merge(claims.withColumn("settled_on", F.lit(day)),
+                       update_cols=["units", "rebate", "amount", "settled_on"]).drop("settled_on")
 
 
 # Replenishment run.
@@ -154,24 +174,41 @@ def last_accepted_seq(spark: SparkSession, root: str, day: dt.date) -> int:
     return int(row["seq"] or 0)
 
 
-def take_next_order_batch(spark: SparkSession, root: str, order_quantities: DataFrame,
-                          products: DataFrame, day: dt.date, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
-    """Read the batch after the last accepted one, record it as accepted and
-    return its intake rows as written (so the next call reads the batch after).
-    A batch that has not arrived is not recorded; the next call looks again."""
-    from shelfline.plans import replenishment as R
-
+def next_order_batch(spark: SparkSession, root: str, order_quantities: DataFrame, products: DataFrame,
+                     day: dt.date, cfg: Config = DEFAULT_CONFIG) -> tuple[int, DataFrame | None]:
+    """The number and the intake rows of the batch after the last accepted one; no rows if it has not arrived."""
     seq = last_accepted_seq(spark, root, day) + 1
-    intake = R.load_order_quantities(order_quantities, products, day, seq - 1, cfg)
     if order_quantities.filter((F.col("batch_date") == F.lit(day)) & (F.col("seq") == seq)).isEmpty():
-        return spark.createDataFrame([], R.INTAKE_SCHEMA)
-    written = KeyedTable(spark, root, f"intake/{day.isoformat()}-{seq:03d}", R.INTAKE_SCHEMA
-                         ).replace_all(intake)
-    status = written.groupBy().agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(day).alias("batch_date"), F.lit(seq).alias("seq"), "row_count",
-        F.lit("accepted").alias("status"))
+        return seq, None
+    intake = R.load_order_quantities(order_quantities, products, day, seq - 1, cfg)
+    return seq, BatchTable(spark, root, "intake", R.INTAKE_SCHEMA).write(intake, day, seq)
+
+
+def accept_order_batch(spark: SparkSession, root: str, day: dt.date, seq: int, intake: DataFrame) -> None:
+    """Record a batch as accepted, so that the next run takes the one after it."""
+    status = spark.createDataFrame([(day, seq, intake.count(), "accepted")], INTAKE_STATUS_SCHEMA)
     KeyedTable(spark, root, "intake_status", INTAKE_STATUS_SCHEMA, ["batch_date", "seq"]).merge(status)
-    return written
+
+
+def take_next_order_batch(spark: SparkSession, root: str, order_quantities: DataFrame,
+                          products: DataFrame, day: dt.date, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Take in the next batch and accept it; returns its rows, none if it has not arrived."""
+    seq, intake = next_order_batch(spark, root, order_quantities, products, day, cfg)
+    if intake is None:
+        return spark.createDataFrame([], R.INTAKE_SCHEMA)
+    accept_order_batch(spark, root, day, seq, intake)
+    return intake
+
+
+def write_transfer_orders(spark: SparkSession, root: str, lines: DataFrame, day: dt.date, seq: int,
+                          cfg: Config = DEFAULT_CONFIG) -> tuple[DataFrame, DataFrame]:
+    """Write a batch's transfer order lines and one header per order; both as read back."""
+    lines = BatchTable(spark, root, "transfer_lines", R.TRANSFER_LINE_SCHEMA).write(lines, day, seq)
+    headers = R.transfer_order_headers(lines, day, cfg)
+    return lines, BatchTable(spark, root, "transfer_headers", R.TRANSFER_HEADER_SCHEMA).write(headers, day, seq)
+
+
+DOCUMENT_SCHEMA = _struct(("document", STR), ("number", L), ("origin", L), ("destination", L), ("value", R.DecimalType(18, 2)))
 
 
 def replenishment_orders(spark: SparkSession, root: str, t, day: dt.date, next_number: int = 1,
@@ -182,84 +219,88 @@ def replenishment_orders(spark: SparkSession, root: str, t, day: dt.date, next_n
     picking rows, cross-dock and direct proposal lines and headers, the
     cross-dock store grid and the intake with its processed flags.  The
     intake admits warehouse, cross-dock and direct supply modes; each
-    document takes the rows of its own mode.  Numbers go on from the last run's,
-    and what earlier batches wrote stays.
-    """
-    from shelfline.plans import replenishment as R
+    document takes the rows of its own mode.  Numbers go on from earlier
+    batches; a buyer's proposals of both kinds share one run of numbers.
 
+    Every table has a partition per batch, and the batch is accepted only
+    when all are written: a run that fails is repeated by the next one, which
+    replaces what it left.
+    """
     modes = tuple(sorted(set(cfg.admitted_supply_modes) | set(cfg.crossdock_supply_modes)
                          | set(cfg.direct_supply_modes)))
-    run_cfg = cfg.replace(admitted_supply_modes=modes)
-    intake = take_next_order_batch(spark, root, t.order_quantities, t.products, day, run_cfg)
+    seq, intake = next_order_batch(spark, root, t.order_quantities, t.products, day,
+                                   cfg.replace(admitted_supply_modes=modes))
+    if intake is None:
+        return spark.createDataFrame([], DOCUMENT_SCHEMA)
     items = t.products.select("prod", "sa")
     by_mode = intake.join(items, R.idiv(F.col("item"), 10) == F.col("prod"))
 
     def mode(*m):
         return by_mode.filter(F.col("sa").isin(list(m))).select(*intake.columns)
 
+    def table(name: str, schema) -> BatchTable:
+        return BatchTable(spark, root, name, schema)
+
     warehouse_rows = mode(*cfg.admitted_supply_modes)
     crossdock_rows = mode(*cfg.crossdock_supply_modes)
     direct_rows = mode(*cfg.direct_supply_modes)
     counters = KeyedTable(spark, root, "counters", COUNTER_SCHEMA, ["counter"])
     stored = counters.read().filter(F.col("counter") == "transfer_order").first()
-    header_table = KeyedTable(spark, root, "transfer_headers", R.TRANSFER_HEADER_SCHEMA, ["store", "order_number"])
+    header_table = table("transfer_headers", R.TRANSFER_HEADER_SCHEMA)
     numbers, advanced = R.allocate_numbers(R.transfer_groups(warehouse_rows, t.products), ["warehouse", "store"],
                                            int(stored["value"]) if stored else next_number, cfg.counter_low,
-                                           cfg.counter_high, header_table.read().select("order_number"))
-    numbers = numbers.checkpoint()
+                                           cfg.counter_high, header_table.others(day, seq).select("order_number"))
+    lines, headers = write_transfer_orders(
+        spark, root, R.transfer_order_lines(warehouse_rows, t.products, t.parties, t.positions, numbers), day, seq, cfg)
+    table("transfer_picking", R.PICKING_SCHEMA).write(R.transfer_picking(lines, day, cfg), day, seq)
+
+    proposals = {name: table(name, R.PROPOSAL_LINE_SCHEMA) for name in ("crossdock_lines", "direct_lines")}
+    given = None
+    for proposal in proposals.values():
+        rows = proposal.others(day, seq).select("buyer", "control_number")
+        given = rows if given is None else given.unionByName(rows)
+
+    def propose(name: str, rows: DataFrame, destination: str, given: DataFrame) -> DataFrame:
+        last = given.groupBy("buyer").agg(F.max("control_number").alias("last"))
+        return proposals[name].write(R.proposal_lines(rows, t.products, destination, cfg, last), day, seq)
+
+    crossdock = propose("crossdock_lines", crossdock_rows, "warehouse", given)
+    direct = propose("direct_lines", direct_rows, "store", given.unionByName(crossdock.select("buyer", "control_number")))
+    table("crossdock_grid", R.GRID_SCHEMA).write(R.crossdock_grid(crossdock_rows, t.products), day, seq)
+    documents = headers.select(F.lit("transfer_order").alias("document"), F.col("order_number").alias("number"),
+                               F.col("warehouse").alias("origin"), F.col("store").alias("destination"), F.col("gross").alias("value"))
+    for kind, rows in (("crossdock_proposal", crossdock), ("direct_proposal", direct)):
+        heads = table(f"{kind}_headers", R.PROPOSAL_HEADER_SCHEMA).write(R.proposal_headers(rows, day), day, seq)
+        documents = documents.unionByName(heads.select(F.lit(kind).alias("document"), F.col("control_number").alias("number"),
+                                                       F.col("supplier").alias("origin"), "destination", "value"))
+    table("processed", R.PROCESSED_SCHEMA).write(
+        R.mark_processed(intake, t.products, day, cfg, cfg.crossdock_supply_modes + cfg.direct_supply_modes), day, seq)
     counters.merge(spark.createDataFrame([("transfer_order", advanced)], COUNTER_SCHEMA))
-    lines = R.transfer_order_lines(warehouse_rows, t.products, t.parties, t.positions, numbers).checkpoint()
-    KeyedTable(spark, root, "transfer_lines", R.TRANSFER_LINE_SCHEMA).replace_keys(lines, ["order_number"])
-    headers = R.transfer_order_headers(lines, day, cfg).checkpoint()
-    header_table.merge(headers)
-    KeyedTable(spark, root, "transfer_picking", R.PICKING_SCHEMA).append(R.transfer_picking(lines, day, cfg))
-
-    def proposals(name: str, rows: DataFrame, destination: str) -> DataFrame:
-        """This batch's proposal lines, numbered after those that the table has of each buyer."""
-        table = KeyedTable(spark, root, name, R.PROPOSAL_LINE_SCHEMA)
-        last = table.read().groupBy("buyer").agg(F.max("control_number").alias("last"))
-        new = R.proposal_lines(rows, t.products, destination, cfg, last).checkpoint()
-        table.append(new)
-        return new
-
-    cd = proposals("crossdock_lines", crossdock_rows, "warehouse")
-    KeyedTable(spark, root, "crossdock_grid", R.GRID_SCHEMA).append(R.crossdock_grid(crossdock_rows, t.products))
-    dp = proposals("direct_lines", direct_rows, "store")
-    cd_h = R.proposal_headers(cd, day).withColumn("document", F.lit("crossdock_proposal"))
-    dp_h = R.proposal_headers(dp, day).withColumn("document", F.lit("direct_proposal"))
-    KeyedTable(spark, root, "processed", R.PROCESSED_SCHEMA).append(
-        R.mark_processed(intake, t.products, day, cfg))
-    tr = headers.select(F.lit("transfer_order").alias("document"),
-                        F.col("order_number").alias("number"), F.col("warehouse").alias("origin"),
-                        F.col("store").alias("destination"), F.col("gross").cast("decimal(18,2)").alias("value"))
-    props = cd_h.unionByName(dp_h).select(
-        "document", F.col("control_number").alias("number"), F.col("supplier").alias("origin"),
-        "destination", "value")
-    return tr.unionByName(props)
+    accept_order_batch(spark, root, day, seq, intake)
+    return documents
 
 
 # Offer import: history, rebates and ERP offer creation.
 
 
-def offer_import(spark: SparkSession, root: str, t, day: dt.date, excluded=(),
-                 cfg: Config = DEFAULT_CONFIG) -> DataFrame:
-    """The day's offer load: offer history and rebates merged from the
-    batches, then ERP offers created for new simple offers with their items,
-    item list and stores.  The offer map and the counter live under `root`,
-    so a second run for the same day finds every offer numbered and creates
-    nothing; the merges are idempotent.  Returns the offer history."""
+def create_erp_offers(spark: SparkSession, root: str, t, day: dt.date, excluded=(),
+                      cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Create ERP offers for new simple offers and return those created now.
+
+    Writes the offers, their items, item list and stores, and advances the offer
+    map and the counter under `root`, so a second run for the same day finds
+    every offer numbered and creates nothing.
+    """
     from shelfline.plans import erp_offers as E
 
-    history = load_offers(spark, root, t.offers, day)
-    load_offer_rebates(spark, root, t.offer_products, day)
     offer_map = KeyedTable(spark, root, "offer_map", E.OFFER_MAP_SCHEMA, ["offer_id"])
     counter_table = KeyedTable(spark, root, "counters", COUNTER_SCHEMA, ["counter"])
     row = counter_table.read().filter(F.col("counter") == "offer").first()
     last = int(row["value"]) if row else 0
     created, counter, new_map = E.create_offers(t.offers, day, last, excluded, offer_map.read(), cfg)
-    created = KeyedTable(spark, root, "erp_offers", E.ERP_OFFER_SCHEMA, ["erp_offer"]).merge(created)
-    items = E.offer_items(created.join(new_map.select("offer_id"), "offer_id", "left_semi"),
-                          t.approved_prices, t.positions)
+    offers = KeyedTable(spark, root, "erp_offers", E.ERP_OFFER_SCHEMA, ["erp_offer"]).merge(created)
+    created = offers.filter(F.col("erp_offer") > last)
+    items = E.offer_items(created, t.approved_prices, t.positions)
     items = KeyedTable(spark, root, "offer_items", E.OFFER_ITEM_SCHEMA).replace_keys(items, ["erp_offer"])
     item_list = E.offer_item_list(items)
     KeyedTable(spark, root, "offer_item_list", item_list.schema, ["erp_offer", "item"]).merge(item_list)
@@ -267,6 +308,16 @@ def offer_import(spark: SparkSession, root: str, t, day: dt.date, excluded=(),
     KeyedTable(spark, root, "offer_stores", stores.schema, ["erp_offer", "store"]).merge(stores)
     offer_map.merge(new_map)
     counter_table.merge(spark.createDataFrame([("offer", counter)], COUNTER_SCHEMA))
+    return created
+
+
+def offer_import(spark: SparkSession, root: str, t, day: dt.date, excluded=(),
+                 cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """The day's offer load: offer history and rebates merged from the batches,
+    then ERP offers created for new simple offers.  Returns the offer history."""
+    history = load_offers(spark, root, t.offers, day)
+    load_offer_rebates(spark, root, t.offer_products, day)
+    create_erp_offers(spark, root, t, day, excluded, cfg)
     return history
 
 

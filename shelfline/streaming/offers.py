@@ -26,7 +26,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructType
 
@@ -41,6 +40,9 @@ REQUIRED = ["batch_date", "seq", "offer_id", "event_id", "sub_event_id", "activi
 STATUS_SCHEMA = _struct(("batch_date", D), ("seq", I), ("file", STR), ("row_count", L),
                         ("status", STR))
 STATUS_KEY = ["batch_date", "seq"]
+WAITING_SCHEMA = _struct(*[(f.name, f.dataType) for f in TABLES["offers"]], ("file", STR))
+#: Table versions from one micro-batch to the next; those between are for batches released before an ingest.
+VERSIONS = 1000
 
 
 def _ends_schema(spark: SparkSession) -> StructType:
@@ -92,44 +94,55 @@ def _ends(rows: DataFrame, accepted: DataFrame) -> DataFrame:
 
 def waiting_table(spark: SparkSession, root: str) -> KeyedTable:
     """Landed rows dated after the last day of the ingest that read them."""
-    return KeyedTable(spark, root, "waiting_offers", TABLES["offers"])
+    return KeyedTable(spark, root, "waiting_offers", WAITING_SCHEMA)
 
 
-def last_day_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, root, "ingest_day", StructType([StructField("last_day", DateType())]))
+def _apply(spark: SparkSession, root: str, rows: DataFrame, change) -> None:
+    """Check, fold and record the batches in `rows`; `change(table, update)` writes a table.
+
+    Folding a batch twice changes nothing, and its status is written last, so
+    this can be repeated after a failure at any point.
+    """
+    status = status_table(spark, root)
+    checks = check_batches(rows)
+    new_ok = checks.filter(F.col("status") == "accepted").join(
+        status.read().filter(F.col("status") == "accepted"), STATUS_KEY, "left_anti").select(*STATUS_KEY)
+    ends = _ends(rows, new_ok)
+    change(state_table(spark, root), lambda current: fold_ends(current, ends))
+    change(status, lambda current: upsert(current, checks, STATUS_KEY))
 
 
 def apply_offer_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int,
                       last_day: dt.date | None = None) -> None:
     """Check, record and fold one micro-batch of landed offer rows; those after `last_day` wait."""
+    def change(table: KeyedTable, update) -> None:
+        apply_once(table, batch_id, update, VERSIONS)
+
     rows = batch.persist()
     try:
-        if last_day is not None:
-            late = F.coalesce(F.col("batch_date") > F.lit(last_day), F.lit(False))
-            waiting = rows.filter(late).select(TABLES["offers"].fieldNames())
-            apply_once(waiting_table(spark, root), batch_id, lambda current: current.unionByName(waiting))
-            rows = rows.filter(~late)
-        status = status_table(spark, root)
-        seen = status.read()
-        checks = check_batches(rows)
-        new_ok = checks.filter(F.col("status") == "accepted").join(
-            seen.filter(F.col("status") == "accepted"), STATUS_KEY, "left_anti").select(*STATUS_KEY)
-        ends = _ends(rows, new_ok)
-        apply_once(state_table(spark, root), batch_id, lambda current: fold_ends(current, ends))
-        apply_once(status, batch_id, lambda current: upsert(current, checks, STATUS_KEY))
+        late = F.lit(False) if last_day is None else F.coalesce(F.col("batch_date") > F.lit(last_day), F.lit(False))
+        waiting = rows.filter(late).select(WAITING_SCHEMA.fieldNames())
+        if last_day is not None and not waiting.isEmpty():
+            change(waiting_table(spark, root), lambda current: current.unionByName(waiting))
+        _apply(spark, root, rows.filter(~late), change)
     finally:
         batch.unpersist()
 
 
+def release_waiting(spark: SparkSession, root: str, last_day: dt.date | None = None) -> None:
+    """Apply and record the waiting batches up to `last_day`, all of them without one."""
+    table = waiting_table(spark, root)
+    due = F.lit(True) if last_day is None else F.col("batch_date") <= F.lit(last_day)
+    waiting = table.read()
+    rows = waiting.filter(due)
+    if not rows.isEmpty():
+        _apply(spark, root, rows, lambda changed, update: changed.write(update(changed.read())))
+        table.write(waiting.filter(~due))
+
+
 def offer_history_of(spark: SparkSession, root: str) -> DataFrame:
-    """The offer history of every landed batch up to the last day that an ingest was given."""
-    state = state_table(spark, root).read()
-    day = last_day_table(spark, root).read().agg(F.max("last_day")).first()[0]
-    if day is not None:
-        due = waiting_table(spark, root).read().filter(F.col("batch_date") <= F.lit(day)).withColumn("file", F.lit(""))
-        accepted = check_batches(due).filter(F.col("status") == "accepted").select(*STATUS_KEY)
-        state = fold_ends(state, _ends(due, accepted))
-    return P.project_offer_ends(state)
+    """The offer history of every batch applied so far."""
+    return P.project_offer_ends(state_table(spark, root).read())
 
 
 def start_offer_ingest(spark: SparkSession, landing: str, root: str, checkpoint: str,
@@ -137,14 +150,13 @@ def start_offer_ingest(spark: SparkSession, landing: str, root: str, checkpoint:
                        files_per_trigger: int | None = None) -> StreamingQuery:
     """Consume every offer file that has landed, and stop; calling again with
     the same `checkpoint` resumes after the last processed file.  Batches
-    dated after `last_day` are kept aside and count once a later ingest's
-    `last_day` reaches them."""
+    dated after `last_day` are kept aside, and the first ingest with a later
+    `last_day` or none applies them."""
+    release_waiting(spark, root, last_day)
     reader = spark.readStream.schema(TABLES["offers"])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     rows = reader.parquet(landing).withColumn("file", F.input_file_name())
-    if last_day is not None:
-        last_day_table(spark, root).append(spark.createDataFrame([(last_day,)], "last_day date"))
     writer = rows.writeStream.foreachBatch(
         lambda batch, batch_id: apply_offer_batch(spark, root, batch, batch_id, last_day))
     return run_available(writer, checkpoint)

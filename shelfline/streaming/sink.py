@@ -1,7 +1,7 @@
 """Exactly-once table updates from a Structured Streaming `foreachBatch`.
 
 Each micro-batch writes the next complete version of a `KeyedTable`, and
-the version number is the micro-batch id plus one.  When a query restarts
+the version number follows from the micro-batch id.  When a query restarts
 from its checkpoint and replays a micro-batch whose write had already
 committed, the version is there and the batch is skipped; when the write
 had failed half-way, its folder has no commit marker and is written again.
@@ -19,10 +19,14 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfline.operators.merge import KeyedTable
 
 
-def apply_once(table: KeyedTable, batch_id: int, update: Callable[[DataFrame], DataFrame]) -> bool:
-    """Write `update(current table)` as version `batch_id + 1` unless it is
-    already committed.  Returns whether the batch was applied now."""
-    version = batch_id + 1
+def apply_once(table: KeyedTable, batch_id: int, update: Callable[[DataFrame], DataFrame],
+               step: int = 1) -> bool:
+    """Write `update(current table)` as the micro-batch's own version unless it is
+    already committed.  Returns whether the batch was applied now.
+
+    Versions of micro-batches are `step` apart; those between are free for
+    changes made while no stream runs."""
+    version = (batch_id + 1) * step
     if table.has_version(version):
         return False
     table.write_as(update(table.read()), version)

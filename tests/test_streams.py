@@ -124,3 +124,24 @@ def test_offer_ingest_any_order_once_with_restart(spark):
     land(spark, landing, later)
     O.start_offer_ingest(spark, landing, tables, ck, files_per_trigger=1)
     assert rows_of_spark(O.offer_history_of(spark, tables)) == want
+
+
+def test_batches_set_aside_are_applied_by_a_later_ingest(spark):
+    root = tempfile.mkdtemp(prefix="offer-stream-", dir="/tmp")
+    landing, tables, ck = f"{root}/landing", f"{root}/tables", f"{root}/ck"
+    rows = [offer(2, 1, "7", "A", "first"), offer(9, 1, "8", "B", "second"), offer(10, 1, "9", "C", "third", offer_type_id=None),
+            offer(12, 1, "10", "D", "fourth")]
+    land(spark, landing, rows)
+
+    def ingest(day):
+        O.start_offer_ingest(spark, landing, tables, ck, day and dt.date(2024, 6, day))
+        status = {(r["batch_date"].day, r["status"]) for r in O.status_table(spark, tables).read().collect()}
+        return {r["offer_id"] for r in O.offer_history_of(spark, tables).collect()}, status
+
+    first, second = {(2, "accepted")}, {(9, "accepted"), (10, "failed")}
+    assert ingest(5) == ({"7"}, first)
+    assert ingest(10) == ({"7", "8"}, first | second)
+    assert ingest(None) == ({"7", "8", "10"}, first | second | {(12, "accepted")})
+    assert O.waiting_table(spark, tables).read().isEmpty()
+    land(spark, landing, [offer(13, 1, "11", "E", "fifth")])
+    assert ingest(None)[0] == {"7", "8", "10", "11"}
