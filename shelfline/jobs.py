@@ -686,53 +686,54 @@ def publish_batch(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-# The daily outbound dispatch: feeds in dependency order (masters and items
-# before prices, prices before sales and stock).  Each entry: feed name,
-# job, and the feed's value column for the audit (None: value 0).
+# The daily outbound dispatch.  Each entry: feed name and its rows for a run day, in the order in which
+# the receiving system needs them.  Price changes, sales and stock have steps of their own.
 DISPATCH = [
-    ("locations", locations_feed, None),
-    ("suppliers", suppliers_feed, None),
-    ("regions", regions_feed, None),
-    ("merch_hierarchy", merch_hierarchy_feed, None),
-    ("brands", brands_feed, None),
-    ("items", item_feed, None),
-    ("item_barcodes", item_barcodes_feed, None),
-    ("item_stores", item_store_feed, None),
-    ("cost_prices", cost_prices, None),
-    ("price_relations", price_relations_feed, None),
-    ("fixed_price_changes", fixed_price_changes, None),
-    ("retail_prices", retail_prices_feed, None),
+    ("seasons", lambda t, day: master.seasons_feed(t.market_records)),
+    ("brands", lambda t, day: master.brands_feed(t.products, t.positions, day)),
+    ("locations", lambda t, day: master.locations_feed(t.parties)),
+    ("suppliers", lambda t, day: master.suppliers_feed(t.parties)),
+    *[(f"merch_level_{level}", lambda t, day, level=level: master.merch_hierarchy_feed(t.products, t.positions, day).filter(
+        f"level = {level}")) for level in range(1, 6)],
+    ("item_store_taxes", lambda t, day: sourcing.item_store_tax_feed(
+        t.products, t.positions, t.parties, t.item_records, t.store_records, day)),
+    ("regions", lambda t, day: master.regions_feed(t.parties)),
+    ("item_stores", lambda t, day: master.item_store_feed(t.positions, t.products, t.parties, t.prices, day)),
+    ("items", lambda t, day: master.item_feed(t.products, t.positions, day)),
+    ("item_barcodes", lambda t, day: master.item_barcodes_feed(t.products, t.positions, day)),
+    ("cost_prices", lambda t, day: master.cost_prices(t.positions, t.products, t.parties, day)),
+    ("fixed_prices", None),
+    ("retail_prices", lambda t, day: prices.retail_prices_feed(t.prices, t.positions, t.products, day)),
+    ("competitor_prices", None),
+    ("price_relations", lambda t, day: master.price_relations_feed(t.positions, t.products, t.parties, day)),
+    ("stock", None),
+    ("sales", None),
+    ("weekly_budget", lambda t, day: reviews.weekly_budget(t.products, t.positions, t.parties, t.store_records, day)),
 ]
 
 
-def dispatch(spark: SparkSession, root: str, folder: str, day: dt.date = CFG.business_day,
-             workers: int = 4) -> DataFrame:
-    """Run every scheduled feed, each as batches with audit rows, and return
-    the audit rows of this dispatch.
+def dispatch(spark: SparkSession, root: str, folder: str, day: dt.date = CFG.business_day) -> DataFrame:
+    """Publish every scheduled feed of `day` in order, each with its audit rows, and return the audit.
 
-    The feeds read only the raw tables, so their batches are written as
-    concurrent Spark jobs (`workers` at a time) that share the cluster; the
-    audit is then updated once for all of them.  A failing feed raises and
-    no audit row is recorded, so the next dispatch re-sends every feed.
+    A feed begins once the one before it is published and audited, so a failure
+    keeps what was sent and none of what follows.  Fixed and competitor prices
+    are sent as changes against what `root` says was sent before.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     t = _t(spark, folder)
-    tasks = [(name, lambda job=job: job(spark, folder), [day], None, value)
-             for name, job, value in DISPATCH]
-    tasks.append(("sales", lambda: sales_feed_rows(t, day), sales_days(day), "sale_date",
-                  "sales_value"))
-    tasks.append(("stock", lambda: facts.stock_current(t.positions, t.products, t.parties, day),
-                  [day - dt.timedelta(days=1)], "stock_date", None))
-
-    def run(task):
-        name, rows, days, day_col, value = task
-        _, audit_rows = publish.write_batch(spark, root, name, rows(), days, day_col, value)
-        return audit_rows
-
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        audit_rows = list(pool.map(run, tasks))
-    publish.record_audit(spark, root, audit_rows)
+    special = {
+        "fixed_prices": lambda: state.publish_fixed_prices(spark, root, t, day),
+        "competitor_prices": lambda: publish.publish(spark, root, "competitor_prices", market.send_competitor_prices(
+            spark, root, market.competitor_prices_feed(
+                t.market_records, master.published_items(t.products, t.positions, day), day), day), [day]),
+        "stock": lambda: publish_stock_feed(spark, root, t, day),
+        "sales": lambda: publish_sales_feed(spark, root, t, day),
+    }
+    for name, rows in DISPATCH:
+        if name in special:
+            special[name]()
+        else:
+            value = "profit_budget" if name == "weekly_budget" else None
+            publish.publish(spark, root, name, rows(t, day), [day], value_col=value)
     return publish.audit_table(spark, root).read()
 
 

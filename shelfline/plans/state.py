@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.config import DEFAULT_CONFIG, Config
-from shelfline.operators.merge import BatchTable, KeyedTable
+from shelfline.operators.merge import BatchTable, KeyedTable, upsert
+from shelfline.plans import prices as PR
 from shelfline.plans import promotions as P
 from shelfline.plans import replenishment as R
+from shelfline.plans.publish import publish
 from shelfline.plans.reviews import offer_stores_named
-from shelfline.schemas import _struct, D, I, L, S as STR
+from shelfline.schemas import _struct, D, I, L, MONEY, S as STR
 from shelfline.session import checkpoint_dir
 
 BATCH_STATUS_SCHEMA = _struct(
@@ -160,6 +162,25 @@ def settle_sellout(spark: SparkSession, root: str, calendar: DataFrame, sales: D
                        update_cols=["units", "rebate", "amount", "settled_on"]).drop("settled_on")
 
 
+SENT_PRICE_SCHEMA = _struct(("location_id", STR), ("item_id", STR), ("price", MONEY), ("first_sent", D), ("last_changed", D))
+
+
+def publish_fixed_prices(spark: SparkSession, root: str, t, day: dt.date, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Publish how `day`'s fixed prices differ from those sent so far, then advance the sent prices.
+
+    The sent prices change only once the differences are published, from the
+    published rows; so after a failure the same differences are sent again.
+    """
+    sent = KeyedTable(spark, root, "sent_prices", SENT_PRICE_SCHEMA, PR.KEY)
+    snapshot = PR.fixed_prices_snapshot(t.products, t.positions, t.prices, day, cfg)
+    published = publish(spark, root, "fixed_prices", PR.price_diff(sent.read(), snapshot), [day])
+    changes = published.select(*PR.KEY, "price", F.lit(day).alias("first_sent"), F.lit(day).alias("last_changed"), "status")
+    added = changes.filter("status = 'A'").drop("status")
+    rest = changes.filter("status != 'A'").withColumn("gone", F.col("status") == "D")
+    known = upsert(sent.read(), rest, PR.KEY, update_cols=["price", "last_changed"], insert=False, delete_col="gone")
+    return sent.write(upsert(known, added, PR.KEY))
+
+
 # Replenishment run.
 
 COUNTER_SCHEMA = _struct(("counter", STR), ("value", L))

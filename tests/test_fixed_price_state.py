@@ -63,3 +63,13 @@ def test_diffs_rebuild_state(spark):
             state[key] = (r["price"], state[key][1], r["day"])
     want = {(k[0], k[1], norm(v[0]), norm(v[1]), norm(v[2])) for k, v in state.items()}
     assert set(rows_of_spark(jobs.fixed_price_state(spark, path))) == want
+
+
+def test_daily_publication_keeps_the_sent_prices(spark, tmp_path):
+    from shelfline.plans import state
+    from shelfline.sources.tables import Tables
+
+    path, first = folder("odd"), LAST - dt.timedelta(days=4)
+    for day in range(5):
+        sent = state.publish_fixed_prices(spark, str(tmp_path), Tables(spark, path), first + dt.timedelta(days=day))
+    assert set(rows_of_spark(sent)) == replay(duck(path), first, LAST)

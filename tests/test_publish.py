@@ -53,9 +53,10 @@ def test_dispatch_publishes_every_feed_once_per_run(spark):
     path = folder("odd")
     audit = jobs.dispatch(spark, root, path)
     feeds = {r["feed"] for r in audit.select("feed").distinct().collect()}
-    assert feeds == {name for name, _, _ in jobs.DISPATCH} | {"sales", "stock"}
-    assert audit.count() == len(jobs.DISPATCH) + 31 + 1
+    assert feeds == {name for name, _ in jobs.DISPATCH} and len(feeds) == 22
+    assert audit.count() == 21 + 31
     items = audit.filter(F.col("feed") == "items").first()
     assert items["row_count"] == jobs.item_feed(spark, path).count()
     again = jobs.dispatch(spark, root, path)
     assert {r[0] for r in again.select("send_count").distinct().collect()} == {2}
+    assert again.filter("feed = 'fixed_prices'").first()["row_count"] == 0, "nothing changed since the first run"
