@@ -24,13 +24,14 @@ from pyspark.sql import functions as F
 
 from shelfline.llm.lexicon import Lexicon, compile_lexicon
 from shelfline.llm.shared_file import share
+from shelfline.llm.words import give_back_memory
 
 Batches = Iterator[pa.RecordBatch]
 
 #: Words in the lexicon, the most frequent ones of all texts.
 LEXICON_WORDS = 100_000
 #: Words that a task remembers at a time.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 _NEVER = np.iinfo(np.int64).max
 
@@ -167,6 +168,7 @@ def _encode(merges: PairMerges, lexicon_file: str) -> Callable[[Batches], Batche
         number: dict[bytes, int] = {}  # of the words met so far, whose ids are flat[start:start + size]
         flat = start = size = np.zeros(0, np.int64)
         for batch in batches:
+            give_back_memory()
             texts = batch.column(1).cast(pa.large_binary())
             for first in range(0, len(texts), 256):
                 split = [(t or b"").split() for t in texts.slice(first, 256).to_pylist()]
@@ -198,6 +200,7 @@ def _decode(tokens: list[str]) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         names = pa.array(tokens, pa.string())
         for batch in batches:
+            give_back_memory()
             lists = batch.column(1)
             bounds = lists.offsets.to_numpy()
             first = 0

@@ -21,6 +21,9 @@ from shelfline.llm.words import WordSlice, inside_text, window_codes, word_slice
 
 Batches = Iterator[pa.RecordBatch]
 
+#: Runs that a task gathers before it sends them on.
+GATHERED = 400_000
+
 
 def _windows(s: WordSlice, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Where the slice's windows begin, and each one's least run of half its length."""
@@ -73,6 +76,9 @@ def _half_runs(window: int) -> Callable[[Batches], Batches]:
                 new[1:] = (least[1:] != least[:-1]) | (text[1:] != text[:-1])
                 docs.append(ids[s.first + text[new]])
                 runs.append(least[new])
+                if sum(map(len, runs)) > GATHERED:
+                    yield _rows(np.concatenate(docs), np.concatenate(runs), later_only=False)
+                    docs, runs = [ids[:0]], [runs[0][:0]]
             yield _rows(np.concatenate(docs), np.concatenate(runs), later_only=False)
     return run
 

@@ -71,6 +71,12 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+def give_back_memory() -> None:
+    """Hand freed memory back to the system; a Python process that waits for its next task would keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def word_slices(texts: pa.Array, lower: bool = False) -> Iterator[WordSlice]:
     """The words of a string column, in slices of whole texts. lower: A-Z count as a-z."""
     texts = texts.cast(pa.large_string())
@@ -91,6 +97,7 @@ def word_slices(texts: pa.Array, lower: bool = False) -> Iterator[WordSlice]:
             powers = tables
         yield _slice(first, _LOWER[piece] if lower else piece, offsets[first:last + 1] - offsets[first], powers)
         first = last
+    give_back_memory()
 
 
 def _slice(first: int, data: np.ndarray, text_bounds: np.ndarray,
