@@ -18,7 +18,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm.components import connected_components, local_components
@@ -34,7 +34,7 @@ FIRST_LEVEL = 2
 #: Documents in a node that is compared rather than branched.
 NODE_SIZE = 40
 #: Shingles, and documents, that one task confirms at a time.
-BLOCK_SHINGLES, BLOCK_DOCS = 1_000_000, 1_500
+BLOCK_SHINGLES, BLOCK_DOCS = 600_000, 1_000
 
 _RNG = np.random.default_rng(7)
 _FACTOR = _RNG.integers(1, 2**32, PLACES, dtype=np.uint32) | np.uint32(1)
@@ -80,9 +80,23 @@ def _sketches(column: pa.Array) -> np.ndarray:
     return np.frombuffer(joined, dtype=np.uint32).reshape(-1, PLACES)
 
 
-def sketch_bits(sketches: np.ndarray) -> np.ndarray:
-    """One bit of each place as a 64-bit integer; places that differ have unlike bits half of the time."""
-    return np.packbits((sketches & np.uint32(8)) != 0, axis=1).view(np.int64).ravel()
+#: Columns of a row that hold four bits of each place of its document's sketch, 16 places each.
+BITS = [f"bits{k}" for k in range(PLACES // 16)]
+
+
+def sketch_bits(sketches: np.ndarray) -> list[np.ndarray]:
+    """The columns BITS. Of places that differ, 15 in 16 have unlike bits."""
+    four = (sketches >> np.uint32(2) & np.uint32(15)).astype(np.uint64).reshape(len(sketches), len(BITS), 16)
+    return list(np.bitwise_or.reduce(four << np.arange(0, 64, 4, dtype=np.uint64), axis=2).view(np.int64).T)
+
+
+def unlike_places() -> Column:
+    """In how many places a row's bits differ from its lead's."""
+    def count(name: str) -> Column:
+        x = F.col(name).bitwiseXOR(F.col(f"lead_{name}"))
+        some = reduce(Column.bitwiseOR, [F.shiftrightunsigned(x, k) for k in range(4)])
+        return F.bit_count(some.bitwiseAND(F.lit(0x1111111111111111)))
+    return reduce(Column.__add__, map(count, BITS))
 
 
 def branch(node: np.ndarray, sketches: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
@@ -112,8 +126,8 @@ def _branches(similarity: float, levels: int) -> Callable[[Iterator[pa.RecordBat
             for _ in range(levels):
                 came, node = branch(node, sketches[row], similarity)
                 row = row[came]
-            yield pa.record_batch([pa.array(doc[row]), pa.array(node.view(np.int64)), pa.array(bits[row])],
-                                  ["doc", "node", "bits"])
+            yield pa.record_batch([pa.array(doc[row]), pa.array(node.view(np.int64)), *(pa.array(b[row]) for b in bits)],
+                                  ["doc", "node", *BITS])
     return run
 
 
@@ -173,8 +187,13 @@ def _confirm(words: int, percent: int) -> Callable[[pa.Table], pa.Table]:
             sets = list(shingle_sets(text.slice(first, last - first), words))
             both = overlaps(sets)
             size = np.array([len(s) for s in sets])
-            i, j = np.nonzero(np.triu(100 * both >= percent * (size[:, None] + size - both), 1))
-            label = local_components(len(sets), i, j)
+            i, j = [], []
+            for k in range(0, len(sets), 256):  # some rows at a time, as the comparison makes several copies of them
+                part = both[k:k + 256]
+                row, column = np.nonzero(np.triu(100 * part >= percent * (size[k:k + 256, None] + size - part), k + 1))
+                i.append(row + k)
+                j.append(column)
+            label = local_components(len(sets), np.concatenate(i), np.concatenate(j))
             linked = np.flatnonzero(label != np.arange(len(sets)))
             a.append(doc[first + linked])
             b.append(doc[first + label[linked]])
@@ -188,20 +207,19 @@ def _candidate_links(classes: DataFrame, similarity: float) -> DataFrame:
     sketches = classes.select("doc", "sketch")
     # Deep enough for documents that share a fifth of their shingles to have gone apart.
     last_level = FIRST_LEVEL + math.ceil(math.log(max(sketches.count() / NODE_SIZE, 1), 5))
-    # Unlike bits to expect of two documents just at the threshold, and at most (two deviations above the mean)
+    # Unlike places to expect of two documents just at the threshold, and at most (two deviations above the mean)
     # of two that are both that close to a third. So whoever is near a document that stays with the lead is linked too.
-    near = PLACES * (1 - similarity) / 2
+    near = PLACES * (1 - similarity) * 15 / 16
     related = 2 * near + 2 * math.sqrt(2 * near * (1 - 2 * near / PLACES))
     level, compared, links = FIRST_LEVEL, [], []
-    branched = "doc long, node long, bits long"
+    branched = ", ".join(f"{c} long" for c in ["doc", "node", *BITS])
     frontier = sketches.mapInArrow(_branches(similarity, FIRST_LEVEL), branched)
     while True:
         draw = F.xxhash64("doc", "node")
         sizes = frontier.groupBy("node").agg(F.count("*").alias("n"), F.min_by("doc", draw).alias("lead"),
-                                             F.min_by("bits", draw).alias("lead_bits")).where("n > 1")
+                                             *[F.min_by(b, draw).alias(f"lead_{b}") for b in BITS]).where("n > 1")
         shared = (frontier.join(sizes, "node")
-                  .withColumn("unlike", F.bit_count(F.col("bits").bitwiseXOR(F.col("lead_bits"))))
-                  .drop("bits", "lead_bits").checkpoint())
+                  .select("node", "doc", "n", "lead", unlike_places().alias("unlike")).checkpoint())
         compared.append(shared.where(F.col("n") <= NODE_SIZE).select("node", "doc"))
         large = shared.where(F.col("n") > NODE_SIZE)
         if large.isEmpty():
