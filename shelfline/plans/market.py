@@ -149,7 +149,7 @@ WITH s AS (SELECT * FROM ({COMPETITOR_PRICES_FEED_SQL}) WHERE survey_date >= {S.
 l AS (SELECT item_id, competitor_id, max(survey_date) AS survey_date FROM s GROUP BY 1, 2),
 c AS (SELECT l.*, (SELECT min(s.price) FROM s WHERE s.item_id = l.item_id AND s.competitor_id = l.competitor_id
                    AND s.survey_date = l.survey_date) AS competitor_price FROM l),
-o AS (SELECT CAST({S.full('p.prod')} AS VARCHAR) AS item_id, CAST(round(avg(w.value), 4) AS DECIMAL(18,4)) AS own_price
+o AS (SELECT CAST({S.full('p.prod')} AS VARCHAR) AS item_id, CAST(round(avg(w.value) + 1e-9, 4) AS DECIMAL(18,4)) AS own_price
       FROM positions p JOIN ({S.price_winner('N', S.D)}) w ON w.pre_loja = p.filial // 10 AND w.pre_cod_item = p.prod
       WHERE w.value > 0 GROUP BY 1)
 SELECT c.item_id, c.competitor_id, c.survey_date, c.competitor_price, o.own_price,

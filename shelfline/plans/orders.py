@@ -287,12 +287,13 @@ def _receipts(trade: DataFrame, items: DataFrame, parties: DataFrame, day: dt.da
     scopes = F.array_compact(F.array(
         F.when(F.col("dta_agenda") == last, F.lit("day")),
         F.when(F.col("_closed") & (F.col("quanti_un") > 0), F.lit("closed"))))
-    packs = F.try_divide(F.col("quanti_un").cast("double"), F.col("base_emb").cast("double"))
+    # Narrow enough for the quotient to keep its decimals, so that halves round up.
+    value = F.try_divide((F.col("prc_emb") * F.col("quanti_un")).cast("decimal(26,8)"), F.col("base_emb").cast("decimal(10,4)"))
     return rows.withColumn("scope", F.explode(scopes)).select(
         "scope", "order_id", *ORDER_KEY, "store_id", F.col("nro_nota").cast("string").alias("receipt_id"),
         F.col("sku").cast("string").alias("item_id"), d7_to_date(F.col("dta_agenda")).alias("received"),
         F.col("quanti_un").alias("quantity"),
-        F.round(F.col("prc_emb").cast("double") * packs, 4).cast(MONEY).alias("value"),
+        F.round(value, 4).cast(MONEY).alias("value"),
         F.round("prc_un", 2).cast(MONEY).alias("unit_cost"))
 
 
@@ -530,7 +531,7 @@ r AS (SELECT 'day' AS scope, b.* FROM b WHERE dta_agenda = {S.d7(S.D)}
 
 
 _RECEIPT_COLUMNS = (f"{S.d7_date('dta_agenda')} AS received, quanti_un AS quantity, "
-                    f"round(CAST(prc_emb AS DOUBLE) * (CAST(quanti_un AS DOUBLE) / nullif(CAST(base_emb AS DOUBLE), 0)), 4) AS value, "
+                    f"round(CAST(prc_emb * quanti_un AS DOUBLE) / nullif(CAST(base_emb AS DOUBLE), 0) + 1e-9, 4) AS value, "
                     f"round(prc_un, 2) AS unit_cost")
 
 PO_RECEIPTS_SQL = f"""{_receipts_sql(False)}
