@@ -1,12 +1,13 @@
 """Language-model scores: the counted part exactly, the neural part on texts it has not seen."""
 
+import itertools
 import random
 
-import numpy as np
 import plain_versions
 import pytest
 
-from shelfline.llm.language_model import OUTPUTS, score_texts, train
+from shelfline.llm import language_model
+from shelfline.llm.language_model import score_texts
 
 SCHEMA = "doc_id long, text string, n long, code string"  # the last two clash with names used inside
 
@@ -33,7 +34,25 @@ def test_counted_scores_and_word_order(spark):
     assert score_texts(frame(odd).limit(0), frame(seen)).count() == 0
 
 
-def test_probabilities_add_up_to_one():
-    pairs = np.zeros((OUTPUTS, OUTPUTS))
-    pairs[:5, :7] = np.arange(35).reshape(5, 7)
-    assert np.allclose((10.0 ** train(pairs).astype(float)).sum(axis=1), 1, atol=1e-4)
+def test_probabilities_of_all_texts_add_up_to_one(spark):
+    seen = ["a", "b a", "", "a b", "a", "", "b", "a a"] * 20 + ["once"]
+    every = [" ".join(t) for n in range(6) for t in itertools.product(["a", "b", "once", "unseen"], repeat=n)]
+    frame = lambda texts: spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    total = sum(10 ** r.score for r in score_texts(frame(every), frame(seen)).collect())
+    assert 0.97 < total < 1.0001  # the rest are longer texts
+
+
+def test_joined_words_score_like_held_ones(spark, monkeypatch):
+    pick = random.Random(4)
+    texts = [" ".join(f"w{int(1400 * pick.random() ** 1.2)}" for _ in range(300)) for _ in range(250)]
+    # Ids may be repeated or missing: each row has the score of its own text.
+    docs = spark.createDataFrame([(7, texts[0]), (7, texts[1]), (None, texts[2]), (None, "w1399 w1398 unseen")],
+                                 "doc_id long, text string")
+    training = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def scores() -> list[float]:
+        rows = score_texts(docs, training).collect()
+        return [x for r in sorted(rows, key=lambda r: r.base_score) for x in (r.n_tokens, r.n_known, r.base_score, r.score)]
+    held = scores()
+    monkeypatch.setattr(language_model, "HELD_WORDS", 1050)
+    assert scores() == pytest.approx(held, rel=1e-4)
