@@ -17,6 +17,11 @@ from shelfline.llm import bpe_codec, near_duplicates, quality_rules, repeated_pa
 from shelfline.session import checkpoint_dir
 
 
+def _rows(docs: DataFrame) -> DataFrame:
+    """Each row as one column, so that no column of `docs` clashes with those joined to it."""
+    return docs.select(F.struct(*docs.columns).alias("row"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     judged = quality_rules.quality_rules(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -31,17 +36,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that an earlier one has; a document may end up empty."""
-    cut = repeated_passages.cut_repeated_passages(docs).where("n_removed > 0").select("doc_id", F.col("text").alias("left"))
-    text = F.coalesce("left", "text")
-    return (docs.join(cut.dropDuplicates(["doc_id"]), "doc_id", "left")
-            .withColumn("n_chars", F.when(F.col("left").isNull(), F.col("n_chars")).otherwise(F.length("left")))
-            .withColumn("text", text).select(docs.columns))
+    cut = (repeated_passages.cut_repeated_passages(docs).where("n_removed > 0")
+           .select("doc_id", "text_hash", F.col("text").alias("left")).dropDuplicates(["doc_id", "text_hash"]))
+    same = (F.col("row.doc_id") == F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_hash"))
+    shorter = F.col("row").withField("text", F.col("left")).withField(
+        "n_chars", F.length("left").cast(docs.schema["n_chars"].dataType))
+    return (_rows(docs).join(cut, same, "left")
+            .select(F.when(F.col("left").isNull(), F.col("row")).otherwise(shorter).alias("row")).select("row.*"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents in the order of the source mix."""
     placed = source_mixing.mix_sources(docs).select("doc_id", "slot", "place").dropDuplicates(["doc_id"])
-    return docs.join(placed, "doc_id", "left").orderBy("slot", "place", "doc_id").select(docs.columns)
+    return (_rows(docs).join(placed, F.col("row.doc_id") == F.col("doc_id"), "left")
+            .orderBy("slot", "place", "row.doc_id").select("row.*"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

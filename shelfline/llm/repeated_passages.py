@@ -137,8 +137,9 @@ def _cut(window: int) -> Callable[[Batches], Batches]:
                                                         pa.py_buffer(s.data[stays]))
                 removed = np.concatenate([[0], np.cumsum(gone)])[s.bounds]
                 yield pa.record_batch([batch.column(0).slice(s.first, s.texts), pa.array(np.diff(s.bounds)),
-                                       pa.array(np.diff(removed)), text.cast(pa.string())],
-                                      ["doc", "n_words", "n_removed", "text"])
+                                       pa.array(np.diff(removed)), text.cast(pa.string()),
+                                       batch.column(3).slice(s.first, s.texts)],
+                                      ["doc", "n_words", "n_removed", "text", "text_hash"])
     return run
 
 
@@ -153,8 +154,9 @@ def _in_others(rows: DataFrame, later_only: bool) -> DataFrame:
 def cut_repeated_passages(docs: DataFrame, window: int = 13, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Remove each word covered by a window of words that also stands in a document with a smaller id.
 
-    Returns doc_id, n_words, n_removed and text (what is left, with its own
-    blanks), one row for each row of `docs`. Windows are judged on the texts as
+    Returns doc_id, n_words, n_removed, text (what is left, with its own blanks)
+    and text_hash (`xxhash64` of the text as it came, which tells rows that share
+    an id apart), one row for each row of `docs`. Windows are judged on the texts as
     they came. A null or blank text has no words and comes back empty or blank;
     a text shorter than a window stays whole, and so does a row without an id.
     Repeats inside one document, and between rows that share an id, stay. Other
@@ -165,8 +167,8 @@ def cut_repeated_passages(docs: DataFrame, window: int = 13, doc_id: str = "doc_
     halves = _in_others(docs.where(F.col("doc").isNotNull()).mapInArrow(_half_runs(window), row), later_only=False)
     full = docs.join(halves, "doc", "left").select("doc", "text", "runs")
     full = _in_others(full.mapInArrow(_full_windows(window), row), later_only=True)
-    return (docs.join(full, "doc", "left").select("doc", "text", "runs")
-            .mapInArrow(_cut(window), "doc long, n_words long, n_removed long, text string")
+    return (docs.join(full, "doc", "left").select("doc", "text", "runs", F.xxhash64("text"))
+            .mapInArrow(_cut(window), "doc long, n_words long, n_removed long, text string, text_hash long")
             .withColumnRenamed("doc", doc_id))
 
 

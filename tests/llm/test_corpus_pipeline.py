@@ -30,6 +30,19 @@ def test_each_decision_takes_effect(spark, tmp_path):
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == left.keys()
 
 
+def test_rows_that_share_an_id_keep_their_own_texts(spark, tmp_path):
+    passage = " ".join(f"p{i}" for i in range(20))
+    rows = [(1, passage, 5, 0, 0), (2, f"{passage} tail", 6, 0, 0), (2, "another text", 7, 0, 0), (None, passage, 8, 0, 0)]
+    docs = spark.createDataFrame([(i, t, "s", len(t), *x) for i, t, *x in rows],
+                                 "doc_id long, text string, source string, n_chars long, left int, slot int, place int")
+    cut = corpus_pipeline.cut_passages(spark, docs, str(tmp_path))
+    assert cut.columns == docs.columns
+    want = {5: passage, 6: "tail", 7: "another text", 8: passage}
+    assert {r.left: r.text for r in cut.collect()} == want
+    assert {r.left: r.text for r in corpus_pipeline.mix(spark, cut, str(tmp_path)).collect()} == want
+    assert corpus_pipeline.mix(spark, corpus_pipeline.cut_passages(spark, docs.limit(0), ""), "").count() == 0
+
+
 def test_token_ids_keep_the_order_of_several_files(spark, tmp_path):
     # Later files are larger, and Spark reads large ones first.
     rows = [(997 * i % 1000, "word " * (1 + i * i // 50), "en", "s", 0) for i in range(200)]
