@@ -1,27 +1,26 @@
 """Price feeds: the fixed-price snapshot, its daily diff, the sent-price state,
 and the retail price feed of upcoming regular and offer prices.
 
-Every fixed-price job is built on one grid, `fixed_price_grid`, of
-(location, item, day) over a day range: positions and price intervals are
-each expanded to the days of the range they cover (at most the length of
-the range per row) and equi-joined on (store, item, day), so no job loops
-over days and no interval join degenerates into a range scan.
-
-The sent-price state after replaying daily diffs has a closed form over that
-grid.  Per key the daily values form runs of consecutive days with a
-non-null price (a missing or null day deletes the key).  Inside a run an
-addition happens on a non-zero day whose previous day is the run start or
-zero, an update on a day whose price differs from a non-zero previous day;
-the key is held at the end exactly when the run reaching the last day
-contains an addition.  Windows per key (one group per key, as long as the
-range) compute it in one shuffle.
+Every fixed-price job starts from the positions of fixed-price items, each
+joined once with the regular prices of its store and item.  The price in
+force on a day is looked up in those few intervals, so days are neither
+shuffled nor joined, however long the range is.
+
+The sent-price state after replaying daily diffs has a closed form over the
+spans of days on which a key has one price.  Adjoining spans form runs (a
+missing or null day deletes the key).  Inside a run a span with a non-zero
+price begins with an addition when it is the first or follows a price of
+zero, and any other span after a non-zero price begins with an update; the
+key is held at the end exactly when the run reaching the last day contains
+an addition.  Windows per key (one group per key, a row per price change)
+compute it in one shuffle.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.config import DEFAULT_CONFIG, Config
@@ -36,12 +35,10 @@ MONEY = "decimal(18,4)"
 KEY = ["location_id", "item_id"]
 
 
-def regular_price_days(prices: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """Winning regular price per (store, item, day) for every day of [first, last].
+def regular_prices(prices: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Per (store, item), the regular prices in force on some day of [first, last], as `_prices`.
 
-    Each interval is clipped to the range and expanded to its days; the
-    winner per day is the latest start, then highest priority, then highest
-    price (a partial/final aggregate, so repeated keys reduce map-side).
+    Each interval is clipped to the range.  `price_on` picks a day's winner.
     """
     lo, hi = date_to_d7_value(first), date_to_d7_value(last)
     rows = prices.filter(
@@ -51,51 +48,66 @@ def regular_price_days(prices: DataFrame, first: dt.date, last: dt.date) -> Data
     start = F.greatest(d7_to_date(F.col("pre_dat_inicio")), F.lit(first))
     end = F.when(F.col("pre_dat_fim") == 0, F.lit(last)).otherwise(
         F.least(d7_to_date(F.col("pre_dat_fim")), F.lit(last)))
-    # An interval whose end precedes its start covers no day; sequence()
-    # would count down over it, so it is dropped first.
-    rows = rows.withColumn("_from", start).withColumn("_to", end).filter(F.col("_from") <= F.col("_to"))
-    days = rows.select(
-        "pre_loja", "pre_cod_item", "pre_dat_inicio", "pre_prioridade", "pre_preco",
-        F.explode(F.sequence(F.col("_from"), F.col("_to"))).alias("day"),
-    )
-    best = days.groupBy("pre_loja", "pre_cod_item", "day").agg(
-        F.max(F.struct("pre_dat_inicio", "pre_prioridade", "pre_preco")).alias("w"))
-    return best.select(
-        F.col("pre_loja").alias("_ps"), F.col("pre_cod_item").alias("_pi"), F.col("day").alias("_pd"),
-        F.col("w.pre_preco").alias("_price"),
-    )
+    interval = F.struct("pre_dat_inicio", "pre_prioridade", "pre_preco", start.alias("from"), end.alias("to"))
+    return rows.groupBy(F.col("pre_loja").alias("_ps"), F.col("pre_cod_item").alias("_pi")).agg(
+        F.collect_set(interval).alias("_prices"))
 
 
-def fixed_price_grid(products: DataFrame, positions: DataFrame, prices: DataFrame,
-                     first: dt.date, last: dt.date, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
-    """Fixed-price snapshot rows for every day of [first, last]: (location_id, item_id, day, price).
+def price_on(day: Column) -> Column:
+    """The price of `_prices` in force on `day`: the latest start, then the highest priority, then the highest price."""
+    in_force = F.filter("_prices", lambda p: (p["from"] <= day) & (day <= p["to"]))
+    return F.array_max(in_force)["pre_preco"].cast(MONEY)
 
-    A position enters a day's snapshot when it passes the store assortment
-    test for that day, its item has price policy 'T' and its store is not a
-    virtual store.  The price is the regular price in force that day at the
-    position's base store (null when none).
+
+def fixed_price_positions(products: DataFrame, positions: DataFrame, prices: DataFrame,
+                          first: dt.date, last: dt.date, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Positions of items with price policy 'T' outside virtual stores, with the `_prices` of their base store.
+
+    The prices are never broadcast: their files are far smaller than their rows in memory.
     """
     tests = _item_tests(cfg)
     items = products.filter(tests["type"] & tests["line"] & tests["markdown"] & (F.col("pp") == "T"))
     items = items.select("prod", "dep", "sailin", "cod_saz")
     pos = positions.filter(~F.col("filial").between(cfg.virtual_low, cfg.virtual_high))
     pos = pos.select("prod", "filial", "estqqtd", "dt_ult_fat").join(items, "prod", "inner")
-    pos = pos.withColumn("day", F.explode(F.sequence(F.lit(first), F.lit(last))))
-    pos = pos.filter(active_test(F.col("estqqtd"), F.col("dt_ult_fat"), F.col("day"), cfg))
-    priced = pos.join(
-        regular_price_days(prices, first, last),
-        (idiv(F.col("filial"), 10) == F.col("_ps")) & (F.col("prod") == F.col("_pi"))
-        & (F.col("day") == F.col("_pd")),
-        "left",
-    )
+    priced = pos.join(regular_prices(prices, first, last).hint("merge"),
+                      (idiv(F.col("filial"), 10) == F.col("_ps")) & (F.col("prod") == F.col("_pi")), "left")
     return priced.select(
         virtual_location(F.col("filial"), F.col("dep"), "v84", cfg=cfg).cast("string").alias("location_id"),
         full_id(F.col("prod")).cast("string").alias("item_id"),
-        "day",
-        F.col("_price").cast(MONEY).alias("price"),
+        "estqqtd", "dt_ult_fat", "sailin", "cod_saz", "_prices",
     )
 
 
+def fixed_price_grid(products: DataFrame, positions: DataFrame, prices: DataFrame,
+                     first: dt.date, last: dt.date, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Fixed-price snapshot rows for every day of [first, last]: (location_id, item_id, day, price).
+
+    A position enters a day's snapshot when it passes the store assortment
+    test for that day.  The price is the regular price in force that day at
+    the position's base store (null when none).
+    """
+    pos = fixed_price_positions(products, positions, prices, first, last, cfg)
+    pos = pos.withColumn("day", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    pos = pos.filter(active_test(F.col("estqqtd"), F.col("dt_ult_fat"), F.col("day"), cfg))
+    return pos.select(*KEY, "day", price_on(F.col("day")).alias("price"))
+
+
+def fixed_price_spans(products: DataFrame, positions: DataFrame, prices: DataFrame,
+                      first: dt.date, last: dt.date, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """The snapshots' non-null prices as spans of days without a change: (location_id, item_id, from, to, price)."""
+    pos = fixed_price_positions(products, positions, prices, first, last, cfg).filter(F.col("_prices").isNotNull())
+    on_day = lambda day: F.struct(day.alias("day"), F.when(
+        active_test(F.col("estqqtd"), F.col("dt_ult_fat"), day, cfg), price_on(day)).alias("price"))
+    pos = pos.select(*KEY, F.transform(F.sequence(F.lit(first), F.lit(last)), on_day).alias("_days"))
+    changed = lambda x, i: ~x["price"].eqNullSafe(F.get("_days", i - 1)["price"])
+    pos = pos.select(*KEY, F.filter("_days", changed).alias("_starts"))
+    span = lambda x, i: F.struct(
+        x["day"].alias("from"), F.coalesce(F.date_sub(F.get("_starts", i + 1)["day"], 1), F.lit(last)).alias("to"),
+        x["price"].alias("price"))
+    return pos.select(*KEY, F.inline(F.transform("_starts", span))).filter(F.col("price").isNotNull())
+
+
 def fixed_prices_snapshot(products: DataFrame, positions: DataFrame, prices: DataFrame,
                           day: dt.date | None = None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     """Regular price in force on `day` for every fixed-price item at every published store."""
@@ -140,14 +152,11 @@ def fixed_price_changes(products: DataFrame, positions: DataFrame, prices: DataF
     return price_diff(old, new)
 
 
-def _daily_events(grid: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """Per key and day with a non-null price: run id, and whether the day's diff adds or updates."""
-    w = Window.partitionBy(*KEY).orderBy("day")
-    rows = grid.filter(F.col("price").isNotNull()).select(*KEY, "day", "price")
-    prev_day = F.lag("day").over(w)
-    prev_price = F.lag("price").over(w)
-    rows = rows.withColumn("_prev_price", prev_price).withColumn(
-        "_run_start", prev_day.isNull() | (F.date_add(prev_day, 1) != F.col("day")))
+def _span_events(spans: DataFrame) -> DataFrame:
+    """Per span: run id, and whether the diff of its first day adds or updates."""
+    w = Window.partitionBy(*KEY).orderBy("from")
+    rows = spans.withColumn("_prev_price", F.lag("price").over(w)).withColumn("_prev_to", F.lag("to").over(w))
+    rows = rows.withColumn("_run_start", F.col("_prev_to").isNull() | (F.date_add("_prev_to", 1) != F.col("from")))
     adds = (F.col("price") != 0) & (F.col("_run_start") | (F.col("_prev_price") == 0))
     updates = (~F.col("_run_start")) & (F.col("_prev_price") != 0) & (F.col("price") != F.col("_prev_price"))
     rows = rows.withColumn("_add", adds).withColumn("_upd", updates)
@@ -166,12 +175,12 @@ def fixed_price_state(products: DataFrame, positions: DataFrame, prices: DataFra
     """
     first = first or dt.date(2024, 6, 1)
     last = last or cfg.business_day
-    ev = _daily_events(fixed_price_grid(products, positions, prices, first, last, cfg), first, last)
+    ev = _span_events(fixed_price_spans(products, positions, prices, first, last, cfg))
     per_run = ev.groupBy(*KEY, "_run").agg(
-        F.max("day").alias("_end"),
-        F.max_by("price", "day").alias("price"),
-        F.max(F.when(F.col("_add"), F.col("day"))).alias("first_sent"),
-        F.max(F.when(F.col("_add") | F.col("_upd"), F.col("day"))).alias("last_changed"),
+        F.max("to").alias("_end"),
+        F.max_by("price", "to").alias("price"),
+        F.max(F.when(F.col("_add"), F.col("from"))).alias("first_sent"),
+        F.max(F.when(F.col("_add") | F.col("_upd"), F.col("from"))).alias("last_changed"),
     )
     held = per_run.filter((F.col("_end") == F.lit(last)) & F.col("first_sent").isNotNull())
     return held.select(*KEY, F.col("price").cast(MONEY).alias("price"), "first_sent", "last_changed")
@@ -184,12 +193,12 @@ def fixed_price_diffs(products: DataFrame, positions: DataFrame, prices: DataFra
     Additions and updates come from the events; a deletion is published the
     day after a run ends while the key is held, when that day is in range.
     """
-    ev = _daily_events(fixed_price_grid(products, positions, prices, first, last, cfg), first, last)
+    ev = _span_events(fixed_price_spans(products, positions, prices, first, last, cfg))
     au = ev.filter(F.col("_add") | F.col("_upd")).select(
-        "day", *KEY, F.col("price").cast(MONEY).alias("price"),
+        F.col("from").alias("day"), *KEY, F.col("price").cast(MONEY).alias("price"),
         F.when(F.col("_add"), F.lit("A")).otherwise(F.lit("U")).alias("status"))
     runs = ev.groupBy(*KEY, "_run").agg(
-        F.max("day").alias("_end"), F.max_by("price", "day").alias("price"),
+        F.max("to").alias("_end"), F.max_by("price", "to").alias("price"),
         F.max(F.col("_add").cast("int")).alias("_held"))
     dels = runs.filter((F.col("_held") == 1) & (F.col("_end") < F.lit(last))).select(
         F.date_add(F.col("_end"), 1).alias("day"), *KEY, F.col("price").cast(MONEY).alias("price"),

@@ -7,13 +7,14 @@ in plain Python, one day at a time, as a daily job would.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 
 from shelfline import jobs
 from shelfline.plans import prices
 
-from table_checks import duck, folder, norm, rows_of_spark
+from table_checks import build, duck, folder, norm, rows_of_spark
 
 FIRST, LAST = dt.date(2024, 6, 1), dt.date(2024, 7, 1)
 
@@ -73,3 +74,31 @@ def test_daily_publication_keeps_the_sent_prices(spark, tmp_path):
     for day in range(5):
         sent = state.publish_fixed_prices(spark, str(tmp_path), Tables(spark, path), first + dt.timedelta(days=day))
     assert set(rows_of_spark(sent)) == replay(duck(path), first, LAST)
+
+
+def changing_price(spark, path):
+    """One fixed-price position whose price changes and lapses, as Parquet files."""
+    row = dict(pre_loja=1, pre_cod_item=10010, pre_tipo="N", pre_nivel=1, pre_prioridade=1)
+    rows = {
+        "products": [dict(prod=10010, tp=1, linha="10", dep=1, pp="T", sailin=0)],
+        "positions": [dict(prod=10010, filial=19, estqqtd=Decimal(5))],
+        "prices": [{**row, "pre_dat_inicio": 1240501, "pre_dat_fim": 1240610, "pre_preco": Decimal(5)},
+                   {**row, "pre_dat_inicio": 1240605, "pre_dat_fim": 1240607, "pre_preco": Decimal(4)},
+                   {**row, "pre_dat_inicio": 1240612, "pre_dat_fim": 0, "pre_preco": Decimal(6)}]}
+    for name, some in rows.items():
+        build(spark, name, some).write.parquet(f"{path}/{name}.parquet")
+    return str(path)
+
+
+def assert_prices_are_not_broadcast(frame):
+    """Small files may hold prices that, in memory, are too large for the driver."""
+    plan = frame._jdf.queryExecution().sparkPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "_ps" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+def test_diffs_of_a_changing_price(spark, tmp_path):
+    diffs = jobs.fixed_price_diffs(spark, changing_price(spark, tmp_path))
+    assert sorted((r.day.day, r.status, int(r.price)) for r in diffs.collect()) == [
+        (1, "A", 5), (5, "U", 4), (8, "U", 5), (11, "D", 5), (12, "A", 6)]
+    assert_prices_are_not_broadcast(diffs)
