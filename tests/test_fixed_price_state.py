@@ -102,3 +102,9 @@ def test_diffs_of_a_changing_price(spark, tmp_path):
     assert sorted((r.day.day, r.status, int(r.price)) for r in diffs.collect()) == [
         (1, "A", 5), (5, "U", 4), (8, "U", 5), (11, "D", 5), (12, "A", 6)]
     assert_prices_are_not_broadcast(diffs)
+
+
+def test_state_of_a_changing_price(spark, tmp_path):
+    held = jobs.fixed_price_state(spark, changing_price(spark, tmp_path))
+    assert [(int(r.price), r.first_sent.day, r.last_changed.day) for r in held.collect()] == [(6, 12, 12)]
+    assert_prices_are_not_broadcast(held)
