@@ -83,17 +83,17 @@ def stock_reconciliation(store_records: DataFrame, daily_sales: DataFrame, trade
                          cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     """Recorded stock against yesterday's stock rolled forward by the day's movements.
 
-    Each stock row is the closing of its day and the opening of the next; sales,
-    deliveries and shipments are further movements of the same key.  Rows stay
-    where both the opening and the closing are known.
+    Stock rows, sales, deliveries and shipments are sorted by day within their
+    location and item; a day's opening is the closing of the day before.  Rows
+    stay where both are known.  Sorting needs little memory for each row, where
+    an aggregate would hold all sums of nearly every row at once.
     """
-    names = ("opening", "sold", "returned", "received", "shipped", "closing", "cost")
+    names = ("sold", "returned", "received", "shipped", "closing", "cost")
 
-    def moves(rows: DataFrame, date: Column, location: str, item: str, **values: Column) -> DataFrame:
-        return rows.select(date.alias("stock_date"), F.col(location).alias("location"), F.col(item).alias("item"),
+    def moves(rows: DataFrame, location: str, **values: Column) -> DataFrame:
+        return rows.select(d7_to_date(F.col("dia")).alias("stock_date"), F.col(location).alias("location"), F.col("produto").alias("item"),
                            *[values.get(n, F.lit(None)).cast("decimal(18,6)" if n == "cost" else MONEY).alias(n) for n in names])
 
-    day = d7_to_date(F.col("dia"))
     stock = store_records.filter(F.col("registro") == "stock_daily").select("dia", "filial", "produto", "estq_qtd", "estq_cm")
     incoming = trade.filter((F.col("registro") == "operations") & (F.col("tbc_sentido") == "E")).select(F.col("tbc_agenda").alias("oper"))
     invoices = trade.filter((F.col("registro") == "invoices") & ~F.col("situacao").isin(list(cfg.void_invoice_states))).join(
@@ -101,17 +101,21 @@ def stock_reconciliation(store_records: DataFrame, daily_sales: DataFrame, trade
     goods = trade.filter(F.col("registro") == "invoice_lines").select("nro_nota", F.col("item").alias("produto"), "quanti_un").join(
         invoices, "nro_nota")
     parts = [
-        moves(stock, day, "filial", "produto", closing=F.col("estq_qtd"), cost=F.col("estq_cm")),
-        moves(stock, F.date_add(day, 1), "filial", "produto", opening=F.col("estq_qtd")),
-        moves(daily_sales.distinct(), day, "filial", "produto", sold=F.col("vda_qtd"), returned=F.col("vda_dev_qtd")),
-        moves(goods, day, "loj_dst", "produto", received=F.col("quanti_un")),
-        moves(goods, day, "loj_org", "produto", shipped=F.col("quanti_un")),
+        moves(stock, "filial", closing=F.col("estq_qtd"), cost=F.col("estq_cm")),
+        moves(daily_sales.repartition("filial", "produto").distinct(), "filial", sold=F.col("vda_qtd"), returned=F.col("vda_dev_qtd")),
+        moves(goods, "loj_dst", received=F.col("quanti_un")),
+        moves(goods, "loj_org", shipped=F.col("quanti_un")),
     ]
     rows = parts[0]
     for part in parts[1:]:
         rows = rows.unionByName(part)
-    total = rows.groupBy("stock_date", "location", "item").agg(*[F.sum(n).alias(n) for n in names]).filter(
-        F.col("opening").isNotNull() & F.col("closing").isNotNull())
+    days = Window.partitionBy("location", "item").orderBy(F.unix_date("stock_date"))
+    today, yesterday = days.rangeBetween(0, 0), days.rangeBetween(-1, -1)
+    total = rows.select(
+        "stock_date", "location", "item", F.sum("closing").over(yesterday).alias("opening"),
+        *[F.sum(n).over(today).alias(n) for n in names],
+        (F.row_number().over(days) == F.rank().over(days)).alias("first_of_day"),
+    ).filter(F.col("first_of_day") & F.col("opening").isNotNull() & F.col("closing").isNotNull())
     flow = [_or_zero(n).cast(MONEY).alias(n) for n in ("sold", "returned", "received", "shipped")]
     total = total.select("stock_date", "location", "item", F.col("opening").cast(MONEY), *flow, F.col("closing").cast(MONEY),
                          F.col("cost").cast("decimal(18,6)"))

@@ -79,3 +79,15 @@ def test_offer_stores_keep_their_first_batch_over_several_loads(spark, tmp_path)
     assert load(("A ", " 0051", later), ("A", "51", later)) == [("A", 51, later)]
     assert load(("A", "51", first), ("B", "6050", later)) == [("A", 51, first), ("B", 6050, later)]
     assert load(("B", "6050", later)) == [("A", 51, first), ("B", 6050, later)]
+
+
+def test_stock_rows_are_sorted_not_aggregated(spark):
+    """An aggregate would hold the sums of nearly every stock row in memory at once."""
+    stock = [dict(registro="stock_daily", dia=day, filial=19, produto=10010, estq_qtd=N(left), estq_cm=N(2))
+             for day, left in ((1240630, 20), (1240701, 14), (1240703, 9))]
+    sales = [dict(dia=1240701, filial=19, produto=10010, vda_qtd=N(5))] * 2
+    got = reviews.stock_reconciliation(build(spark, "store_records", stock), build(spark, "daily_sales", sales),
+                                       build(spark, "trade_records", []))
+    assert [(r.stock_date.day, r.opening, r.sold, r.closing, r.difference, r.difference_value) for r in got.collect()] == [
+        (1, 20, 5, 14, -1, -2)]
+    assert "keys=[stock_date" not in got._jdf.queryExecution().sparkPlan().toString()
