@@ -104,19 +104,18 @@ def apply_promo_batch(spark: SparkSession, root: str, rows: DataFrame, batch_id:
     try:
         apply_once(table, batch_id, lambda current: add_totals(current, totals))
         touched = totals.select(*P.PROMO_SALES_KEY)
-        return table.read().join(touched, P.PROMO_SALES_KEY, "left_semi")
+        return table.read().join(touched.hint("merge"), P.PROMO_SALES_KEY, "left_semi")
     finally:
         totals.unpersist()
 
 
-def accrue(spark: SparkSession, root: str, touched_sales: DataFrame, calendar: DataFrame,
-           rebates: DataFrame, item_supplier: DataFrame, batch_id: int) -> None:
-    """Recompute the sell-out rebate of the touched sales and upsert it."""
+def accrue(spark: SparkSession, root: str, touched_sales: DataFrame, days: DataFrame, batch_id: int) -> None:
+    """Recompute the sell-out rebate of the touched sales on the rebate `days` and upsert it."""
     s = touched_sales.select(
         full_id(F.col("store")).alias("store_id"), F.col("item").alias("item_id"), "sale_date",
         "units",
     )
-    rows = P.settle(calendar, s, rebates, item_supplier)
+    rows = P.settle_on(days, s)
     apply_once(accrual_table(spark, root), batch_id,
                lambda current: upsert(current, rows, P.SETTLEMENT_KEY))
 
@@ -128,14 +127,16 @@ def start_promo_sales(spark: SparkSession, landing: str, root: str, checkpoint:
 
     With `accrual` (keys `calendar`, `rebates`, `item_supplier`, see
     `promotions.settlement_inputs`) every micro-batch also accrues the
-    sell-out rebate of the sales it changed.  Calling again with the same
-    `checkpoint` resumes after the last processed file.
+    sell-out rebate of the sales it changed; the three are joined once, before
+    the first micro-batch.  Calling again with the same `checkpoint` resumes
+    after the last processed file.
     """
+    days = None if accrual is None else P.rebate_days(**accrual).checkpoint()
+
     def each(batch: DataFrame, batch_id: int) -> None:
         touched = apply_promo_batch(spark, root, batch, batch_id)
-        if accrual is not None:
-            accrue(spark, root, touched, accrual["calendar"], accrual["rebates"],
-                   accrual["item_supplier"], batch_id)
+        if days is not None:
+            accrue(spark, root, touched, days, batch_id)
 
     writer = promo_rows_stream(spark, landing, cfg, files_per_trigger).writeStream.foreachBatch(each)
     return run_available(writer, checkpoint)

@@ -145,3 +145,20 @@ def test_batches_set_aside_are_applied_by_a_later_ingest(spark):
     assert O.waiting_table(spark, tables).read().isEmpty()
     land(spark, landing, [offer(13, 1, "11", "E", "fifth")])
     assert ingest(None)[0] == {"7", "8", "10", "11"}
+
+
+def test_settling_prepared_days_broadcasts_nothing(spark, tmp_path):
+    """Every micro-batch settles anew, so what it sends to all tasks would add up."""
+    day = dt.date(2024, 6, 10)
+    frames = {
+        "calendar": ([("7", 100, 19, day, "Soap week")], "offer_id string, item_id long, store_id long, sale_date date, description string"),
+        "rebates": ([("7", 100, money(0.5))], "offer_id string, item_id long, rebate decimal(18,4)"),
+        "item_supplier": ([(10, 55, 551, "Maker")], "prod long, forn long, supplier_id long, supplier_name string"),
+        "sales": ([(19, 100, day, money(4)), (19, 200, day, money(1))], "store_id long, item_id long, sale_date date, units decimal(18,4)")}
+    for name, (rows, columns) in frames.items():
+        spark.createDataFrame(rows, columns).write.parquet(f"{tmp_path}/{name}")
+    calendar, rebates, item_supplier, sales = (spark.read.parquet(f"{tmp_path}/{name}") for name in frames)
+    got = P.settle_on(P.rebate_days(calendar, rebates, item_supplier).localCheckpoint(), sales)
+    assert rows_of_spark(got) == rows_of_spark(P.settle(calendar, sales, rebates, item_supplier))
+    assert [r.amount for r in got.collect()] == [2]
+    assert "Broadcast" not in got._jdf.queryExecution().sparkPlan().toString()
