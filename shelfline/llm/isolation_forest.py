@@ -1,5 +1,9 @@
 """An isolation forest: rows that few random splits set apart from the usual ones are odd.
 
+Its trees grow a level at a time, on all rows. `ranges` looks at some of the rows
+and tells where each open node's values lie; `grow` takes that from all rows
+together and splits the nodes. So tasks can share the rows among them.
+
 Known odd rows may come along. They widen the range in which a split may fall,
 so that statistics which usual rows never vary in are split too, but path lengths
 count usual rows alone.
@@ -7,9 +11,12 @@ count usual rows alone.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
-TREES, SAMPLE = 200, 256
+TREES, HEIGHT = 200, 8
+SIZE = 2 ** (HEIGHT + 1)  # each tree is a complete one: children of i are 2i and 2i + 1
 
 
 def _usual_depth(n: np.ndarray) -> np.ndarray:
@@ -19,42 +26,58 @@ def _usual_depth(n: np.ndarray) -> np.ndarray:
 
 
 class IsolationForest:
-    def __init__(self, usual: np.ndarray, odd: np.ndarray, seed: int = 11):
-        random = np.random.default_rng(seed)
-        self.sample = min(SAMPLE, len(usual))
-        self.height = max(int(np.ceil(np.log2(max(self.sample, 2)))), 1)
-        size = 2 ** (self.height + 1)  # each tree is a complete one: children of i are 2i and 2i + 1
-        self.column = np.full((TREES, size), -1)
-        self.value = np.zeros((TREES, size))
-        self.depth = np.zeros((TREES, size))
-        for tree in range(TREES):
-            self._grow(tree, 1, 0, usual[random.choice(len(usual), self.sample, replace=False)],
-                       odd[random.choice(len(odd), min(SAMPLE, len(odd)), replace=False)], random)
-
-    def _grow(self, tree: int, node: int, depth: int, rows: np.ndarray, odd: np.ndarray,
-              random: np.random.Generator) -> None:
-        both = np.concatenate([rows, odd])
-        low, high = both.min(axis=0), both.max(axis=0)
-        open_columns = np.flatnonzero(low < high)
-        if depth == self.height or not len(rows) or not len(open_columns):
-            self.depth[tree, node] = depth + _usual_depth(len(rows))
-            return
-        column = random.choice(open_columns)
-        value = random.uniform(low[column], high[column])
-        self.column[tree, node], self.value[tree, node] = column, value
-        left, odd_left = rows[:, column] <= value, odd[:, column] <= value
-        self._grow(tree, 2 * node, depth + 1, rows[left], odd[odd_left], random)
-        self._grow(tree, 2 * node + 1, depth + 1, rows[~left], odd[~odd_left], random)
+    def __init__(self, seed: int = 11):
+        self.random = np.random.default_rng(seed)
+        self.level = self.usual = 0
+        self.column = np.full((TREES, SIZE), -1)
+        self.value = np.zeros((TREES, SIZE))
+        self.depth = np.zeros((TREES, SIZE))
+
+    def _node(self, tree: int, rows: np.ndarray) -> np.ndarray:
+        """The node of the tree that each row has come to."""
+        node, at = np.ones(len(rows), np.int64), np.arange(len(rows))
+        for _ in range(self.level):
+            column = self.column[tree, node]
+            right = rows[at, np.maximum(column, 0)] > self.value[tree, node]
+            node = np.where(column >= 0, 2 * node + right, node)
+        return node
+
+    def ranges(self, parts: Iterable[tuple[np.ndarray, np.ndarray]], columns: int) -> tuple[np.ndarray, ...]:
+        """Of the open nodes that some row is in: tree * SIZE + node, usual rows, least and greatest values.
+
+        parts: rows, and which of them are usual.
+        """
+        width = 2 ** self.level
+        many, usual_rows = np.zeros(TREES * width, np.int64), np.zeros(TREES * width, np.int64)
+        low, high = np.full((TREES * width, columns), np.inf), np.full((TREES * width, columns), -np.inf)
+        for rows, usual in parts:
+            for tree in range(TREES):
+                at = self._node(tree, rows) - width
+                here = at >= 0
+                at = at[here] + tree * width
+                many += np.bincount(at, minlength=len(many))
+                usual_rows += np.bincount(at[usual[here]], minlength=len(many))
+                np.minimum.at(low, at, rows[here])
+                np.maximum.at(high, at, rows[here])
+        found = np.flatnonzero(many)
+        return found // width * SIZE + width + found % width, usual_rows[found], low[found], high[found]
+
+    def grow(self, node: np.ndarray, usual: np.ndarray, low: np.ndarray, high: np.ndarray) -> None:
+        """Split the open nodes, each of which comes once, in ascending order."""
+        if self.level == 0:
+            self.usual = int(usual[0])
+        tree, node = np.divmod(node, SIZE)
+        wide = (low < high) & (usual > 0)[:, None] & (self.level < HEIGHT)
+        column = np.where(wide, self.random.random(wide.shape), -1).argmax(axis=1)
+        at = np.arange(len(node))
+        self.column[tree, node] = np.where(wide.any(axis=1), column, -1)
+        self.value[tree, node] = self.random.uniform(low[at, column], high[at, column])
+        self.depth[tree, node] = self.level + _usual_depth(usual)
+        self.level += self.level < HEIGHT
 
     def score(self, rows: np.ndarray) -> np.ndarray:
         """Between 0 and 1; higher is odder."""
         total = np.zeros(len(rows))
-        at = np.arange(len(rows))
-        for column, value, depth in zip(self.column, self.value, self.depth):
-            node = np.ones(len(rows), np.int64)
-            for _ in range(self.height):
-                inner = column[node] >= 0
-                right = rows[at, np.maximum(column[node], 0)] > value[node]
-                node = np.where(inner, 2 * node + right, node)
-            total += depth[node]
-        return 2.0 ** (-total / TREES / max(float(_usual_depth(self.sample)), 1e-9))
+        for tree in range(TREES):
+            total += self.depth[tree, self._node(tree, rows)]
+        return 2.0 ** (-total / TREES / max(float(_usual_depth(self.usual)), 1e-9))

@@ -1,7 +1,7 @@
 """Quality rules: statistics of each text, fixed limits, and an isolation forest for what no limit states.
 
-The forest learns from texts labelled good what statistics are usual. Labelled
-texts also set the score above which a text is rejected.
+The forest learns from all texts labelled good what statistics are usual. All
+labelled texts also set the score above which a text is rejected.
 """
 
 from __future__ import annotations
@@ -13,19 +13,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm.isolation_forest import IsolationForest
+from shelfline.llm.isolation_forest import HEIGHT, IsolationForest
 from shelfline.llm.words import BLANK, WordSlice, inside_text, window_codes, word_slices
 
 Batches = Iterator[pa.RecordBatch]
 
-#: Labelled texts, at most, that fit the forest and its limit.
-SAMPLE_ROWS = 20_000
 #: Share of the good labelled texts that the limit may reject.
 GOOD_LOST = 0.002
 REPEAT_WINDOW = 5
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 MORE = ["n_lines", "n_upper", "n_marks"]
+FEATURES = 6
 
 
 def _chosen(characters: bytes) -> np.ndarray:
@@ -104,6 +103,46 @@ def _features(counts: list[np.ndarray]) -> np.ndarray:
                      repeated / (words + 20), (upper + 5) / (chars + 250), marks / (words + 50)], axis=1)
 
 
+def _labelled(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return (_features([batch.column(c).to_numpy() for c in [*COUNTS, *MORE]]),
+            batch.column("good").to_numpy() == 1)
+
+
+def fit_forest(labelled: DataFrame) -> IsolationForest:
+    """A forest of all rows of `labelled` (COUNTS, MORE, good), which must hold good ones.
+
+    Each level takes one pass in which tasks send the ranges of the nodes they
+    met; their number depends on the forest alone.
+    """
+    forest = IsolationForest()
+    low, high = ([f"{side}_{i}" for i in range(FEATURES)] for side in ("low", "high"))
+
+    def ranges(batches: Batches) -> Batches:
+        node, usual, least, most = forest.ranges(map(_labelled, batches), FEATURES)
+        yield pa.record_batch([pa.array(c) for c in (node, usual, *least.T, *most.T)], ["node", "usual", *low, *high])
+
+    for _ in range(HEIGHT + 1):
+        nodes = labelled.mapInArrow(ranges, ", ".join(["node long", "usual long", *(f"{c} double" for c in [*low, *high])]))
+        found = nodes.groupBy("node").agg(F.sum("usual").alias("usual"), *[F.min(c).alias(c) for c in low],
+                                          *[F.max(c).alias(c) for c in high]).toArrow().sort_by("node")
+        side = lambda columns: np.stack([found[c].to_numpy() for c in columns], axis=1)
+        forest.grow(found["node"].to_numpy(), found["usual"].to_numpy(), side(low), side(high))
+    return forest
+
+
+def _limit(labelled: DataFrame, forest: IsolationForest) -> float:
+    """The score above which a text is rejected, from the scores of all labelled texts."""
+    def scores(batches: Batches) -> Batches:
+        for rows, good in map(_labelled, batches):
+            yield pa.record_batch([pa.array(good), pa.array(forest.score(rows))], ["good", "score"])
+
+    scored = labelled.mapInArrow(scores, "good boolean, score double")
+    quantile = lambda rows, share: rows.agg(F.percentile_approx("score", share, 1_000_000)).first()[0]
+    limit = quantile(scored.where("good"), 1 - GOOD_LOST)
+    odder = quantile(scored.where(~F.col("good") & (F.col("score") > limit)), 0.05)
+    return limit if odder is None else (limit + odder) / 2  # halfway into the gap, if there is one
+
+
 def _judge(forest: IsolationForest | None, limit: float) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         for batch in batches:
@@ -128,18 +167,13 @@ def quality_rules(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", te
     """
     counts = rule_statistics(docs, doc_id, text).withColumn("base_failed", base_failed()).checkpoint()
     known = labels.where("quality in (0, 1)").groupBy(F.col("doc_id").alias("doc")).agg(F.max("quality").alias("good"))
-    sample = (counts.where("not base_failed").join(known, "doc")
-              .orderBy(F.xxhash64("doc"), "doc").limit(SAMPLE_ROWS).toArrow())
-    features = _features([sample[c].to_numpy() for c in [*COUNTS, *MORE]])
-    good = sample["good"].to_numpy() == 1
+    # Trees take far longer than reading these few numbers a text, so every core gets a share.
+    labelled = (counts.where("not base_failed").join(known, "doc").select(*COUNTS, *MORE, "good")
+                .repartition(docs.sparkSession.sparkContext.defaultParallelism).checkpoint())
     forest, limit = None, 1.0
-    if good.any():
-        forest = IsolationForest(features[good], features[~good])
-        score = forest.score(features)
-        limit = float(np.quantile(score[good], 1 - GOOD_LOST))
-        odder = score[~good][score[~good] > limit]
-        if len(odder):  # halfway into the gap, if there is one
-            limit = (limit + float(np.quantile(odder, 0.05))) / 2
+    if not labelled.where("good = 1").isEmpty():
+        forest = fit_forest(labelled)
+        limit = _limit(labelled, forest)
     judged = counts.drop("base_failed").mapInArrow(_judge(forest, limit), ", ".join(
         ["doc long", *(f"{c} long" for c in COUNTS), "oddness double", "usual boolean"]))
     return judged.select(F.col("doc").alias(doc_id), *COUNTS, base_failed().alias("base_failed"), "oddness",

@@ -4,7 +4,7 @@ import random
 
 import plain_versions
 
-from shelfline.llm.quality_rules import quality_rules
+from shelfline.llm.quality_rules import COUNTS, MORE, fit_forest, quality_rules
 from shelfline.llm.toxicity import toxicity
 
 DOCS = "doc_id long, text string, good string, score string"  # the last two clash with names used inside
@@ -40,6 +40,14 @@ def test_counts_and_verdicts(spark):
     assert quality_rules(docs.limit(0), labels).count() == 0
 
 
+def test_the_forest_learns_from_every_labelled_text(spark):
+    rows = spark.range(30_000).selectExpr(*[f"100 + id % {7 + i} as {c}" for i, c in enumerate([*COUNTS, *MORE])],
+                                          "int(id % 10 != 0) as good")
+    forest = fit_forest(rows.repartition(3))
+    assert forest.usual == 27_000
+    assert (forest.value == fit_forest(rows.repartition(5)).value).all()
+
+
 def test_unseen_misspellings_are_toxic(spark):
     pick = random.Random(8)
     insults = ["grumbleface", "snotwaffle", "dunderhead", "blockbrain"]  # made up for the test
