@@ -34,7 +34,7 @@ from shelfline.functions.codes import full_id
 from shelfline.operators.merge import KeyedTable, upsert
 from shelfline.plans import promotions as P
 from shelfline.schemas import TABLES
-from shelfline.streaming.sink import apply_once, run_available
+from shelfline.streaming.sink import apply_once, partitions_by_cores, run_available
 
 VALUES = ["units", "price_total", "discount"]
 
@@ -139,4 +139,4 @@ def start_promo_sales(spark: SparkSession, landing: str, root: str, checkpoint:
             accrue(spark, root, touched, days, batch_id)
 
     writer = promo_rows_stream(spark, landing, cfg, files_per_trigger).writeStream.foreachBatch(each)
-    return run_available(writer, checkpoint)
+    return run_available(writer, checkpoint, settings=partitions_by_cores(spark))

@@ -11,9 +11,10 @@ replayed, and the checkpoint keeps source offsets and streaming state.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfline.operators.merge import KeyedTable
@@ -33,14 +34,33 @@ def apply_once(table: KeyedTable, batch_id: int, update: Callable[[DataFrame], D
     return True
 
 
-def run_available(stream_writer, checkpoint: str, name: str | None = None) -> StreamingQuery:
+@contextmanager
+def partitions_by_cores(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside deal their state out to two partitions a core, or to fewer if the session says so.
+
+    Every task of a stateful stream reports on all partitions of the state, so
+    what the driver receives grows with their square. A stream copies the
+    session's settings when it starts; queries on its tables keep the session's.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(before), 2 * spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def run_available(stream_writer, checkpoint: str, name: str | None = None,
+                  settings: AbstractContextManager = nullcontext()) -> StreamingQuery:
     """Start a writer with `checkpoint`, process every file that has landed
     and wait until it stops (the availableNow trigger); raises what the
-    query raised."""
+    query raised.  `settings` are in force while the query starts."""
     writer = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if name:
         writer = writer.queryName(name)
-    query = writer.start()
+    with settings:
+        query = writer.start()
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))

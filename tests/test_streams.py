@@ -74,6 +74,22 @@ def test_promo_stream_resumes_and_matches_batch(spark):
     assert rows_of_spark(table.read()) == got
 
 
+def test_promo_stream_state_does_not_follow_the_session(spark, tmp_path):
+    """A session set up for large tables has many partitions; the state has two a core."""
+    setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 2 * cores + 9)
+    try:
+        log_frame(spark, FIRST).write.parquet(f"{tmp_path}/landing")
+        R.start_promo_sales(spark, f"{tmp_path}/landing", f"{tmp_path}/tables", f"{tmp_path}/ck")
+        assert spark.conf.get(setting) == str(2 * cores + 9)
+    finally:
+        spark.conf.set(setting, before)
+    assert len([d for d in (tmp_path / "ck/state/0").iterdir() if d.name.isdigit()]) == 2 * cores
+    assert rows_of_spark(R.promo_sales_table(spark, str(tmp_path / "tables")).read()) == rows_of_spark(
+        batch_promo(log_frame(spark, FIRST)))
+
+
 def offer_rows(spark, rows):
     cols = TABLES["offers"].fieldNames()
     full = []
