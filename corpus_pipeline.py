@@ -62,8 +62,9 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("long")
     position = (F.shiftleft(part, 33) + F.col("_metadata.row_index")).alias("position")
     placed = docs.select(F.struct("doc_id", position).alias("doc"), "text")
-    coded = bpe_codec.decode(bpe_codec.encode(placed, tokenizer, "doc"), tokenizer, "doc")
-    return coded.select("doc.doc_id", "ids", "decoded", "doc.position").orderBy("position")
+    # Sorted between the two Python steps, so that no task runs both: an executor keeps the processes of each.
+    coded = bpe_codec.encode(placed, tokenizer, "doc").orderBy("doc.position")
+    return bpe_codec.decode(coded, tokenizer, "doc").select("doc.doc_id", "ids", "decoded", "doc.position")
 
 
 STAGES = [

@@ -53,3 +53,11 @@ def test_token_ids_keep_the_order_of_several_files(spark, tmp_path):
     got.write.parquet(f"{tmp_path}/ids")
     again = spark.read.parquet(f"{tmp_path}/ids").orderBy("position").collect()
     assert [r.doc_id for r in got.collect()] == [r.doc_id for r in again] == [r[0] for r in rows]
+
+
+def test_no_task_both_encodes_and_decodes(spark, tmp_path):
+    spark.createDataFrame([(1, "some words", "en", "s", 10)], SCHEMA).write.parquet(f"{tmp_path}/mixed")
+    coded = corpus_pipeline.encode(spark, spark.read.parquet(f"{tmp_path}/mixed"), str(tmp_path))
+    plan = coded._jdf.queryExecution().executedPlan().toString()
+    steps = [s for line in plan.splitlines() for s in ("MapInArrow", "Exchange") if f" {s} " in line]
+    assert steps == ["MapInArrow", "Exchange", "MapInArrow"]
