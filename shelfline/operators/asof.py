@@ -19,6 +19,7 @@ Two shapes:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +27,10 @@ from pyspark.sql import functions as F
 from shelfline.functions.dates import d7_to_date, date_to_d7
 
 
-def in_force(day_d7: Column) -> Column:
-    return (F.col("pre_dat_inicio") <= day_d7) & (
-        (F.col("pre_dat_fim") == 0) | (F.col("pre_dat_fim") >= day_d7)
+def in_force(day_d7: Column, field: Callable[[str], Column] = F.col) -> Column:
+    """field: gives a price row's column by its name."""
+    return (field("pre_dat_inicio") <= day_d7) & (
+        (field("pre_dat_fim") == 0) | (field("pre_dat_fim") >= day_d7)
     )
 
 
@@ -104,33 +106,24 @@ def with_offer_in_force(
 ) -> DataFrame:
     """`rows` (one per (day, store, item)) with the ERP `offer_number` in force, 0 if none.
 
-    Same winner as `offer_in_force`, but the offer rows are joined to the
-    rows themselves: the rows are computed once, and the reduction groups by
-    the row's own columns, which the join's (store, item) partitioning
-    already clusters, so it adds no shuffle.
+    Same winner as `offer_in_force`, but the offers of a store and item come
+    to its rows as one list: the rows are computed once and stay as many as
+    they were.  What is left to reduce are fixed-width values per key, which
+    the join's (store, item) partitioning already clusters, so that adds
+    neither a shuffle nor a sort.
     """
-    offers = prices.filter((F.col("pre_tipo") == kind) & (F.col("pre_cod_oferta") > 0)).select(
-        "pre_loja", "pre_cod_item", "pre_dat_inicio", "pre_dat_fim", "pre_prioridade", "pre_cod_oferta"
-    )
+    offers = prices.filter((F.col("pre_tipo") == kind) & (F.col("pre_cod_oferta") > 0)).groupBy(
+        "pre_loja", "pre_cod_item"
+    ).agg(F.collect_set(F.struct(
+        "pre_dat_inicio", "pre_prioridade", "pre_cod_oferta", "pre_dat_fim")).alias("_offers"))
     key = [day_col, store_col, item_col]
     rest = [c for c in rows.columns if c not in key]
-    joined = rows.join(
-        offers,
-        (F.col(store_col) == F.col("pre_loja")) & (F.col(item_col) == F.col("pre_cod_item"))
-        & in_force(date_to_d7(F.col(day_col))),
-        "left",
-    )
-    best = joined.groupBy(*key).agg(
-        *[F.first(c).alias(c) for c in rest],
-        F.max(
-            F.when(
-                F.col("pre_cod_oferta").isNotNull(),
-                F.struct("pre_dat_inicio", "pre_prioridade", "pre_cod_oferta"),
-            )
-        ).alias("w"),
-    )
-    return best.select(*rows.columns, F.coalesce(F.col("w.pre_cod_oferta"), F.lit(0)).cast("long")
-                       .alias("offer_number"))
+    joined = rows.withColumn("_d7", date_to_d7(F.col(day_col))).join(
+        offers, (F.col(store_col) == F.col("pre_loja")) & (F.col(item_col) == F.col("pre_cod_item")), "left")
+    running = F.filter("_offers", lambda o: in_force(F.col("_d7"), o.getField))
+    best = joined.select(*rows.columns, F.array_max(running)["pre_cod_oferta"].cast("long").alias("_offer"))
+    return best.groupBy(*key).agg(*[F.first(c).alias(c) for c in rest], F.max("_offer").alias("_offer")).select(
+        *rows.columns, F.coalesce(F.col("_offer"), F.lit(0)).cast("long").alias("offer_number"))
 
 
 def price_in_force_per_probe(

@@ -62,10 +62,11 @@ def publish_sales(measures: DataFrame, products: DataFrame, positions: DataFrame
         pos, (F.col("store") == F.col("_store")) & (F.col("item") == F.col("_item")), "inner"
     ).drop("_store", "_item")
     rows = with_offer_in_force(rows, prices, "sale_date", "store", "item")
+    rows = rows.withColumn("_location", full_id("store"))
     promo = F.coalesce(F.col("offer_number"), F.lit(0)) > 0
     return rows.select(
         F.col("sale_date"),
-        virtual_location(full_id(F.col("store")), F.col("dep"), "v84", cfg=cfg)
+        virtual_location("_location", F.col("dep"), "v84", cfg=cfg)
         .cast("string").alias("location_id"),
         full_id(F.col("item")).cast("string").alias("item_id"),
         F.round(F.coalesce(F.col("sales_value"), F.lit(0)), 4).cast(MONEY).alias("sales_value"),
