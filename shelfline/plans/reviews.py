@@ -87,6 +87,10 @@ def stock_reconciliation(store_records: DataFrame, daily_sales: DataFrame, trade
     location and item; a day's opening is the closing of the day before.  Rows
     stay where both are known.  Sorting needs little memory for each row, where
     an aggregate would hold all sums of nearly every row at once.
+
+    Each source is dealt out by location and item once, in its own few columns.
+    Their union keeps that partitioning, so the wider rows are not shuffled again.
+    Sales come first: copies among them are found before other rows fill the sort.
     """
     names = ("sold", "returned", "received", "shipped", "closing", "cost")
 
@@ -100,11 +104,12 @@ def stock_reconciliation(store_records: DataFrame, daily_sales: DataFrame, trade
         F.broadcast(incoming), "oper", "left_semi").select("nro_nota", F.col("dta_agenda").alias("dia"), "loj_org", "loj_dst")
     goods = trade.filter(F.col("registro") == "invoice_lines").select("nro_nota", F.col("item").alias("produto"), "quanti_un").join(
         invoices, "nro_nota")
+    goods = goods.unpivot(["dia", "produto", "quanti_un"], ["loj_dst", "loj_org"], "side", "place")
+    quantity, arrives = F.col("quanti_un"), F.col("side") == "loj_dst"
     parts = [
-        moves(stock, "filial", closing=F.col("estq_qtd"), cost=F.col("estq_cm")),
         moves(daily_sales.repartition("filial", "produto").distinct(), "filial", sold=F.col("vda_qtd"), returned=F.col("vda_dev_qtd")),
-        moves(goods, "loj_dst", received=F.col("quanti_un")),
-        moves(goods, "loj_org", shipped=F.col("quanti_un")),
+        moves(stock.repartition("filial", "produto"), "filial", closing=F.col("estq_qtd"), cost=F.col("estq_cm")),
+        moves(goods.repartition("place", "produto"), "place", received=F.when(arrives, quantity), shipped=F.when(~arrives, quantity)),
     ]
     rows = parts[0]
     for part in parts[1:]:

@@ -91,3 +91,18 @@ def test_stock_rows_are_sorted_not_aggregated(spark):
     assert [(r.stock_date.day, r.opening, r.sold, r.closing, r.difference, r.difference_value) for r in got.collect()] == [
         (1, 20, 5, 14, -1, -2)]
     assert "keys=[stock_date" not in got._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_stock_movements_are_shuffled_once(spark):
+    """A delivery between two stores counts at both, and copies of a sale once."""
+    stock = [dict(registro="stock_daily", dia=day, filial=store, produto=9, estq_qtd=N(left), estq_cm=N(2))
+             for store, day, left in ((1, 1240629, 20), (1, 1240630, 10), (2, 1240629, 5), (2, 1240630, 13))]
+    sale = dict(dia=1240630, filial=1, produto=9, vda_qtd=N(3), vda_dev_qtd=N(1))
+    trade = [dict(registro="operations", tbc_agenda=1, tbc_sentido="E"),
+             dict(registro="invoices", nro_nota=4, oper=1, loj_org=1, loj_dst=2, dta_agenda=1240630, situacao="1"),
+             *[dict(registro="invoice_lines", nro_nota=4, item=9, quanti_un=N(4))] * 2]
+    got = reviews.stock_reconciliation(build(spark, "store_records", stock), build(spark, "daily_sales", [sale, sale, sale | {"vda_vlr": N(1)}]),
+                                       build(spark, "trade_records", trade))
+    assert sorted((r.location, r.sold, r.returned, r.received, r.shipped, r.difference) for r in got.collect()) == [
+        (1, 6, 2, 0, 8, 2), (2, 0, 0, 8, 0, 0)]
+    assert "hashpartitioning(location" not in got._jdf.queryExecution().executedPlan().toString()
