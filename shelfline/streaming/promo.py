@@ -14,7 +14,8 @@ order.  The stream
    `loaded_at`, so it meets the state of the original until that state is
    no longer needed,
 4. adds each micro-batch's day totals into the promo-sales table, one
-   complete table version per micro-batch (see `sink`).
+   complete table version per micro-batch (see `sink`), or none where
+   every row came too late or was a repeat.
 
 Totals add: a key's units are the sum over the micro-batches that touched
 it, null only while all its values are null.  The accrual recomputes the
@@ -96,12 +97,17 @@ def accrual_table(spark: SparkSession, root: str) -> KeyedTable:
     return KeyedTable(spark, root, "sellout_accrual", P.SETTLEMENT_SCHEMA, P.SETTLEMENT_KEY)
 
 
-def apply_promo_batch(spark: SparkSession, root: str, rows: DataFrame, batch_id: int) -> DataFrame:
+def apply_promo_batch(spark: SparkSession, root: str, rows: DataFrame, batch_id: int) -> DataFrame | None:
     """Add one micro-batch of rows into the promo-sales table (once) and
-    return the day totals it touched, as they stand after the batch."""
+    return the day totals it touched, as they stand after the batch.
+
+    Without rows there is nothing to add: the table is not copied into a new
+    version, and None is returned."""
     table = promo_sales_table(spark, root)
     totals = day_totals(rows).persist()
     try:
+        if totals.isEmpty():
+            return None
         apply_once(table, batch_id, lambda current: add_totals(current, totals))
         touched = totals.select(*P.PROMO_SALES_KEY)
         return table.read().join(touched.hint("merge"), P.PROMO_SALES_KEY, "left_semi")
@@ -135,7 +141,7 @@ def start_promo_sales(spark: SparkSession, landing: str, root: str, checkpoint:
 
     def each(batch: DataFrame, batch_id: int) -> None:
         touched = apply_promo_batch(spark, root, batch, batch_id)
-        if days is not None:
+        if days is not None and touched is not None:
             accrue(spark, root, touched, days, batch_id)
 
     writer = promo_rows_stream(spark, landing, cfg, files_per_trigger).writeStream.foreachBatch(each)

@@ -74,6 +74,18 @@ def test_promo_stream_resumes_and_matches_batch(spark):
     assert rows_of_spark(table.read()) == got
 
 
+def test_a_micro_batch_of_late_rows_does_not_copy_the_table(spark, tmp_path):
+    landing, tables, ck = (f"{tmp_path}/{name}" for name in ("landing", "tables", "ck"))
+    late = [(1, ts(2), 100, "Soap", 1, 1.0, 0.1, ts(19)), (2, ts(3), 200, "Brush", 1, 1.0, None, ts(19))]
+    versions = []
+    for rows in (late, FIRST, late, SECOND):
+        log_frame(spark, rows).coalesce(1).write.mode("append").parquet(landing)
+        R.start_promo_sales(spark, landing, tables, ck)
+        versions.append(R.promo_sales_table(spark, tables).version())
+    assert versions[0] == 0 < versions[1] == versions[2] < versions[3]
+    assert rows_of_spark(R.promo_sales_table(spark, tables).read()) == rows_of_spark(batch_promo(log_frame(spark, FIRST + SECOND)))
+
+
 def test_promo_stream_state_does_not_follow_the_session(spark, tmp_path):
     """A session set up for large tables has many partitions; the state has two a core."""
     setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
